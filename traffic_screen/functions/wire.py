@@ -25,67 +25,80 @@ _JSON_WS = " \t\r\n"
 _INT_MIN, _INT_MAX = -(2**31), 2**31 - 1
 
 
-def _member_type(v: str, name: str) -> Column:
-    return F.expr(f"schema_of_variant(variant_get({v}, '$.{name}'))")
+_MEMBERS = "struct<unixTime variant, categoryId variant, ip variant, actionType variant>"
 
 
 def parse_wire(df: DataFrame, line_col: str = "value") -> DataFrame:
     """Adds the four wire fields and ``reason``.
 
     Valid lines get the fields and a null reason; any other line gets null
-    fields and a non-empty reason.  Input rows are kept one for one.
+    fields and a non-empty reason.  Input rows are kept one for one.  The
+    line is parsed once; the four members are pulled out together and each
+    is type-checked before its value is read.
     """
-    v = "`__wire_v`"
     line = F.col(line_col)
-    t_time, t_cat, t_ip, t_act = (_member_type(v, n) for n in WIRE_FIELDS)
-    time_val = F.expr(f"try_variant_get({v}, '$.unixTime', 'bigint')")
-    cat_val = F.expr(f"try_variant_get({v}, '$.categoryId', 'bigint')")
-    number_types = t_ip.isin("BIGINT", "DOUBLE") | t_ip.startswith("DECIMAL")
-    missing = [F.when(t.isNull() | (t == "VOID"), F.lit(f"{n} missing or null")) for n, t in zip(WIRE_FIELDS, (t_time, t_cat, t_ip, t_act))]
+    members = F.expr(f"try_variant_get(try_parse_json(`{line_col}`), '$', '{_MEMBERS}')")
+    kinds = F.struct(*[F.schema_of_variant(F.col("__m")[n]).alias(n) for n in WIRE_FIELDS])
+    values = F.struct(
+        F.try_variant_get(F.col("__m.unixTime"), "$", "bigint").alias("unixTime"),
+        F.try_variant_get(F.col("__m.categoryId"), "$", "bigint").alias("categoryId"),
+        F.try_variant_get(F.col("__m.ip"), "$", "string").alias("ip"),
+        F.try_variant_get(F.col("__m.actionType"), "$", "string").alias("actionType"),
+    )
+    k, val = F.col("__k"), F.col("__val")
+    missing = [F.when(k[n].isNull() | (k[n] == "VOID"), F.lit(f"{n} missing or null")) for n in WIRE_FIELDS]
+    ip_kind = k["ip"]
+    ip_ok = ip_kind.isin("STRING", "BIGINT", "DOUBLE") | ip_kind.startswith("DECIMAL")
     reason = F.coalesce(
         F.when(line.isNull(), F.lit("no line")),
-        F.when(F.col("__wire_v").isNull(), F.lit("not valid JSON")),
         F.when(~F.rtrim(line, F.lit(_JSON_WS)).endswith("}"), F.lit("not a single JSON object")),
+        F.when(F.col("__m").isNull(), F.lit("not a valid JSON object")),
         *missing,
-        F.when(t_time != "BIGINT", F.lit("unixTime is not a JSON integer")),
-        F.when((time_val < 0) | (time_val > MAX_EPOCH_SECONDS), F.lit("unixTime out of range")),
-        F.when(t_cat != "BIGINT", F.lit("categoryId is not a JSON integer")),
-        F.when((cat_val < _INT_MIN) | (cat_val > _INT_MAX), F.lit("categoryId out of range")),
-        F.when((t_ip != "STRING") & ~number_types, F.lit("ip is not a string or number")),
-        F.when(t_act != "STRING", F.lit("actionType is not a JSON string")),
+        F.when(k["unixTime"] != "BIGINT", F.lit("unixTime is not a JSON integer")),
+        F.when((val["unixTime"] < 0) | (val["unixTime"] > MAX_EPOCH_SECONDS), F.lit("unixTime out of range")),
+        F.when(k["categoryId"] != "BIGINT", F.lit("categoryId is not a JSON integer")),
+        F.when((val["categoryId"] < _INT_MIN) | (val["categoryId"] > _INT_MAX), F.lit("categoryId out of range")),
+        F.when(~ip_ok, F.lit("ip is not a string or number")),
+        F.when(k["actionType"] != "STRING", F.lit("actionType is not a JSON string")),
+    )
+    ok = reason.isNull()
+    # The result leaves through a generator: filters written on the parsed
+    # columns then stay above it instead of being pushed down as copies of
+    # the whole parse, so each line is parsed exactly once.
+    parsed = F.struct(
+        F.when(ok, val["unixTime"]).alias("unixTime"),
+        F.when(ok, val["categoryId"].cast("int")).alias("categoryId"),
+        F.when(ok, val["ip"]).alias("ip"),
+        F.when(ok, val["actionType"]).alias("actionType"),
+        reason.alias("reason"),
     )
-    ok = F.col("reason").isNull()
+    keep = [c for c in df.columns if c not in (*WIRE_FIELDS, "reason")]
     return (
-        df.withColumn("__wire_v", F.expr(f"try_parse_json(`{line_col}`)"))
-        .withColumn("reason", reason)
-        .withColumns(
-            {
-                "unixTime": F.when(ok, time_val),
-                "categoryId": F.when(ok, cat_val.cast("int")),
-                "ip": F.when(ok, F.expr(f"try_variant_get({v}, '$.ip', 'string')")),
-                "actionType": F.when(ok, F.expr(f"try_variant_get({v}, '$.actionType', 'string')")),
-            }
-        )
-        .drop("__wire_v")
+        df.withColumn("__m", members)
+        .withColumns({"__k": kinds, "__val": values})
+        .select(*keep, F.inline(F.array(parsed)))
     )
 
 
-def envelope_payload(text: str | Column) -> Column:
-    """The ``payload`` string of a connector envelope, or the text itself.
+def unwrap_payload(df: DataFrame, text: str = "text") -> DataFrame:
+    """Adds ``line`` and ``enveloped``: the connector envelope's payload string, or the text itself.
 
     Only one level is removed; a bare wire line has no string ``payload``
-    member and comes back unchanged, and null stays null.
+    member and comes back unchanged, and null stays null.  The text is
+    parsed once per record.
     """
-    t = F.col(text) if isinstance(text, str) else text
-    v = F.try_parse_json(t)
-    is_env = F.schema_of_variant(F.variant_get(v, "$.payload", "variant")) == "STRING"
-    return F.when(is_env, F.try_variant_get(v, "$.payload", "string")).otherwise(t)
-
-
-def is_enveloped(text: str | Column) -> Column:
-    t = F.col(text) if isinstance(text, str) else text
-    v = F.try_parse_json(t)
-    return F.coalesce(F.schema_of_variant(F.variant_get(v, "$.payload", "variant")) == "STRING", F.lit(False))
+    payload = F.variant_get(F.try_parse_json(F.col(text)), "$.payload", "variant")
+    is_env = F.coalesce(F.schema_of_variant(F.col("__p")) == "STRING", F.lit(False))
+    return (
+        df.withColumn("__p", payload)
+        .withColumns(
+            {
+                "line": F.when(is_env, F.try_variant_get(F.col("__p"), "$", "string")).otherwise(F.col(text)),
+                "enveloped": is_env,
+            }
+        )
+        .drop("__p")
+    )
 
 
 def utf8_text(binary: str | Column) -> Column:

@@ -212,3 +212,151 @@ def event_export_job(spark: SparkSession, folder: str) -> DataFrame:
     """Valid archived records as wire JSON lines with epoch seconds (see ``sources.files.write_lines``)."""
     rows = ev.valid_wire_rows(wire_events(spark, folder))
     return rows.select("ingest_id", wire_json().alias("value"))
+
+
+# DuckDB reference SQL over the same tables, used by the tests as an independent statement of each result.
+KNOWN_EVENTS_SQL = """
+SELECT ingest_id, received_at, partner, unixTime AS t, to_timestamp(unixTime) AS ts,
+       categoryId AS category_id, ip, actionType AS action
+FROM wire_events
+WHERE unixTime BETWEEN 0 AND 253402300799 AND categoryId IS NOT NULL AND ip IS NOT NULL
+  AND actionType IN ('click', 'view')
+"""
+
+KEEP_KNOWN_ACTIONS_SQL = f"SELECT ingest_id, ts, category_id, ip, action FROM ({KNOWN_EVENTS_SQL})"
+
+ACTION_INDICATORS_SQL = f"""
+SELECT ingest_id, (action = 'click')::BIGINT AS is_click, (action = 'view')::BIGINT AS is_view
+FROM ({KNOWN_EVENTS_SQL})
+"""
+
+EVENT_TIME_FROM_EPOCH_SQL = """
+SELECT ingest_id,
+       CASE WHEN unixTime BETWEEN 0 AND 253402300799 THEN to_timestamp(unixTime) END AS ts_s,
+       CASE WHEN unixTime BETWEEN 0 AND 253402300799999 THEN epoch_ms(unixTime) END AS ts_ms
+FROM wire_events
+"""
+
+MINUTE_BUCKETS_SQL = f"SELECT ingest_id, to_timestamp(t // 60 * 60) AS bucket FROM ({KNOWN_EVENTS_SQL})"
+
+ASSIGN_SLIDING_WINDOWS_SQL = f"""
+SELECT ingest_id, to_timestamp((t // 60 - i) * 60) AS window_start, to_timestamp((t // 60 - i) * 60 + 600) AS window_end
+FROM ({KNOWN_EVENTS_SQL}), range(10) r(i)
+"""
+
+ASSIGN_INCLUSIVE_WINDOWS_SQL = f"""
+SELECT ingest_id, to_timestamp((t // 60 - i) * 60) AS window_start, to_timestamp((t // 60 - i) * 60 + 660) AS window_end
+FROM ({KNOWN_EVENTS_SQL}), range(11) r(i)
+"""
+
+ACTIVITY_BY_IP_SQL = f"""
+SELECT ip, clicks, views, categories,
+       clicks + views > 1000 OR clicks // greatest(views, 1) > 5 OR len(categories) > 5 AS bot
+FROM (SELECT ip, count(*) FILTER (action = 'click') AS clicks, count(*) FILTER (action = 'view') AS views,
+             list_sort(list_distinct(list(category_id))) AS categories
+      FROM ({KNOWN_EVENTS_SQL}) GROUP BY ip)
+"""
+
+WINDOW_ACTIVITY_SQL = f"""
+SELECT ip, to_timestamp(s) AS window_start, to_timestamp(s + 600) AS window_end,
+       count(*) FILTER (action = 'click') AS clicks, count(*) FILTER (action = 'view') AS views,
+       list_sort(list_distinct(list(category_id))) AS categories, max(ts) AS last_event_ts
+FROM (SELECT *, (t // 60 - i) * 60 AS s FROM ({KNOWN_EVENTS_SQL}), range(10) r(i))
+GROUP BY ip, s
+"""
+
+MINUTE_BUCKET_ACTIVITY_SQL = f"""
+SELECT ip, to_timestamp(t // 60 * 60) AS bucket,
+       count(*) FILTER (action = 'click') AS clicks, count(*) FILTER (action = 'view') AS views,
+       list_sort(list_distinct(list(category_id))) AS categories, max(ts) AS last_event_ts
+FROM ({KNOWN_EVENTS_SQL}) GROUP BY ip, t // 60 * 60
+"""
+
+MERGE_ACTIVITY_BUCKETS_SQL = WINDOW_ACTIVITY_SQL
+
+BUSIEST_WINDOWS_TOP100_SQL = f"""
+SELECT * FROM (
+  SELECT row_number() OVER (ORDER BY clicks + views DESC, ip, window_start)::INT AS rank,
+         ip, window_start, clicks, views, len(categories)::INT AS n_categories
+  FROM ({WINDOW_ACTIVITY_SQL}))
+WHERE rank <= 100
+"""
+
+RULE_METRIC_HISTOGRAMS_SQL = f"""
+SELECT metric, value, count(*) AS windows, count(DISTINCT ip) AS ips FROM (
+  SELECT ip, 'events' AS metric, (clicks + views) // 50 * 50 AS value FROM ({WINDOW_ACTIVITY_SQL})
+  UNION ALL SELECT ip, 'ratio', clicks // greatest(views, 1) FROM ({WINDOW_ACTIVITY_SQL})
+  UNION ALL SELECT ip, 'categories', len(categories) FROM ({WINDOW_ACTIVITY_SQL}))
+GROUP BY metric, value
+"""
+
+TOP_IPS_PER_HOUR_SQL = f"""
+SELECT hour, rank, ip, events FROM (
+  SELECT hour, ip, events, row_number() OVER (PARTITION BY hour ORDER BY events DESC, ip)::INT AS rank
+  FROM (SELECT to_timestamp(t // 3600 * 3600) AS hour, ip, count(*) AS events FROM ({KNOWN_EVENTS_SQL}) GROUP BY ALL))
+WHERE rank <= 10
+"""
+
+HOURLY_TRAFFIC_PROFILE_SQL = """
+SELECT to_timestamp(unixTime // 3600 * 3600) AS hour, count(*) AS rows,
+       count(*) FILTER (actionType = 'click') AS clicks, count(*) FILTER (actionType = 'view') AS views,
+       count(*) FILTER (actionType NOT IN ('click', 'view')) AS other_actions,
+       count(DISTINCT ip) AS ips, count(DISTINCT categoryId) AS categories
+FROM wire_events
+WHERE unixTime BETWEEN 0 AND 253402300799 AND categoryId IS NOT NULL AND ip IS NOT NULL AND actionType IS NOT NULL
+GROUP BY 1
+"""
+
+PARTNER_LATENESS_PROFILE_SQL = """
+WITH d AS (
+  SELECT partner, epoch_us(received_at) - unixTime * 1000000 AS delay_us
+  FROM wire_events
+  WHERE unixTime BETWEEN 0 AND 253402300799 AND categoryId IS NOT NULL AND ip IS NOT NULL AND actionType IS NOT NULL
+), r AS (
+  SELECT partner, delay_us, row_number() OVER (PARTITION BY partner ORDER BY delay_us) AS rn,
+         count(*) OVER (PARTITION BY partner) AS n
+  FROM d
+)
+SELECT partner, max(n) AS rows,
+       min(delay_us) FILTER (rn >= (50 * n + 99) // 100) / 1e6 AS p50,
+       min(delay_us) FILTER (rn >= (90 * n + 99) // 100) / 1e6 AS p90,
+       min(delay_us) FILTER (rn >= (99 * n + 99) // 100) / 1e6 AS p99,
+       max(delay_us) / 1e6 AS max_delay,
+       count(*) FILTER (delay_us > 1200000000) / max(n) AS late_share
+FROM r GROUP BY partner
+"""
+
+REDELIVERED_EVENT_REPORT_SQL = """
+SELECT partner, sum(c)::BIGINT AS rows, count(*) AS distinct_events, (sum(c) - count(*))::BIGINT AS extra_copies
+FROM (SELECT partner, unixTime, categoryId, ip, actionType, count(*) AS c FROM wire_events GROUP BY ALL)
+GROUP BY partner
+"""
+
+FEED_TIME_UNIT_CHECK_SQL = """
+SELECT partner, count(*) AS rows,
+       count(*) FILTER (unixTime IS NULL) AS null_time,
+       count(*) FILTER (unixTime BETWEEN 0 AND 253402300799) AS seconds,
+       count(*) FILTER (unixTime > 253402300799 AND unixTime <= 253402300799999) AS millis_like,
+       count(*) FILTER (unixTime < 0 OR unixTime > 253402300799999) AS out_of_range,
+       count(*) FILTER (unixTime BETWEEN 0 AND 253402300799
+                        AND unixTime::HUGEINT * 1000000 > epoch_us(received_at)::HUGEINT + 86400000000) AS future
+FROM wire_events GROUP BY partner
+"""
+
+IP_DAILY_PROFILE_SQL = f"""
+WITH k AS ({KNOWN_EVENTS_SQL}),
+daily AS (
+  SELECT ip, (t // 86400) AS d, count(*) AS events, count(*) FILTER (action = 'click') AS clicks,
+         count(*) FILTER (action = 'view') AS views, count(DISTINCT category_id) AS categories
+  FROM k GROUP BY ALL),
+w AS (
+  SELECT ip, s // 86400 AS d, max(clicks + views) AS peak,
+         count(*) FILTER (clicks + views > 1000 OR clicks // greatest(views, 1) > 5 OR n > 5) AS flagged
+  FROM (SELECT ip, s, count(*) FILTER (action = 'click') AS clicks, count(*) FILTER (action = 'view') AS views,
+               count(DISTINCT category_id) AS n
+        FROM (SELECT *, (t // 60 - i) * 60 AS s FROM k, range(10) r(i)) GROUP BY ip, s)
+  GROUP BY ALL)
+SELECT daily.ip, to_timestamp(daily.d * 86400)::DATE AS day, events, clicks, views, categories,
+       coalesce(peak, 0) AS peak_window_events, coalesce(flagged, 0) AS flagged_windows
+FROM daily LEFT JOIN w ON daily.ip = w.ip AND daily.d = w.d
+"""

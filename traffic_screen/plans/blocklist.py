@@ -154,3 +154,110 @@ def detection_agreement_by_hour(spark: SparkSession, folder: str) -> DataFrame:
         F.count_if(F.col("l") & ~F.col("r")).alias("left_only"),
         F.count_if(~F.col("l") & F.col("r")).alias("right_only"),
     )
+
+
+# DuckDB reference SQL over the same tables, used by the tests as an independent statement of each result.
+# Blocks are worked out by brute force: the blocked state is evaluated at every detection and expiry instant.
+_BLOCK_STATES_SQL = """
+WITH d AS (SELECT DISTINCT ip, date_create, source_stream, expires_at, batch_id FROM bot_detections),
+pts AS (SELECT ip, date_create AS p FROM d UNION SELECT ip, expires_at FROM d),
+eff AS (
+  SELECT pts.ip, pts.p,
+         (SELECT e.expires_at FROM d e WHERE e.ip = pts.ip AND e.date_create <= pts.p
+          ORDER BY e.date_create DESC, e.source_stream DESC, e.expires_at DESC LIMIT 1) AS x
+  FROM pts),
+st AS (
+  SELECT ip, p, coalesce(x > p, false) AS blocked, lead(p) OVER (PARTITION BY ip ORDER BY p) AS nxt,
+         coalesce(lag(coalesce(x > p, false)) OVER (PARTITION BY ip ORDER BY p), false) AS was_blocked
+  FROM eff),
+g AS (
+  SELECT *, sum(CASE WHEN blocked AND NOT was_blocked THEN 1 ELSE 0 END)
+              OVER (PARTITION BY ip ORDER BY p ROWS UNBOUNDED PRECEDING) AS grp
+  FROM st),
+periods AS (
+  SELECT ip, min(p) AS blocked_from, max(nxt) AS blocked_until FROM g WHERE blocked GROUP BY ip, grp)
+"""
+
+BLOCKLIST_INTERVALS_SQL = _BLOCK_STATES_SQL + """
+SELECT periods.ip, blocked_from, blocked_until,
+       (SELECT count(*) FROM d WHERE d.ip = periods.ip AND d.date_create >= blocked_from AND d.date_create < blocked_until) AS detections
+FROM periods
+"""
+
+REPEAT_OFFENDERS_SQL = _BLOCK_STATES_SQL + """
+SELECT ip, count(*) AS periods, min(blocked_from) AS first_blocked,
+       sum(epoch_us(blocked_until) - epoch_us(blocked_from)) / 1e6 AS blocked_seconds
+FROM periods GROUP BY ip HAVING count(*) >= 3
+"""
+
+BLOCKLIST_CHURN_PER_HOUR_SQL = _BLOCK_STATES_SQL + """
+SELECT hour, count(*) FILTER (kind = 's') AS started, count(*) FILTER (kind = 'r') AS released
+FROM (SELECT date_trunc('hour', blocked_from) AS hour, 's' AS kind FROM periods
+      UNION ALL SELECT date_trunc('hour', blocked_until), 'r' FROM periods)
+GROUP BY hour
+"""
+
+BLOCKED_IPS_PER_MINUTE_SQL = _BLOCK_STATES_SQL + """
+, minutes AS (
+  SELECT unnest(generate_series(date_trunc('minute', min(date_create)), date_trunc('minute', max(expires_at)), INTERVAL 1 MINUTE)) AS minute
+  FROM d)
+SELECT minute, (SELECT count(*) FROM periods WHERE blocked_from <= minute AND minute < blocked_until) AS blocked
+FROM minutes
+"""
+
+HOURLY_BLOCKLIST_SNAPSHOTS_SQL = """
+WITH hours AS (
+  SELECT unnest(generate_series(date_trunc('hour', min(date_create)), max(expires_at), INTERVAL 1 HOUR)) AS hour
+  FROM bot_detections),
+ranked AS (
+  SELECT h.hour, b.ip, b.date_create, b.expires_at,
+         row_number() OVER (PARTITION BY h.hour, b.ip ORDER BY b.date_create DESC, b.source_stream DESC, b.expires_at DESC) AS rn
+  FROM hours h JOIN bot_detections b ON b.date_create <= h.hour)
+SELECT hour, ip, date_create, expires_at FROM ranked WHERE rn = 1 AND expires_at > hour
+"""
+
+BLOCKLIST_LOOKUP_SQL = """
+WITH a AS (SELECT max(date_create) AS as_of FROM bot_detections),
+r AS (
+  SELECT b.*, a.as_of,
+         row_number() OVER (PARTITION BY ip ORDER BY date_create DESC, source_stream DESC, expires_at DESC) AS rn
+  FROM bot_detections b, a WHERE b.date_create <= a.as_of)
+SELECT ip, date_create, source_stream, expires_at FROM r WHERE rn = 1 AND expires_at > as_of
+"""
+
+DETECTIONS_PER_SOURCE_HOUR_SQL = """
+SELECT source_stream, date_trunc('hour', date_create) AS hour, sum(c)::BIGINT AS rows, count(*) AS distinct_rows,
+       count(DISTINCT ip) AS ips, count(DISTINCT batch_id) AS batches
+FROM (SELECT ip, date_create, source_stream, expires_at, batch_id, count(*) AS c FROM bot_detections GROUP BY ALL)
+GROUP BY ALL
+"""
+
+REPLAYED_DETECTION_ROWS_SQL = """
+SELECT ip, date_create, source_stream, expires_at, batch_id, count(*) AS copies
+FROM bot_detections GROUP BY ALL HAVING count(*) >= 2
+"""
+
+DETECTION_PROFILE_PER_IP_SQL = """
+SELECT ip, min(date_create) AS first_detected, max(date_create) AS last_detected, count(*) AS detections,
+       list_sort(list_distinct(list(source_stream))) AS sources
+FROM (SELECT DISTINCT ip, date_create, source_stream, expires_at, batch_id FROM bot_detections)
+GROUP BY ip
+"""
+
+COMPARE_DETECTION_RUNS_SQL = """
+SELECT ip,
+       CASE WHEN l IS NOT NULL AND r IS NOT NULL THEN 'both' WHEN l IS NOT NULL THEN 'left_only' ELSE 'right_only' END AS status,
+       l AS left_at, r AS right_at
+FROM (SELECT ip, max(date_create) FILTER (source_stream = 'StructedStream') AS l,
+             max(date_create) FILTER (source_stream = 'DStream') AS r
+      FROM bot_detections WHERE source_stream IN ('StructedStream', 'DStream') GROUP BY ip)
+"""
+
+DETECTION_AGREEMENT_BY_HOUR_SQL = """
+SELECT hour, count(*) FILTER (l AND r) AS "both", count(*) FILTER (l AND NOT r) AS left_only,
+       count(*) FILTER (r AND NOT l) AS right_only
+FROM (SELECT date_trunc('hour', date_create) AS hour, ip, bool_or(source_stream = 'StructedStream') AS l,
+             bool_or(source_stream = 'DStream') AS r
+      FROM bot_detections WHERE source_stream IN ('StructedStream', 'DStream') GROUP BY ALL)
+GROUP BY hour
+"""

@@ -20,7 +20,7 @@ from traffic_screen.functions.timecols import floor_ts
 from traffic_screen.operators import activity as act
 from traffic_screen.operators.detections import flagged_buckets, to_detections as make_detections
 from traffic_screen.operators.windows import window_starts
-from traffic_screen.plans.activity import known_events
+from traffic_screen.plans.activity import KNOWN_EVENTS_SQL, known_events
 from traffic_screen.sources.tables import detector_settings, wire_events
 
 # Detector profiles are configuration; more rows than this means the table is not what it claims to be.
@@ -196,3 +196,66 @@ def profile_whatif_detection(spark: SparkSession, folder: str) -> DataFrame:
             F.coalesce("flagged_ips", F.lit(0)).alias("flagged_ips"),
         )
     )
+
+
+# DuckDB reference SQL over the same tables, used by the tests as an independent statement of each result.
+def _windows_sql(span: int, slide: int, count: int) -> str:
+    return f"""
+SELECT ip, to_timestamp(s) AS window_start, to_timestamp(s + {span}) AS window_end, clicks, views, n_categories,
+       last_event_ts, clicks + views > 1000 AS r1, clicks // greatest(views, 1) > 5 AS r2, n_categories > 5 AS r3
+FROM (
+  SELECT ip, s, count(*) FILTER (action = 'click') AS clicks, count(*) FILTER (action = 'view') AS views,
+         count(DISTINCT category_id)::INT AS n_categories, max(ts) AS last_event_ts
+  FROM (SELECT *, (t // {slide} - i) * {slide} AS s FROM ({KNOWN_EVENTS_SQL}), range({count}) r(i))
+  GROUP BY ip, s)
+WHERE clicks + views > 1000 OR clicks // greatest(views, 1) > 5 OR n_categories > 5
+"""
+
+
+BATCH_DETECTION_BACKFILL_SQL = _windows_sql(600, 60, 10)
+
+INCLUSIVE_WINDOW_DETECTION_SQL = f"""
+SELECT ip, window_start, window_end, clicks, views, n_categories, r1, r2, r3 FROM ({_windows_sql(660, 60, 11)})
+"""
+
+TUMBLING_WINDOW_DETECTION_SQL = f"""
+SELECT ip, window_start, clicks, views, n_categories, r1, r2, r3 FROM ({_windows_sql(600, 600, 1)})
+"""
+
+TO_DETECTIONS_SQL = f"""
+SELECT ip, window_start, last_event_ts AS date_create, 'StructedStream' AS source_stream,
+       last_event_ts + INTERVAL 600 SECOND AS expires_at
+FROM ({BATCH_DETECTION_BACKFILL_SQL})
+"""
+
+RULE_BREAKDOWN_SUMMARY_SQL = f"""
+SELECT r1, r2, r3, count(*) AS windows, count(DISTINCT ip) AS ips FROM ({BATCH_DETECTION_BACKFILL_SQL}) GROUP BY ALL
+"""
+
+COMPARE_WINDOW_VARIANTS_SQL = f"""
+WITH l AS (SELECT ip, count(*) AS n FROM ({BATCH_DETECTION_BACKFILL_SQL}) GROUP BY ip),
+     r AS (SELECT ip, count(*) AS n FROM ({INCLUSIVE_WINDOW_DETECTION_SQL}) GROUP BY ip)
+SELECT coalesce(l.ip, r.ip) AS ip,
+       CASE WHEN l.ip IS NOT NULL AND r.ip IS NOT NULL THEN 'both' WHEN l.ip IS NOT NULL THEN 'left_only' ELSE 'right_only' END AS status,
+       coalesce(l.n, 0) AS left_windows, coalesce(r.n, 0) AS right_windows
+FROM l FULL OUTER JOIN r ON l.ip = r.ip
+"""
+
+_BOT_EVENTS_SQL = f"""
+SELECT k.*, EXISTS (
+  SELECT 1 FROM ({BATCH_DETECTION_BACKFILL_SQL}) f
+  WHERE f.ip = k.ip AND epoch(f.window_start) <= k.t AND k.t < epoch(f.window_start) + 600) AS is_bot
+FROM ({KNOWN_EVENTS_SQL}) k
+"""
+
+BOT_TRAFFIC_SHARE_BY_HOUR_SQL = f"""
+SELECT to_timestamp(t // 3600 * 3600) AS hour, count(*) AS events, count(*) FILTER (is_bot) AS bot_events,
+       count(*) FILTER (is_bot) / count(*) AS share
+FROM ({_BOT_EVENTS_SQL}) GROUP BY 1
+"""
+
+CATEGORY_BOT_PRESSURE_SQL = f"""
+SELECT category_id, count(*) AS events, count(*) FILTER (is_bot) AS bot_events,
+       count(DISTINCT ip) FILTER (is_bot) AS bot_ips
+FROM ({_BOT_EVENTS_SQL}) GROUP BY 1
+"""

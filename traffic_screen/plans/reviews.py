@@ -147,3 +147,20 @@ def threshold_sweep(spark: SparkSession, folder: str) -> DataFrame:
         F.coalesce(F.sum(F.when(pred & (F.col("label") == 0), F.col("n"))), F.lit(0)).alias("fp"),
         F.coalesce(F.sum(F.when(~pred & (F.col("label") == 1), F.col("n"))), F.lit(0)).alias("fn"),
     )
+
+
+# DuckDB reference SQL over the same tables, used by the tests as an independent statement of each result.
+LATEST_REVIEW_PER_IP_SQL = """
+SELECT ip, verdict, reviewed_at, reviews FROM (
+  SELECT ip, verdict, reviewed_at, count(*) OVER (PARTITION BY ip) AS reviews,
+         row_number() OVER (PARTITION BY ip ORDER BY verdict IS NULL, reviewed_at DESC, review_id DESC) AS rn
+  FROM ip_reviews)
+WHERE rn = 1 AND verdict IS NOT NULL
+"""
+
+REVIEW_QUEUE_SQL = """
+SELECT ip, count(*) AS detections, max(date_create) AS last_detected
+FROM (SELECT DISTINCT ip, date_create, source_stream, expires_at, batch_id FROM bot_detections)
+WHERE ip NOT IN (SELECT ip FROM ip_reviews WHERE verdict IS NOT NULL)
+GROUP BY ip
+"""

@@ -166,9 +166,13 @@ def structured_detection_job(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def file_stream_detection_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Windows the watermarked detector flags reading landing files as a stream, one file per trigger."""
-    lines = feed_lines(spark, folder)
+def file_stream_flagged(lines: DataFrame) -> DataFrame:
+    """Windows the watermarked detector flags when the lines' files are read one per trigger.
+
+    ``lines`` has value, file_path and file_mtime; files are taken in
+    (file_mtime, file_path) order.  Returns final totals and ``flagged_file``,
+    the file of the first trigger that judged the window a bot.
+    """
     files = lines.select("file_path", "file_mtime").distinct()
     files = files.withColumn("trigger", F.row_number().over(Window.orderBy("file_mtime", "file_path")).cast("long"))
     files = broadcast_if_small(files)
@@ -178,11 +182,17 @@ def file_stream_detection_job(spark: SparkSession, folder: str) -> DataFrame:
     )
     admitted = windows_against_watermark(events, chunk=1000).where("admitted")
     flagged = flagged_over_triggers(admitted, "trigger").where(F.col("flagged_trigger").isNotNull())
-    return flagged.join(files.select(F.col("trigger").alias("flagged_trigger"), F.col("file_path").alias("flagged_file")), "flagged_trigger").select(
+    first_file = files.select(F.col("trigger").alias("flagged_trigger"), F.col("file_path").alias("flagged_file"))
+    return flagged.join(first_file, "flagged_trigger").select(
         "ip", "window_start", "window_end", "clicks", "views", "n_categories", "flagged_file"
     )
 
 
+def file_stream_detection_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Windows the watermarked detector flags reading landing files as a stream, one file per trigger."""
+    return file_stream_flagged(feed_lines(spark, folder))
+
+
 def detection_restart_recovery(spark: SparkSession, folder: str) -> DataFrame:
     """The watermarked topic detector stopped half-way and resumed from its saved state.
 

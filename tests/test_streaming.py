@@ -83,6 +83,7 @@ def test_partial_window_verdict_is_kept_and_matches_table_form(spark):
 
 
 def test_stream_equals_table_form_on_mixed_files(spark):
+    # Made-up traffic with a deliberately broken line and an unknown action in every file.
     batches = []
     for b in range(4):
         lines = []

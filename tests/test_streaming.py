@@ -117,3 +117,26 @@ def test_replayed_blocklist_batch_changes_nothing(spark):
     write_blocklist_batch(det, table, 0)
     assert read_blocklist(spark, table).collect() == first
     assert spark.read.parquet(table).count() == 1
+
+
+def test_stateful_detector_keeps_running_totals_across_batches(spark):
+    # Three clicks, then three more for the same address and minute: six clicks and no view breaks the ratio rule.
+    from traffic_screen.streaming.stateful import start_stateful_detector
+
+    batches = [
+        [_line(6000, "10.3.0.1", "click", 1) for _ in range(3)] + [_line(6010, "10.3.0.2", "view", 2)],
+        [_line(6020, "10.3.0.1", "click", 1) for _ in range(3)],
+    ]
+    folder = _write_files(batches)
+    work = tempfile.mkdtemp(prefix="stateful-")
+    outputs = DetectorOutputs(f"{work}/out")
+    lines = read_event_lines(spark, folder, streaming=True).select(F.col("value").alias("line"), F.col("file_mtime").alias("arrival"))
+    query = start_stateful_detector(lines, "arrival", outputs, f"{work}/checkpoint", trigger={"availableNow": True})
+    query.awaitTermination(120)
+    log = spark.read.parquet(outputs.activity)
+    first = log.where((F.col("batch_id") == 0) & (F.col("ip") == "10.3.0.1"))
+    assert first.count() == 11 and first.where("bot").count() == 0
+    flagged = flagged_windows(spark, outputs).collect()
+    assert len(flagged) == 11
+    assert {(r.ip, r.clicks, r.views, r.flagged_batch) for r in flagged} == {("10.3.0.1", 6, 0, 1)}
+    assert spark.read.parquet(outputs.detections).where(F.col("source_stream") == "DStream").count() == 11

@@ -23,91 +23,110 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from traffic_screen.llm.components import connected_components
-from traffic_screen.llm.words import U64, buffers, mix, windows, word_hashes, words
+from traffic_screen.llm.words import U64, mix, shingles, slices
 from traffic_screen.session import run_folder
 
 #: Signature slots, in bands of four: a pair at similarity 0.75 shares none of the 32 bands with odds of 5 in a million.
 SLOTS, BAND = 128, 4
 #: Words of a shingle, and the least similarity of a link in hundredths.
 SHINGLE, SIMILAR = 5, 75
-_FRACTION = 2.0**-53
+#: Elements whose permutations are laid out at a time.
+_TOGETHER = 1 << 17
 _LEVELS = mix(np.arange(1, SLOTS + 1, dtype=U64))
 
 
-def shingle_sets(column: pa.Array, width: int = SHINGLE) -> Iterator[np.ndarray]:
-    """The sorted distinct shingle hashes of each text; empty without words."""
-    data, texts = buffers(column)
-    starts, ends, first = words(data, texts)
-    hashes = word_hashes(data, starts, ends)
-    for i in range(len(texts) - 1):
-        yield np.unique(windows(hashes[first[i] : first[i + 1]], width))
+def super_minhash(elements: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """SuperMinHash signatures of sets that lie end to end: for each slot the least (level + fraction) that reached it.
 
-
-def super_minhash(elements: np.ndarray, slots: int = SLOTS) -> np.ndarray:
-    """The SuperMinHash signature of a non-empty set of 64-bit hashes: the least (level + fraction) that reached each slot."""
-    signature = np.full(slots, np.inf)
-    rows, ranks = np.arange(len(elements)), None
-    for level in range(slots):
-        draw = mix(elements + _LEVELS[level])
-        pick = (level + (draw & U64(0x7FF)).astype(np.int64) * (slots - level) // 2048).astype(np.int64)
+    At each level every element of a set draws the next slot of its own random
+    permutation.  Later levels can't lower what earlier ones reached, so a set
+    is done once all of its slots are filled; most sets need few levels.
+    """
+    sizes = np.diff(bounds)
+    signatures = np.full((len(sizes), SLOTS), np.inf)
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    _reach(signatures, owner, elements, 0, None)
+    unfilled = np.flatnonzero((sizes > 0) & (signatures.max(axis=1) >= 1))
+    for part in np.split(unfilled, np.flatnonzero(np.diff(np.cumsum(sizes[unfilled]) // _TOGETHER)) + 1):
+        mine = np.concatenate([np.arange(bounds[i], bounds[i + 1]) for i in part]) if len(part) else part
+        _deepen(signatures, owner[mine], elements[mine])
+    return signatures
+
+
+def _reach(signatures: np.ndarray, owner: np.ndarray, elements: np.ndarray, level: int, ranks: np.ndarray | None) -> np.ndarray:
+    """Draw every element's slot at ``level`` and lower the signatures; returns the drawn positions."""
+    draw = mix(elements + _LEVELS[level])
+    pick = level + ((draw & U64(0xFFFF)) * U64(SLOTS - level) >> U64(16)).astype(np.int64)
+    slot = pick if ranks is None else ranks[np.arange(len(pick)), pick]
+    np.minimum.at(signatures.reshape(-1), owner * SLOTS + slot, level + (draw >> U64(16)).astype(np.float64) * 2.0**-48)
+    return pick
+
+
+def _deepen(signatures: np.ndarray, owner: np.ndarray, elements: np.ndarray) -> None:
+    """The levels after the first, for sets whose slots are not all filled yet."""
+    ranks = np.tile(np.arange(SLOTS, dtype=np.uint8), (len(elements), 1))
+    rows, pick = np.arange(len(elements)), None
+    for level in range(SLOTS):
         if level == 0:
-            slot, first = pick, pick
+            draw = mix(elements + _LEVELS[0])
+            pick = ((draw & U64(0xFFFF)) * U64(SLOTS) >> U64(16)).astype(np.int64)
         else:
-            if ranks is None:  # few sets need a second level, so permutations are laid out only now
-                ranks = np.tile(np.arange(slots, dtype=np.int16), (len(elements), 1))
-                ranks[rows, first] = 0
-                ranks[:, 0] = first
-            slot = ranks[rows, pick].astype(np.int64)
-            ranks[rows, pick] = ranks[:, level]
-        np.minimum.at(signature, slot, level + (draw >> U64(11)).astype(np.float64) * _FRACTION)
-        if signature.max() < level + 1:
-            break
-    return signature
-
-
-def set_id(elements: np.ndarray) -> bytes:
-    """A 128-bit fingerprint of a set."""
-    return np.array([mix(elements).sum(dtype=U64), mix(elements ^ U64(0x5851F42D4C957F2D)).sum(dtype=U64)], U64).tobytes()
+            pick = _reach(signatures, owner, elements, level, ranks)
+        moved = ranks[rows, pick]
+        ranks[rows, pick] = ranks[:, level]
+        ranks[:, level] = moved
+        going = signatures.max(axis=1)[owner] >= level + 1
+        if not going.any():
+            return
+        if going.mean() < 0.8:
+            owner, elements, ranks = owner[going], elements[going], ranks[going]
+            rows = rows[: len(owner)]
+
+
+def set_ids(elements: np.ndarray, bounds: np.ndarray) -> list[bytes | None]:
+    """A 128-bit fingerprint of each set; None for an empty one."""
+    full = np.flatnonzero(np.diff(bounds))
+    out: list[bytes | None] = [None] * (len(bounds) - 1)
+    if len(full):
+        two = np.stack([np.add.reduceat(mix(x), bounds[full]) for x in (elements, elements ^ U64(0x5851F42D4C957F2D))], axis=1)
+        for i, x in zip(full, two, strict=True):
+            out[i] = x.tobytes()
+    return out
 
 
 _SIGNED = "id long, n_shingles long, node binary, bands array<long>"
 
 
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    seeds = mix(np.arange(1, SLOTS // BAND + 1, dtype=U64))
-    for batch in batches:
-        sizes, nodes, bands = [], [], []
-        for elements in shingle_sets(batch.column(1)):
-            sizes.append(len(elements))
-            if not len(elements):
-                nodes.append(None)
-                bands.append(None)
-                continue
-            nodes.append(set_id(elements))
-            slots = super_minhash(elements).view(U64).reshape(-1, BAND)
-            key = seeds
-            for k in range(BAND):
-                key = mix(key ^ slots[:, k])
-            bands.append(key.view(np.int64))
+    for batch in slices(batches, 1):
+        elements, bounds = shingles(batch.column(1), SHINGLE)
+        slots = super_minhash(elements, bounds).view(U64).reshape(batch.num_rows, -1, BAND)
+        keys = np.tile(_LEVELS[: SLOTS // BAND], (batch.num_rows, 1))
+        for k in range(BAND):
+            keys = mix(keys ^ slots[:, :, k])
+        bands = pa.FixedSizeListArray.from_arrays(pa.array(keys.reshape(-1).view(np.int64)), SLOTS // BAND).cast(pa.list_(pa.int64()))
         yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array(sizes, pa.int64()), pa.array(nodes, pa.binary()), pa.array(bands, pa.list_(pa.int64()))], ["id", "n_shingles", "node", "bands"]
+            [batch.column(0), pa.array(np.diff(bounds), pa.int64()), pa.array(set_ids(elements, bounds), pa.binary()), bands], ["id", "n_shingles", "node", "bands"]
         )
 
 
 def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Of candidate pairs (a, b, text_a, text_b), those whose full sets are similar enough."""
-    last, leader = None, None
-    for batch in batches:
+    last, leader, leader_id = None, None, None
+    for batch in slices(batches, 2):
         a, b = batch.column(0).to_pylist(), batch.column(1).to_pylist()
-        keep = []
-        for i, elements in enumerate(shingle_sets(batch.column(2))):
+        elements, bounds = shingles(batch.column(2), SHINGLE)
+        ids, keep = set_ids(elements, bounds), []
+        for i, own in enumerate(ids):
             if b[i] != last:  # neighbouring pairs mostly share their leader
-                last, leader = b[i], next(shingle_sets(batch.column(3).slice(i, 1)))
+                leader, whole = shingles(batch.column(3).slice(i, 1), SHINGLE)
+                last, leader_id = b[i], set_ids(leader, whole)[0]
             # Texts were found by document id; where ids repeat, another text can come along.
-            if set_id(elements) != a[i] or set_id(leader) != last:
+            if own != a[i] or leader_id != last:
                 continue
-            common = len(np.intersect1d(elements, leader, assume_unique=True))
-            if 100 * common >= SIMILAR * (len(elements) + len(leader) - common):
+            mine = elements[bounds[i] : bounds[i + 1]]
+            common = len(np.intersect1d(mine, leader, assume_unique=True))
+            if 100 * common >= SIMILAR * (len(mine) + len(leader) - common):
                 keep.append(i)
         yield pa.RecordBatch.from_arrays([pa.array([a[i] for i in keep], pa.binary()), pa.array([b[i] for i in keep], pa.binary())], ["a", "b"])
 

@@ -4,10 +4,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from traffic_screen.llm.near_duplicates import near_duplicates
+from traffic_screen.llm import language, mixing, near_duplicates
 from traffic_screen.sources.tables import read_table
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's near-duplicate group; one document of each group is kept."""
-    return near_duplicates(read_table(spark, folder, "documents"))
+    return near_duplicates.near_duplicates(read_table(spark, folder, "documents"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's language, from the languages of its words."""
+    return language.languages(read_table(spark, folder, "documents"))
+
+
+def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document a mix of all sources takes."""
+    return mixing.mixed_documents(read_table(spark, folder, "documents"))

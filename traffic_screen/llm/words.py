@@ -8,6 +8,8 @@ hashes ignore the case of A-Z.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 
@@ -100,3 +102,40 @@ def windows(hashes: np.ndarray, width: int) -> np.ndarray:
     for k in range(width):
         out = out * U64(0xD6E8FEB86659FD93) + hashes[k : n - width + 1 + k]
     return mix(out ^ U64(width))
+
+
+def slices(batches: Iterator[pa.RecordBatch], column: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in slices of a few megabytes of text (or one row), so that memory doesn't follow the batch size."""
+    for batch in batches:
+        _, texts = buffers(batch.column(column))
+        at = 0
+        while at < batch.num_rows:
+            to = max(at + 1, int(np.searchsorted(texts, texts[at] + 4 * BLOCK, "right")) - 1)
+            yield batch.slice(at, to - at)
+            at = to
+
+
+def shingles(column: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's sorted distinct runs of ``width`` words as hashes, end to end, and where each text's start.
+
+    A text with fewer words has one run of all its words, a text without words none.
+    """
+    data, texts = buffers(column)
+    starts, ends, first = words(data, texts)
+    hashes = word_hashes(data, starts, ends)
+    n, sizes = len(hashes), np.diff(first)
+    runs, valid = np.zeros(n, U64), np.ones(n, bool)
+    if n >= width:
+        runs[: n - width + 1] = windows(hashes, width)
+    for k in range(1, width):  # runs that would cross into the next text
+        valid[first[1:][first[1:] >= k] - k] = False
+    for i in np.flatnonzero((sizes > 0) & (sizes < width)):
+        runs[first[i]], valid[first[i]] = windows(hashes[first[i] : first[i + 1]], width)[0], True
+    bounds = np.concatenate([[0], np.cumsum(valid)])[first]
+    runs = runs[valid]
+    for a, b in zip(bounds[:-1], bounds[1:], strict=True):
+        runs[a:b].sort()
+    new = np.ones(len(runs), bool)
+    new[1:] = runs[1:] != runs[:-1]
+    new[bounds[:-1][bounds[:-1] < len(runs)]] = True
+    return runs[new], np.concatenate([[0], np.cumsum(new)])[bounds]

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from traffic_screen.llm import language, mixing, near_duplicates
+from traffic_screen.llm import decontamination, language, mixing, near_duplicates, secrets
 from traffic_screen.sources.tables import read_table
 
 
@@ -21,3 +21,14 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document a mix of all sources takes."""
     return mixing.mixed_documents(read_table(spark, folder, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold a benchmark item, with the item."""
+    return decontamination.contaminated(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every candidate for a secret in the documents, with the forest's verdict."""
+    documents = read_table(spark, folder, "documents")
+    return secrets.SecretScan(documents).findings(documents)

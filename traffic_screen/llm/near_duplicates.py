@@ -8,9 +8,9 @@ signature give candidate links, full sets confirm them, and linked documents
 form groups.
 
 Documents with equal sets are one node from the start.  In a bucket of a band
-all nodes are compared with one leader rather than with each other; only nodes
-that remain apart from the bucket's main group are then compared with all of
-it, so that no link between groups is lost.
+all nodes are compared with one leader rather than with each other.  Nodes that
+remain apart from the bucket's main group are then compared with whatever
+shares their rare shingles, so that no link between groups is lost.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from traffic_screen.llm.components import connected_components
@@ -154,15 +154,16 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
     links = _confirmed(texts, bands, pairs, f"{folder}/first")
     groups = connected_components(spark, links, f"{folder}/first")
 
-    # Buckets that still hold several groups: what is outside the largest one is compared with everything in the bucket.
-    placed = bands.join(leaders.select("band"), "band").join(groups, "node", "left").select("band", "node", F.coalesce("component", "node").alias("component"))
+    # Buckets that still hold several groups: what is outside the largest one may link with any text of the bucket.
+    placed = bands.join(leaders.select("band"), "band").join(groups, "node", "left").select("band", "node", "id", F.coalesce("component", "node").alias("component"))
     placed.write.parquet(f"{folder}/placed")
     placed = spark.read.parquet(f"{folder}/placed")
     main = placed.groupBy("band", "component").count().groupBy("band").agg(F.max(F.struct("count", "component")).alias("m"), F.count("*").alias("groups"))
     mixed = placed.join(main.where("groups > 1").select("band", F.col("m.component").alias("main")), "band")
-    apart = mixed.where("component <> main").select("band", F.col("node").alias("a"), F.col("component").alias("of_a"))
-    rest = mixed.select("band", F.col("node").alias("b"), F.col("component").alias("of_b"), "main")
-    pairs = apart.join(rest, "band").where("of_a <> of_b and (of_b = main or a < b)").select("a", "b").distinct().join(pairs, ["a", "b"], "left_anti")
+    pool = mixed.groupBy("node", "id").agg(F.xxhash64(F.min("component")).alias("part"), F.max(F.col("component") != F.col("main")).cast("long").alias("apart"))
+    pairs = _rare_in_common(texts.join(pool, "id").select("id", "part", "apart", "text"))
+    known = pool.select("node", "id")
+    pairs = pairs.join(known.toDF("a", "one"), "one").join(known.toDF("b", "two"), "two").select("a", "b")
     links = links.union(_confirmed(texts, bands, pairs, f"{folder}/second"))
     groups = connected_components(spark, links, f"{folder}/second")
 
@@ -177,6 +178,34 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
     )
 
 
+def _rare_in_common(texts: DataFrame) -> DataFrame:
+    """Pairs (one, two) of texts (id, part, apart, text) in different parts that can be similar, one of them set apart.
+
+    With its shingles in order of rarity, a similar pair must meet early in
+    both: whatever comes before the first common shingle is missing from the
+    other text.  Copies of one text share nearly all they have, but their rare
+    shingles are their own edits, so this leaves few pairs of a large group.
+    """
+    elements = texts.mapInArrow(_elements, "id long, part long, apart long, n long, shingle long")
+    known = elements.withColumn("texts", F.count("*").over(Window.partitionBy("shingle")))
+    order = Window.partitionBy("id", "part", "n").orderBy("texts", "shingle")
+    early = known.withColumn("at", F.row_number().over(order) - 1).where(f"texts > 1 and 100 * (n - at) >= {SIMILAR} * n")
+    one, two = (early.select("shingle", *(F.col(c).alias(f"{c}_{k}") for c in ("id", "part", "apart", "n", "at"))) for k in (1, 2))
+    met = f"{100 + SIMILAR} * least(n_1 - at_1, n_2 - at_2) >= {SIMILAR} * (n_1 + n_2)"
+    both = one.where("apart_1 = 1").join(two, (one["shingle"] == two["shingle"]) & F.expr(f"part_1 <> part_2 and (apart_2 = 0 or id_1 < id_2) and {met}"))
+    return both.select(F.col("id_1").alias("one"), F.col("id_2").alias("two")).distinct()
+
+
+def _elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in slices(batches, 3):
+        runs, bounds = shingles(batch.column(3), SHINGLE)
+        sizes = np.diff(bounds)
+        row = pa.array(np.repeat(np.arange(batch.num_rows), sizes))
+        yield pa.RecordBatch.from_arrays(
+            [*(batch.column(k).take(row) for k in range(3)), pa.array(np.repeat(sizes, sizes), pa.int64()), pa.array(runs.view(np.int64))], ["id", "part", "apart", "n", "shingle"]
+        )
+
+
 def _confirmed(texts: DataFrame, bands: DataFrame, pairs: DataFrame, folder: str) -> DataFrame:
     """The candidate pairs that are links, saved in ``folder``."""
     spark = texts.sparkSession

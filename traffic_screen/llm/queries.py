@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from traffic_screen.llm import decontamination, language, mixing, near_duplicates, secrets
+from traffic_screen.llm import decontamination, embeddings, language, mixing, near_duplicates, secrets
 from traffic_screen.sources.tables import read_table
 
 
@@ -32,3 +32,8 @@ def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
     """Every candidate for a secret in the documents, with the forest's verdict."""
     documents = read_table(spark, folder, "documents")
     return secrets.SecretScan(documents).findings(documents)
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector's links and near-duplicate group."""
+    return embeddings.near_vectors(read_table(spark, folder, "embeddings"))

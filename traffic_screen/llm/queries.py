@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from traffic_screen.llm import decontamination, embeddings, language, mixing, near_duplicates, secrets
+from traffic_screen.llm import decontamination, embeddings, language, mixing, near_duplicates, secrets, warc
 from traffic_screen.sources.tables import read_table
 
 
@@ -37,3 +37,8 @@ def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Every vector's links and near-duplicate group."""
     return embeddings.near_vectors(read_table(spark, folder, "embeddings"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """The pages written to web archives and read back."""
+    return warc.archived_pages(read_table(spark, folder, "pages"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from traffic_screen.llm import decontamination, embeddings, language, mixing, near_duplicates, secrets, warc
+from traffic_screen.llm import decontamination, embeddings, language, mixing, near_duplicates, repeats, secrets, warc
 from traffic_screen.sources.tables import read_table
 
 
@@ -42,3 +42,8 @@ def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """The pages written to web archives and read back."""
     return warc.archived_pages(read_table(spark, folder, "pages"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What every document loses when passages that occur earlier are removed."""
+    return repeats.without_repeats(read_table(spark, folder, "documents")).drop("kept")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from traffic_screen.llm import decontamination, embeddings, language, mixing, near_duplicates, repeats, secrets, warc
+from traffic_screen.llm import decontamination, embeddings, language, mixing, near_duplicates, repeats, secrets, toxicity, warc
 from traffic_screen.sources.tables import read_table
 
 
@@ -47,3 +47,8 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What every document loses when passages that occur earlier are removed."""
     return repeats.without_repeats(read_table(spark, folder, "documents")).drop("kept")
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity."""
+    return toxicity.toxicity(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))

@@ -90,7 +90,8 @@ def mixture(documents: DataFrame, weights: tuple[int, ...] = (5, 2, 1), share: f
         )
     )
     taken = (
-        pieces.join(_slots(sources), ["no", "block"])
+        # Slots come from a few source rows but grow with the documents; a broadcast would, too.
+        pieces.join(_slots(sources).hint("merge"), ["no", "block"])
         .where("head < room")
         .selectExpr("no", "slice", "row", "shard", "slot", f"block * {BLOCK_WORDS} + head - start as from_word", "least(tail, room) - head as words")
     )

@@ -104,16 +104,21 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         data, texts = buffers(batch.column(2))
         keys, rows, starts, pieces, loops = [], [], [], [], []
         for i, spans in enumerate(batch.column(3).to_pylist()):
-            for span in spans:
-                whole = data[texts[i] + span["start"] : texts[i] + span["start"] + span["strings"] + LENGTH - 1]
-                for start, strings, key, _, loop in zip(*segments(whole, fine=True), strict=True):
-                    keys.append(key)
-                    rows.append(i)
-                    loops.append(loop)
-                    starts.append(span["start"] + start)
-                    pieces.append(whole[start : start + strings + LENGTH - 1].tobytes())
+            own = data[texts[i] : texts[i + 1]]
+            start, strings, key, _, loop = segments(own, fine=True)
+            # Fine segments lie within the coarse ones that were asked for.
+            begin = np.sort(np.array([s["start"] for s in spans]))
+            end = np.sort(np.array([s["start"] + s["strings"] for s in spans]))
+            asked = np.searchsorted(begin, start, "right") > np.searchsorted(end, start, "right")
+            start, strings = start[asked], strings[asked]
+            keys.append(key[asked])
+            rows.append(np.full(len(start), i))
+            loops.append(loop[asked])
+            starts.append(start)
+            pieces += [own[x:y].tobytes() for x, y in zip(start, start + strings + LENGTH - 1, strict=True)]
+        rows, starts, loops = (np.concatenate(x).astype(np.int64) for x in (rows, starts, loops))
         row = pa.array(rows, pa.int64())
-        key = pa.array(np.array(keys, U64).view(np.int64))
+        key = pa.array(np.concatenate(keys).astype(U64).view(np.int64))
         yield pa.RecordBatch.from_arrays([key, batch.column(0).take(row), batch.column(1).take(row), pa.array(starts, pa.int64()), pa.array(pieces, pa.binary()), pa.array(loops, pa.int64())], names)
 
 
@@ -171,7 +176,11 @@ def repeated(pieces: pa.Table) -> pa.RecordBatch:
     doc, text_hash, start = (pieces[c].to_numpy() for c in ("doc", "text_hash", "start"))
     at = start[text] + offset
     order = np.lexsort((at, text_hash[text], doc[text], group))
-    later = order[1:][group[order][1:] == group[order][:-1]]  # all but the first of each interval
+    new = np.append(True, group[order][1:] != group[order][:-1]) if len(order) else np.zeros(0, bool)
+    first = order[np.flatnonzero(new)[np.cumsum(new) - 1]]  # of the own interval
+    # Rows that repeat a document bring the same place twice.
+    other = (at[order] != at[first]) | (doc[text[order]] != doc[text[first]]) | (text_hash[text[order]] != text_hash[text[first]])
+    later = order[other]
     later = later[np.lexsort((at[later], text_hash[text[later]], doc[text[later]]))]
     own, at = text[later], at[later]
     new = np.ones(len(own), bool)
@@ -235,6 +244,10 @@ def without_repeats(documents: DataFrame) -> DataFrame:
     texts = documents.select(F.col("doc_id").cast("long").alias("doc"), F.coalesce(F.xxhash64("text"), F.lit(0)).alias("text_hash"), "text")
     texts.mapInArrow(_segments, _SEGMENT).write.parquet(f"{folder}/segments")
     found = spark.read.parquet(f"{folder}/segments")
+    # Most anchors occur once; they go before anything wider is shuffled.
+    shared = found.groupBy("anchor").agg(F.count("*").alias("n"), F.max("loops").alias("loops")).where("n > 1 or loops = 1").select("anchor")
+    found.join(shared, "anchor", "left_semi").write.parquet(f"{folder}/shared")
+    found = spark.read.parquet(f"{folder}/shared")
 
     where = F.struct("doc", "text_hash", "start")
     firsts = found.groupBy("anchor", "digest").agg(F.min(where).alias("first"), F.max(where).alias("last"), F.max("strings").alias("strings"), F.max("loops").alias("loops"))
@@ -245,7 +258,7 @@ def without_repeats(documents: DataFrame) -> DataFrame:
 
     mixed = firsts.groupBy("anchor").agg(F.count("*").alias("n"), F.max("loops").alias("loops")).where("n > 1 or loops = 1").select("anchor")
     spans = firsts.join(mixed, "anchor").groupBy("first.doc", "first.text_hash").agg(F.collect_list(F.struct("first.start", "strings")).alias("spans"))
-    known = texts.dropDuplicates(["doc", "text_hash"]).join(spans, ["doc", "text_hash"]).select("doc", "text_hash", "text", "spans")
+    known = texts.join(spans, ["doc", "text_hash"]).select("doc", "text_hash", "text", "spans")
     pieces = known.mapInArrow(_cut, "key long, doc long, text_hash long, start long, bytes binary, loops long")
     alone = F.count("*").over(Window.partitionBy("key"))
     merged = pieces.withColumn("n", alone).where("n > 1 or loops = 1").drop("n").sortWithinPartitions("key").mapInArrow(_merged, "doc long, text_hash long, start long, end long")

@@ -9,8 +9,8 @@ A passage counts as repeated where a string of 100 bytes also starts earlier.
 3. Anchors that still have different segments bring their first texts
    together.  Each shard of texts gets its own transform.  An interleave of
    all shards is refined symbol by symbol, as a transform of the union would
-   order them, without sorting the suffixes anew.  Symbols are blocks of 20
-   bytes, so five rounds order all suffixes by 100 bytes.  The boundaries that
+   order them, without sorting the suffixes anew.  Symbols are blocks of 50
+   bytes, so two rounds order all suffixes by 100 bytes.  The boundaries that
    a round adds are the common prefixes of that length; suffixes without a
    boundary between them after the last round are a repeated interval.
 
@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from traffic_screen.llm.words import _BASE, _DOWN, _UP, BLOCK, U64, buffers, mix, slices
 from traffic_screen.session import run_folder
 
-LENGTH, PIECE, SYMBOL = 100, 16, 20
+LENGTH, PIECE, SYMBOL = 100, 16, 50
 #: Bytes merged at a time, and bytes of a shard.
 _MERGED, _SHARD = 1 << 20, 1 << 17
 _BYTES = mix(np.arange(301, 557, dtype=U64) * U64(_BASE))
@@ -125,7 +125,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def transform(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The Burrows-Wheeler transform of a shard, ordered by 100 bytes: symbol before each suffix, its text and its offset.
 
-    A suffix steps through its text in blocks of 20 bytes.  Where no full
+    A suffix steps through its text in blocks of 50 bytes.  Where no full
     block is left it is empty, and the symbol before a text's start is 0.
     """
     data = np.frombuffer(b"".join(texts), np.uint8)

@@ -11,7 +11,7 @@ from traffic_screen.functions.rules import with_rule_flags
 from traffic_screen.functions.wire import parse_wire
 from traffic_screen.operators.activity import activity_by_ip, window_activity
 from traffic_screen.operators.blocklist import active_blocklist, blocklist_intervals
-from traffic_screen.operators.ingest import decode_value, unwrap_envelope
+from traffic_screen.operators.ingest import decode_value, relay_records, unwrap_envelope
 
 
 def _events(spark, rows):
@@ -42,11 +42,10 @@ def test_rule_boundaries_are_strict(spark, clicks, views, categories, flags):
 def test_category_rule_case_unwindowed_and_windowed(spark):
     # Nine events of one address: six clicks and three views over eight categories.
     rows = [
-        (1543408780, 1007, "click"), (1543409783, 1008, "view"), (1543408786, 1006, "click"),
-        (1543408790, 1005, "click"), (1543409789, 1004, "view"), (1543409793, 1001, "view"),
-        (1543408780, 1004, "click"), (1543408780, 1003, "click"), (1543408780, 1002, "click"),
+        *((1730000405 + 5 * k, 2101 + k, "click") for k in range(6)),
+        *((1730001610 + 7 * k, 2106 + k, "view") for k in range(3)),
     ]
-    events = _events(spark, [(t, c, "172.10.3.53", a) for t, c, a in rows])
+    events = _events(spark, [(t, c, "198.51.100.20", a) for t, c, a in rows])
     whole = activity_by_ip(events).first()
     assert (whole.clicks, whole.views, len(whole.categories), whole.bot) == (6, 3, 8, True)
 
@@ -55,26 +54,26 @@ def test_category_rule_case_unwindowed_and_windowed(spark):
     late = [w for w in windows if w.views == 3]
     assert len(early) == 10 and len(late) == 10
     assert {len(w.categories) for w in early} == {6}
-    assert min(int(w.window_start.replace(tzinfo=dt.timezone.utc).timestamp()) for w in early) == 1543408200
+    assert min(int(w.window_start.replace(tzinfo=dt.timezone.utc).timestamp()) for w in early) == 1729999860
 
 
 @pytest.mark.parametrize(
     "counts, bots",
     [
-        ({"172.10.3.53": (862, 143), "172.10.3.54": (2, 2), "172.10.3.55": (2, 2)}, {"172.10.3.53"}),
-        ({"172.10.3.53": (1, 0), "172.10.3.54": (85, 14), "172.10.3.55": (2, 2)}, {"172.10.3.54"}),
+        ({"198.51.100.1": (601, 400), "198.51.100.2": (3, 4)}, {"198.51.100.1"}),
+        ({"198.51.100.1": (4, 1), "198.51.100.2": (30, 5)}, {"198.51.100.2"}),
     ],
 )
 def test_rate_and_ratio_cases(spark, counts, bots):
     rows = []
     for ip, (clicks, views) in counts.items():
-        rows += [(1543408780, 1, ip, "click")] * clicks + [(1543408780, 1, ip, "view")] * views
+        rows += [(1730000405, 1, ip, "click")] * clicks + [(1730000405, 1, ip, "view")] * views
     flagged = {r.ip for r in activity_by_ip(_events(spark, rows)).where("bot").collect()}
     assert flagged == bots
 
 
 # Wire lines below, broken ones included, are made up for the test.
-GOOD = {"unixTime": 1543408780, "categoryId": 1007, "ip": "172.10.3.53", "actionType": "click"}
+GOOD = {"unixTime": 1730000405, "categoryId": 1007, "ip": "198.51.100.20", "actionType": "click"}
 
 
 @pytest.mark.parametrize(
@@ -106,7 +105,7 @@ def test_wire_line_validation(spark, line, valid):
     r = parse_wire(spark.createDataFrame([(line,)], "value string"), "value").first()
     assert (r.reason is None) == valid
     if valid:
-        assert r.unixTime == 1543408780 and r.categoryId == 1007
+        assert r.unixTime == 1730000405 and r.categoryId == 1007
     else:
         assert r.reason and r.unixTime is None and r.ip is None
 
@@ -162,3 +161,16 @@ def test_later_detection_replaces_block_even_if_shorter(spark):
         for r in blocklist_intervals(det).collect()
     )
     assert spans == [(1000, 1200, 2), (1500, 1600, 1)]
+
+
+def test_text_around_the_object_rejects_a_line(spark):
+    good = '{"unixTime": 7, "categoryId": 2000, "ip": "192.0.2.1", "actionType": "click"}'
+    bad = [good + "{}", good + " x}", good + "],[{}", good + "," + good, good + ",0", "[" + good + "]"]
+    rows = parse_wire(spark.createDataFrame([(t,) for t in [good, f" {good}\r", *bad]], "value string")).collect()
+    assert [r.reason is None for r in rows] == [True, True] + [False] * len(bad)
+
+
+def test_relay_keeps_bytes(spark):
+    # Made-up bytes that are not valid UTF-8.
+    lines = spark.createDataFrame([(bytearray(b"a\xffb"),)], "raw binary").selectExpr("cast(raw as string) as value")
+    assert bytes(relay_records(lines).first().value) == b"a\xffb"

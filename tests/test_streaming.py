@@ -50,11 +50,10 @@ def _as_rows(df):
 
 
 def test_late_events_count_only_in_open_windows(spark):
-    # Three files move the watermark to 9000 - 1200 s; the fourth brings late events from three new addresses.
+    # Two files move the watermark to 9000 - 1200 s; the third brings late events from three new addresses.
     batches = [
         [_line(6000, "10.0.0.1", "click")],
         [_line(9000, "10.0.0.1", "view")],
-        [_line(9000, "10.0.0.2", "view")],
         [_line(6000, "10.9.0.1", "click"), _line(7500, "10.9.0.2", "click"), _line(7900, "10.9.0.3", "click")],
     ]
     folder = _write_files(batches)

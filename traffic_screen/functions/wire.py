@@ -28,6 +28,16 @@ _INT_MIN, _INT_MAX = -(2**31), 2**31 - 1
 _MEMBERS = "struct<unixTime variant, categoryId variant, ip variant, actionType variant>"
 
 
+def single_value(text: Column) -> Column:
+    """The JSON value that ``text`` holds; null if anything but white space stands before or after it.
+
+    The parser stops after the first value, so the text is parsed as the first
+    of two elements: what follows a value then spoils or lengthens the array.
+    """
+    both = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]"))), "$", "array<variant>")
+    return F.when(F.size(both) == 2, F.get(both, 0))
+
+
 def parse_wire(df: DataFrame, line_col: str = "value") -> DataFrame:
     """Adds the four wire fields and ``reason``.
 
@@ -37,7 +47,7 @@ def parse_wire(df: DataFrame, line_col: str = "value") -> DataFrame:
     is type-checked before its value is read.
     """
     line = F.col(line_col)
-    members = F.expr(f"try_variant_get(try_parse_json(`{line_col}`), '$', '{_MEMBERS}')")
+    members = F.try_variant_get(single_value(line), "$", _MEMBERS)
     kinds = F.struct(*[F.schema_of_variant(F.col("__m")[n]).alias(n) for n in WIRE_FIELDS])
     values = F.struct(
         F.try_variant_get(F.col("__m.unixTime"), "$", "bigint").alias("unixTime"),
@@ -87,7 +97,7 @@ def unwrap_payload(df: DataFrame, text: str = "text") -> DataFrame:
     member and comes back unchanged, and null stays null.  The text is
     parsed once per record.
     """
-    payload = F.variant_get(F.try_parse_json(F.col(text)), "$.payload", "variant")
+    payload = F.try_variant_get(single_value(F.col(text)), "$.payload", "variant")
     is_env = F.coalesce(F.schema_of_variant(F.col("__p")) == "STRING", F.lit(False))
     return (
         df.withColumn("__p", payload)

@@ -59,6 +59,6 @@ def relay_records(lines: DataFrame, line: str = "value", envelope: bool = False)
     text = connector_envelope(line) if envelope else F.col(line)
     return lines.select(
         F.lit(None).cast("binary").alias("key"),
-        F.encode(text, "UTF-8").alias("value"),
+        text.cast("binary").alias("value"),
         F.lit(EVENT_TOPIC).alias("topic"),
     )

@@ -26,7 +26,7 @@ from traffic_screen.functions.rules import is_bot
 from traffic_screen.operators.events import action_indicators
 from traffic_screen.operators.running import running_activity
 from traffic_screen.operators.sequence import running_max
-from traffic_screen.operators.sizing import broadcast_if_small
+from traffic_screen.operators.sizing import with_known_size
 from traffic_screen.operators.windows import assign_windows
 
 
@@ -61,7 +61,7 @@ def windows_against_watermark(
     The per-trigger watermark table has one row per trigger; it is measured
     before it is broadcast to the events.
     """
-    marks = broadcast_if_small(trigger_watermarks(events, trigger, delay_seconds, chunk, seen_before_us))
+    marks = with_known_size(trigger_watermarks(events, trigger, delay_seconds, chunk, seen_before_us))
     joined = events.join(marks, trigger, "left")
     windowed = assign_windows(action_indicators(joined), spec)
     admitted = F.col("watermark_us").isNull() | (F.unix_micros("window_end") > F.col("watermark_us"))

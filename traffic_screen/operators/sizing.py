@@ -1,24 +1,14 @@
-"""Broadcast a derived table only after its size has been measured."""
+"""Derived tables whose size Spark knows when it plans a join."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from traffic_screen.session import checkpoint_root
+from traffic_screen.session import run_folder
 
-# Largest number of rows a small side may have to be broadcast to every task.
-BROADCAST_ROW_LIMIT = 2_000_000
 
-
-def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Materialises ``df`` in the checkpoint folder, counts it, and broadcasts it only when small.
-
-    Beyond the limit the table is returned as is and the join shuffles both
-    sides (adaptive execution can still split skewed partitions).
-    """
-    checkpoint_root(df.sparkSession)
-    saved = df.checkpoint(eager=True)
-    if saved.count() <= limit:
-        return F.broadcast(saved)
-    return saved
+def with_known_size(df: DataFrame) -> DataFrame:
+    """Saves ``df`` and reads it back, so that Spark broadcasts it below its own byte threshold and shuffles it above."""
+    path = run_folder(df.sparkSession, "derived")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

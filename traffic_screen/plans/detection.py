@@ -23,9 +23,6 @@ from traffic_screen.operators.windows import window_starts
 from traffic_screen.plans.activity import KNOWN_EVENTS_SQL, known_events
 from traffic_screen.sources.tables import detector_settings, wire_events
 
-# Detector profiles are configuration; more rows than this means the table is not what it claims to be.
-MAX_PROFILES = 1000
-
 
 def detect(
     spark: SparkSession,
@@ -122,30 +119,23 @@ def category_bot_pressure(spark: SparkSession, folder: str) -> DataFrame:
 def profile_whatif_detection(spark: SparkSession, folder: str) -> DataFrame:
     """Windows and addresses each stored detector profile would flag over the archive.
 
-    The profile table is configuration: its size is checked, its rows become
-    literals, and every event is fanned out to the profiles in one pass, so
-    the archive is scanned and shuffled once for all profiles.
+    The profile table is configuration.  Its rows travel as one value, and
+    every event is fanned out to them.
     """
     settings = detector_settings(spark, folder)
-    profiles = settings.limit(MAX_PROFILES + 1).collect()
-    if len(profiles) > MAX_PROFILES:
-        raise ValueError(f"more than {MAX_PROFILES} detector profiles")
-    if not profiles:
-        return settings.select("profile", *(F.lit(0).cast("long").alias(c) for c in ("events", "flagged_windows", "flagged_ips")))
-
-    def as_struct(p) -> F.Column:
-        per_s = 1_000_000 if p["time_unit"] == "s" else 1_000
-        span = p["window_seconds"] + (p["slide_seconds"] if p["inclusive_end"] else 0)
-        return F.struct(
-            F.lit(p["profile"]).alias("profile"),
-            F.lit(per_s).cast("long").alias("per_unit_us"),
-            F.lit(MAX_EPOCH_SECONDS * 1_000_000 // per_s).cast("long").alias("upper"),
-            F.lit(span * 1_000_000).cast("long").alias("span_us"),
-            F.lit(p["slide_seconds"] * 1_000_000).cast("long").alias("slide_us"),
-            F.lit(p["max_events"]).alias("max_events"),
-            F.lit(p["max_click_ratio"]).alias("max_click_ratio"),
-            F.lit(p["max_categories"]).alias("max_categories"),
-        )
+    per_s = F.when(F.col("time_unit") == "s", 1_000_000).otherwise(1_000).cast("long")
+    span = F.col("window_seconds") + F.when(F.col("inclusive_end"), F.col("slide_seconds")).otherwise(0)
+    profile = F.struct(
+        "profile",
+        per_s.alias("per_unit_us"),
+        F.floor(F.lit(MAX_EPOCH_SECONDS * 1_000_000) / per_s).alias("upper"),
+        (span * F.lit(1_000_000).cast("long")).alias("span_us"),
+        (F.col("slide_seconds") * F.lit(1_000_000).cast("long")).alias("slide_us"),
+        "max_events",
+        "max_click_ratio",
+        "max_categories",
+    )
+    profiles = settings.agg(F.collect_list(profile).alias("profiles"))  # one row
 
     wire = wire_events(spark, folder).where(
         F.col("unixTime").isNotNull()
@@ -155,7 +145,8 @@ def profile_whatif_detection(spark: SparkSession, folder: str) -> DataFrame:
         & (F.col("unixTime") >= 0)
     )
     fanned = (
-        wire.select("unixTime", "categoryId", "ip", "actionType", F.explode(F.array(*map(as_struct, profiles))).alias("p"))
+        wire.join(F.broadcast(profiles))
+        .select("unixTime", "categoryId", "ip", "actionType", F.explode("profiles").alias("p"))
         .where(F.col("unixTime") <= F.col("p.upper"))
         .select(
             "p",

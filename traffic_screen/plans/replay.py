@@ -29,7 +29,7 @@ from traffic_screen.operators.events import action_indicators, keep_known_action
 from traffic_screen.operators.ingest import parse_topic_records, typed_events
 from traffic_screen.operators.replay import flagged_over_triggers, windows_against_watermark
 from traffic_screen.operators.running import running_activity
-from traffic_screen.operators.sizing import broadcast_if_small
+from traffic_screen.operators.sizing import with_known_size
 from traffic_screen.operators.windows import assign_windows
 from traffic_screen.session import run_folder
 from traffic_screen.sources.tables import feed_lines, topic_records, wire_events
@@ -175,7 +175,7 @@ def file_stream_flagged(lines: DataFrame) -> DataFrame:
     """
     files = lines.select("file_path", "file_mtime").distinct()
     files = files.withColumn("trigger", F.row_number().over(Window.orderBy("file_mtime", "file_path")).cast("long"))
-    files = broadcast_if_small(files)
+    files = with_known_size(files)
     parsed = parse_wire(lines, "value").join(files.select("file_path", "trigger"), "file_path")
     events = typed_events(parsed, keep=("file_path", "trigger", "file_mtime")).where(
         F.col("action").isin(*KNOWN_ACTIONS) & _not_from_future("ts", "file_mtime")

@@ -27,7 +27,6 @@ def read_event_topic(
         .option("subscribe", topic)
         .option("startingOffsets", starting_offsets)
         .option("fetchOffset.numRetries", 3)
-        .option("failOnDataLoss", "false")
         .load()
     )
 

@@ -57,12 +57,13 @@ def start_blocklist_upsert(
 def stream_blocklist_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Runs the upsert stream over the stored detection log until it is used up, then reads the store."""
     work = run_folder(spark, "blocklist-upsert")
-    source = (
-        spark.readStream.schema(DETECTION)
-        .option("maxFilesPerTrigger", 1)
-        .option("pathGlobFilter", "bot_detections.parquet")
-        .parquet(folder)
-    )
+    name = "bot_detections.parquet"
+    source = spark.readStream.schema(DETECTION).option("maxFilesPerTrigger", 1)
+    first = spark.read.parquet(f"{folder}/{name}").select("_metadata.file_name").first()
+    if first and first[0] == name:  # a stream reads folders, so a table that is one file is picked out of its folder
+        source = source.option("pathGlobFilter", name).parquet(folder)
+    else:
+        source = source.parquet(f"{folder}/{name}")
     query = start_blocklist_upsert(source, f"{work}/table", f"{work}/checkpoint", {"availableNow": True})
     query.awaitTermination()
     return read_blocklist(spark, f"{work}/table")

@@ -149,6 +149,11 @@ def start_detector(
     trigger = trigger or {"processingTime": f"{STRUCTURED_TRIGGER_SECONDS} seconds"}
     events, rejects = validated_events(lines, arrival)
     changed = windowed_activity(events, spec, watermark_seconds)
+    # With a single stateful operator Spark can drop late events by the watermark of the trigger at hand; its default
+    # for several operators uses the one before.  A query keeps the setting it was started with.
+    session, setting = lines.sparkSession, "spark.sql.streaming.statefulOperator.allowMultiple"
+    before = session.conf.get(setting)
+    session.conf.set(setting, "false")
     detector = (
         changed.writeStream.outputMode("update")
         .foreachBatch(
@@ -158,6 +163,7 @@ def start_detector(
         .trigger(**trigger)
         .start()
     )
+    session.conf.set(setting, before)
     quarantine = (
         rejects.writeStream.format("parquet")
         .option("path", outputs.rejects)

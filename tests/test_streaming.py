@@ -9,17 +9,17 @@ from pyspark.sql import functions as F
 from traffic_screen.plans.replay import file_stream_flagged
 from traffic_screen.sources.files import read_event_lines
 from traffic_screen.streaming.blocklist import read_blocklist, write_blocklist_batch
-from traffic_screen.streaming.detector import DetectorOutputs, flagged_windows, start_detector
+from traffic_screen.streaming.detector import DetectorOutputs, flagged_windows, start_detector, start_topic_detector
 
 
 def _line(t, ip, action, category=1):
     return json.dumps({"unixTime": t, "categoryId": category, "ip": ip, "actionType": action})
 
 
-def _write_files(batches):
+def _write_files(batches, folder=None, first=0):
     """One landing file per micro-batch, modification times in batch order."""
-    folder = tempfile.mkdtemp(prefix="landing-")
-    for i, lines in enumerate(batches):
+    folder = folder or tempfile.mkdtemp(prefix="landing-")
+    for i, lines in enumerate(batches, first):
         path = os.path.join(folder, f"batch-{i:03d}.jsonl")
         with open(path, "w") as f:
             f.write("\n".join(lines) + "\n")
@@ -27,19 +27,13 @@ def _write_files(batches):
     return folder
 
 
-def _run_detector(spark, folder, stop_after=None):
-    work = tempfile.mkdtemp(prefix="detector-")
+def _run_detector(spark, folder, work=None):
+    """Runs until the folder is used up; a second run with the same ``work`` folder resumes the first."""
+    work = work or tempfile.mkdtemp(prefix="detector-")
     outputs = DetectorOutputs(f"{work}/out")
-
-    def once():
-        lines = read_event_lines(spark, folder, streaming=True).select(
-            F.col("value").alias("line"), F.col("file_mtime").alias("arrival")
-        )
-        detector, quarantine = start_detector(lines, "arrival", outputs, f"{work}/checkpoint", trigger={"availableNow": True})
-        detector.awaitTermination(120)
-        quarantine.awaitTermination(120)
-
-    once()
+    lines = read_event_lines(spark, folder, streaming=True).select(F.col("value").alias("line"), F.col("file_mtime").alias("arrival"))
+    for query in start_detector(lines, "arrival", outputs, f"{work}/checkpoint", trigger={"availableNow": True}):
+        assert query.awaitTermination(120)
     return outputs
 
 
@@ -105,6 +99,51 @@ def test_stream_equals_table_form_on_mixed_files(spark):
     assert read_blocklist(spark, outputs.blocklist).count() == detections.select("ip").distinct().count()
 
 
+def test_restarted_detector_equals_an_uninterrupted_one(spark):
+    # The same address and minutes before and after the stop: totals must carry over, and the last event is too late.
+    batches = [
+        [_line(6000 + k, "10.4.0.1", "click") for k in range(4)],
+        [_line(6100, "10.4.0.2", "view", 3)],
+        [_line(6030 + k, "10.4.0.1", "click") for k in range(4)],
+        [_line(9000, "10.4.0.2", "view", 4)],
+        [_line(6040, "10.4.0.2", "click", 5)],
+    ]
+    whole = _run_detector(spark, _write_files(batches))
+    work = tempfile.mkdtemp(prefix="restart-")
+    folder = _write_files(batches[:2])
+    _run_detector(spark, folder, work)
+    resumed = _run_detector(spark, _write_files(batches[2:], folder, 2), work)
+    windows = [
+        sorted(
+            (r.ip, r.window_start, r.clicks, r.views, r.bot)
+            for r in spark.read.parquet(o.activity).groupBy("ip", "window_start").agg(F.max("clicks").alias("clicks"), F.max("views").alias("views"), F.max("bot").alias("bot")).collect()
+        )
+        for o in (whole, resumed)
+    ]
+    assert windows[0] == windows[1] and any(w[4] for w in windows[0])
+    found = spark.read.parquet(resumed.detections)
+    assert found.count() == found.distinct().count() == spark.read.parquet(whole.detections).count()
+
+
+def test_topic_detector_unwraps_records_and_keeps_the_bytes_of_rejects(spark):
+    # Made-up records: a bare line, the same kind of line in a connector envelope, text after the object, bytes that are no UTF-8.
+    good = _line(6000, "10.5.0.1", "click")
+    values = [good.encode()] * 3 + [json.dumps({"schema": {"type": "string"}, "payload": good}).encode()] * 3 + [(good + " x").encode(), b"\xff\xfe"]
+    schema = "value binary, partition int, offset long, timestamp timestamp"
+    folder = tempfile.mkdtemp(prefix="topic-") + "/records"
+    rows = spark.createDataFrame([(bytearray(v), 0, i) for i, v in enumerate(values)], "value binary, partition int, offset long")
+    rows.withColumn("timestamp", F.timestamp_seconds(F.lit(7000))).write.parquet(folder)
+    work = tempfile.mkdtemp(prefix="topic-detector-")
+    outputs = DetectorOutputs(f"{work}/out")
+    records = spark.readStream.schema(schema).parquet(folder)
+    for query in start_topic_detector(records, outputs, f"{work}/checkpoint", trigger={"availableNow": True}):
+        assert query.awaitTermination(120)
+    assert {(r.ip, r.clicks, r.views) for r in flagged_windows(spark, outputs).collect()} == {("10.5.0.1", 6, 0)}
+    assert [r.ip for r in read_blocklist(spark, outputs.blocklist).collect()] == ["10.5.0.1"]
+    rejects = {r.offset: bytes(r.value) for r in spark.read.parquet(outputs.rejects).collect()}
+    assert rejects == {6: values[6], 7: values[7]}
+
+
 def test_replayed_blocklist_batch_changes_nothing(spark):
     rows = [("1.2.3.4", "2026-11-02 00:00:00", "StructedStream", "2026-11-02 00:10:00")]
     det = spark.createDataFrame(rows, "ip string, date_create string, source_stream string, expires_at string").select(
@@ -130,8 +169,8 @@ def test_stateful_detector_keeps_running_totals_across_batches(spark):
     work = tempfile.mkdtemp(prefix="stateful-")
     outputs = DetectorOutputs(f"{work}/out")
     lines = read_event_lines(spark, folder, streaming=True).select(F.col("value").alias("line"), F.col("file_mtime").alias("arrival"))
-    query = start_stateful_detector(lines, "arrival", outputs, f"{work}/checkpoint", trigger={"availableNow": True})
-    query.awaitTermination(120)
+    for query in start_stateful_detector(lines, "arrival", outputs, f"{work}/checkpoint", trigger={"availableNow": True}):
+        assert query.awaitTermination(120)
     log = spark.read.parquet(outputs.activity)
     first = log.where((F.col("batch_id") == 0) & (F.col("ip") == "10.3.0.1"))
     assert first.count() == 11 and first.where("bot").count() == 0

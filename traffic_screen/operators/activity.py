@@ -7,6 +7,8 @@ key and map task before anything moves.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from traffic_screen.config import DEFAULT_THRESHOLDS, SLIDING, Thresholds, Windo
 from traffic_screen.functions.rules import flag_bots, is_bot
 from traffic_screen.functions.timecols import floor_ts
 from traffic_screen.operators.events import action_indicators
-from traffic_screen.operators.windows import assign_windows
+from traffic_screen.operators.windows import windows_in_chunks
 
 
 def _counters(events: DataFrame) -> DataFrame:
@@ -56,9 +58,16 @@ def window_activity(
     ``categories="list"`` gives the ascending distinct list; ``"count"``
     gives n_categories through a distinct aggregate, which keeps the whole
     aggregation in code-generated hash aggregates.
+
+    Events are first reduced to buckets that lie in the same windows, so what
+    is expanded to windows is one row per address, bucket and category.
     """
-    windowed = assign_windows(_counters(events), spec)
-    return windowed.groupBy("ip", "window_start", "window_end").agg(*activity_aggs(categories, last_event_ts))
+    bucket = floor_ts("ts", math.gcd(spec.span_seconds, spec.slide_seconds)).alias("bucket")
+    sums = [F.sum(c).alias(c) for c in ("is_click", "is_view")]
+    latest = [F.max("ts").alias("ts")] if last_event_ts else []
+    buckets = _counters(events).groupBy("ip", bucket, "category_id").agg(*sums, *latest)
+    windowed = windows_in_chunks(buckets, spec, "bucket").groupBy("ip", "chunk", "window_start", "window_end")
+    return windowed.agg(*activity_aggs(categories, last_event_ts)).drop("chunk")
 
 
 def bucket_activity(events: DataFrame, seconds: int = 60) -> DataFrame:
@@ -77,13 +86,13 @@ def merge_activity(partials: DataFrame, spec: WindowSpec = SLIDING, time_col: st
     Equal to ``window_activity`` on the underlying events whenever the
     bucket size divides the slide.
     """
-    windowed = assign_windows(partials, spec, ts=time_col)
-    return windowed.groupBy("ip", "window_start", "window_end").agg(
+    windowed = windows_in_chunks(partials, spec, ts=time_col)
+    return windowed.groupBy("ip", "chunk", "window_start", "window_end").agg(
         F.sum("clicks").alias("clicks"),
         F.sum("views").alias("views"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("categories")))).alias("categories"),
         F.max("last_event_ts").alias("last_event_ts"),
-    )
+    ).drop("chunk")
 
 
 def detect_windows(

@@ -44,9 +44,9 @@ def typed_events(parsed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     )
 
 
-def rejects(parsed: DataFrame, raw: str = "line") -> DataFrame:
-    """Records that failed validation, with the raw text and the reason."""
-    return parsed.where(F.col("reason").isNotNull()).select(F.col(raw).alias("raw"), "reason")
+def rejects(parsed: DataFrame, raw: str = "line", keep: tuple[str, ...] = ()) -> DataFrame:
+    """Records that failed validation, with the ``keep`` columns, the raw text and the reason."""
+    return parsed.where(F.col("reason").isNotNull()).select(*keep, F.col(raw).alias("raw"), "reason")
 
 
 def split_rejects(parsed: DataFrame, keep: tuple[str, ...] = (), raw: str = "line") -> tuple[DataFrame, DataFrame]:

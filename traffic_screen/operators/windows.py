@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from traffic_screen.config import SLIDING, WindowSpec
 
+#: Windows of an address that start within the same stretch of time are aggregated together.
+CHUNK_SECONDS = 3600
+
 
 def window_column(ts: str | Column, spec: WindowSpec = SLIDING) -> Column:
     """Spark's window struct for the spec; expands each row to its windows."""
@@ -31,6 +34,31 @@ def assign_windows(df: DataFrame, spec: WindowSpec = SLIDING, ts: str = "ts") ->
     )
 
 
+def windows_in_chunks(df: DataFrame, spec: WindowSpec = SLIDING, ts: str = "ts") -> DataFrame:
+    """``assign_windows`` for rows about to be aggregated by address: they move before they are expanded.
+
+    Each row goes to the (ip, chunk) in which its windows start, a ``chunk``
+    being an hour, and is expanded only there.  Grouping by ip, chunk and
+    anything else then moves no data again, and a busy address is spread over
+    its hours.  ``ts`` must hold whole seconds.
+    """
+    starts = window_starts(F.unix_seconds(ts), F.lit(spec.span_seconds), F.lit(spec.slide_seconds))
+    chunks = F.sequence(_chunk(F.get(starts, 0)), _chunk(F.element_at(starts, -1)), F.lit(CHUNK_SECONDS))
+    return (
+        df.withColumn("chunk", F.explode(chunks))
+        .repartition("ip", "chunk")
+        .withColumn("__s", F.explode(starts))
+        .where(_chunk(F.col("__s")) == F.col("chunk"))
+        .withColumn("window_start", F.timestamp_seconds("__s"))
+        .withColumn("window_end", F.timestamp_seconds(F.col("__s") + spec.span_seconds))
+        .drop("__s")
+    )
+
+
+def _chunk(seconds: Column) -> Column:
+    return seconds - F.pmod(seconds, F.lit(CHUNK_SECONDS))
+
+
 def window_starts(t_seconds: Column, span_seconds: Column, slide_seconds: Column) -> Column:
     """Array of the epoch seconds s, multiples of slide, with s <= t < s + span.
 

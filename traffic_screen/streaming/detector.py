@@ -15,9 +15,11 @@ their own table.  Everything resumes from the checkpoint after a restart.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -37,7 +39,7 @@ from traffic_screen.functions.rules import with_rule_flags
 from traffic_screen.functions.wire import parse_wire
 from traffic_screen.operators.detections import to_detections
 from traffic_screen.operators.events import action_indicators
-from traffic_screen.operators.ingest import typed_events
+from traffic_screen.operators.ingest import parse_topic_records, rejects as rejected, typed_events
 from traffic_screen.operators.windows import window_column
 from traffic_screen.streaming.blocklist import write_blocklist_batch
 
@@ -68,18 +70,19 @@ class DetectorOutputs:
 def validated_events(lines: DataFrame, arrival: str) -> tuple[DataFrame, DataFrame]:
     """(click/view events, rejects) from raw ``line`` text with an ``arrival`` time column.
 
-    Records whose event time lies over an hour after their arrival are
+    Topic records parsed by ``parse_topic_records`` are taken as they are, and
+    their rejects keep their bytes, partition and offset.  Records whose event time lies over an hour after their arrival are
     rejected too, so one sender clock cannot push the watermark ahead.
     """
-    parsed = parse_wire(lines, "line")
+    parsed = lines if "reason" in lines.columns else parse_wire(lines, "line")
     from_future = (
         F.col("reason").isNull()
         & (F.col("unixTime") * F.lit(1_000_000) > F.unix_micros(arrival) + F.lit(MAX_CLOCK_SKEW_SECONDS * 1_000_000))
     )
     parsed = parsed.withColumn("reason", F.when(from_future, F.lit("event time too far ahead of arrival")).otherwise(F.col("reason")))
     events = typed_events(parsed, keep=(arrival,)).where(F.col("action").isin(*KNOWN_ACTIONS))
-    rejects = parsed.where(F.col("reason").isNotNull()).select(F.col("line").alias("raw"), "reason")
-    return events, rejects
+    place = tuple(c for c in ("partition", "offset", "value") if c in lines.columns)
+    return events, rejected(parsed, "line", place)
 
 
 def windowed_activity(
@@ -150,28 +153,45 @@ def start_detector(
     events, rejects = validated_events(lines, arrival)
     changed = windowed_activity(events, spec, watermark_seconds)
     # With a single stateful operator Spark can drop late events by the watermark of the trigger at hand; its default
-    # for several operators uses the one before.  A query keeps the setting it was started with.
-    session, setting = lines.sparkSession, "spark.sql.streaming.statefulOperator.allowMultiple"
-    before = session.conf.get(setting)
-    session.conf.set(setting, "false")
-    detector = (
-        changed.writeStream.outputMode("update")
-        .foreachBatch(
-            lambda batch, batch_id: write_detector_batch(batch, batch_id, outputs, thresholds, source_tag, ttl_seconds, clock)
+    # for several operators uses the one before.
+    with started_with(lines.sparkSession, "spark.sql.streaming.statefulOperator.allowMultiple", "false"):
+        detector = (
+            changed.writeStream.outputMode("update")
+            .foreachBatch(
+                lambda batch, batch_id: write_detector_batch(batch, batch_id, outputs, thresholds, source_tag, ttl_seconds, clock)
+            )
+            .option("checkpointLocation", f"{checkpoint}/detector")
+            .trigger(**trigger)
+            .start()
         )
-        .option("checkpointLocation", f"{checkpoint}/detector")
-        .trigger(**trigger)
-        .start()
-    )
-    session.conf.set(setting, before)
-    quarantine = (
+    return detector, start_quarantine(rejects, outputs, checkpoint, trigger)
+
+
+def start_topic_detector(records: DataFrame, outputs: DetectorOutputs, checkpoint: str, **settings) -> tuple[StreamingQuery, StreamingQuery]:
+    """``start_detector`` on records of the event topic, connector envelopes removed; takes the same settings."""
+    return start_detector(parse_topic_records(records), "timestamp", outputs, checkpoint, **settings)
+
+
+def start_quarantine(rejects: DataFrame, outputs: DetectorOutputs, checkpoint: str, trigger: dict) -> StreamingQuery:
+    """Streams rejected records to their own table."""
+    return (
         rejects.writeStream.format("parquet")
         .option("path", outputs.rejects)
         .option("checkpointLocation", f"{checkpoint}/rejects")
         .trigger(**trigger)
         .start()
     )
-    return detector, quarantine
+
+
+@contextmanager
+def started_with(session: SparkSession, setting: str, value: str) -> Iterator[None]:
+    """Streaming queries started in this block keep ``setting`` at ``value``; the session gets its own value back."""
+    before = session.conf.get(setting)
+    session.conf.set(setting, value)
+    try:
+        yield
+    finally:
+        session.conf.set(setting, before)
 
 
 def flagged_windows(spark, outputs: DetectorOutputs) -> DataFrame:

@@ -22,7 +22,9 @@ from traffic_screen.sources.topic import publish_records
 def write_ingest_batch(parsed: DataFrame, batch_id: int, events_path: str, rejects_path: str, keep: tuple[str, ...], raw: str) -> None:
     parsed = parsed.persist()
     try:
-        events, rejects = ing.split_rejects(parsed, keep=keep, raw=raw)
+        events = ing.typed_events(parsed, keep)
+        # Unreadable records have no text, so their bytes stay with their place.
+        rejects = ing.rejects(parsed, raw, (*keep, "value"))
         events.write.mode("overwrite").parquet(f"{events_path}/batch_id={batch_id}")
         rejects.write.mode("overwrite").parquet(f"{rejects_path}/batch_id={batch_id}")
     finally:
@@ -39,7 +41,7 @@ def start_line_ingest(lines: DataFrame, events_path: str, rejects_path: str, che
 
 
 def start_topic_ingest(records: DataFrame, events_path: str, rejects_path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Topic records to typed events keyed by (partition, offset) and rejects (raw text and reason)."""
+    """Topic records to typed events keyed by (partition, offset) and rejects (place, bytes, raw text and reason)."""
     parsed = ing.parse_topic_records(records)
     writer = parsed.writeStream.foreachBatch(
         lambda batch, batch_id: write_ingest_batch(batch, batch_id, events_path, rejects_path, ("partition", "offset"), "text")

@@ -35,7 +35,7 @@ from traffic_screen.config import (
 )
 from traffic_screen.operators.events import action_indicators
 from traffic_screen.operators.windows import assign_windows
-from traffic_screen.streaming.detector import DetectorOutputs, validated_events, write_detector_batch
+from traffic_screen.streaming.detector import DetectorOutputs, start_quarantine, started_with, validated_events, write_detector_batch
 
 STATE_SCHEMA = "clicks long, views long, categories array<int>, window_end timestamp"
 OUTPUT_SCHEMA = (
@@ -101,10 +101,15 @@ def start_stateful_detector(
     trigger: dict | None = None,
     ttl_seconds: int = TTL_SECONDS,
     renew_on_timeout: bool = False,
-) -> StreamingQuery:
-    """Starts the stateful detector; a timed-out key renews a block only with ``renew_on_timeout``."""
+) -> tuple[StreamingQuery, StreamingQuery]:
+    """Starts the stateful detector and its reject quarantine; returns (detector, rejects) queries.
+
+    A timed-out key renews a block only with ``renew_on_timeout``.  Triggers
+    without new events expire idle keys; a run with ``availableNow`` makes no
+    such triggers, as it would never end, and leaves idle keys to the next run.
+    """
     trigger = trigger or {"processingTime": f"{STATEFUL_TRIGGER_SECONDS} seconds"}
-    events, _ = validated_events(lines, arrival)
+    events, rejects = validated_events(lines, arrival)
     state = running_key_state(events, INCLUSIVE, idle_timeout_seconds)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
@@ -112,10 +117,12 @@ def start_stateful_detector(
         judged = judged.withColumn("last_event_ts", F.coalesce("last_event_ts", F.col("window_end")))
         write_detector_batch(judged.drop("timed_out"), batch_id, outputs, thresholds, STATEFUL_TAG, ttl_seconds, "processing")
 
-    return (
-        state.writeStream.outputMode("update")
-        .foreachBatch(sink)
-        .option("checkpointLocation", checkpoint)
-        .trigger(**trigger)
-        .start()
-    )
+    with started_with(lines.sparkSession, "spark.sql.streaming.noDataMicroBatches.enabled", str("availableNow" not in trigger).lower()):
+        detector = (
+            state.writeStream.outputMode("update")
+            .foreachBatch(sink)
+            .option("checkpointLocation", f"{checkpoint}/detector")
+            .trigger(**trigger)
+            .start()
+        )
+    return detector, start_quarantine(rejects, outputs, checkpoint, trigger)

@@ -66,6 +66,12 @@ def test_repeated_passages_equal_brute_force(spark, texts):
     assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in got} == want
 
 
+def test_long_uniform_text_beside_shorter_runs(spark):
+    sizes = [*range(300, 340), (1 << 20) - 1, *range(340, 380)]
+    got = {r.doc_id: r.n_removed for r in repeats.without_repeats(_documents(spark, ["-" * n for n in sizes])).collect()}
+    assert got == {i: n - (i == 0) for i, n in enumerate(sizes)}
+
+
 def test_mixture_meets_targets_without_overuse(spark, texts):
     rows = mixing.mixed_documents(_documents(spark, texts)).collect()
     assert len(rows) == len(texts)

@@ -43,6 +43,16 @@ def sums(data: np.ndarray) -> np.ndarray:
     return out
 
 
+def strings(data: np.ndarray, width: int) -> np.ndarray:
+    """A hash of every string of ``width`` bytes, whatever the length of ``data``."""
+    out = np.empty(max(len(data) - width + 1, 0), U64)
+    for at in range(0, len(out), BLOCK - width):
+        total = sums(data[at : at + BLOCK - 1])
+        n = len(total) - width
+        out[at : at + n] = mix((total[width:] - total[:-width]) * _DOWN[:n])
+    return out
+
+
 def least(values: np.ndarray, width: int) -> np.ndarray:
     """The least of every ``width`` neighbouring values."""
     n = len(values)
@@ -131,9 +141,8 @@ def transform(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     data = np.frombuffer(b"".join(texts), np.uint8)
     sizes = np.array([len(t) for t in texts])
     ends = np.cumsum(sizes)
-    total = sums(data)
     block = np.zeros(len(data) + SYMBOL, U64)
-    block[: len(data) - SYMBOL + 1] = mix((total[SYMBOL:] - total[:-SYMBOL]) * _DOWN[: len(data) - SYMBOL + 1]) | U64(1)
+    block[: len(data) - SYMBOL + 1] = strings(data, SYMBOL) | U64(1)
     text = np.repeat(np.arange(len(texts)), sizes + 1)
     offset = np.arange(len(text)) - np.repeat(np.cumsum(sizes + 1) - sizes - 1, sizes + 1)
     place = (ends - sizes)[text] + offset

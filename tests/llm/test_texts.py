@@ -51,7 +51,8 @@ def test_near_duplicate_groups(spark, texts):
     assert [got[i].n_shingles for i in range(len(texts))] == [len(s) for s in sets]
 
 
-def test_repeated_passages_equal_brute_force(spark, texts):
+@pytest.mark.parametrize("options", [{}, {"together": 400}])
+def test_repeated_passages_equal_brute_force(spark, texts, options):
     seen, want = set(), {}
     for i, text in enumerate(texts):
         raw = (text or "").encode()
@@ -62,7 +63,7 @@ def test_repeated_passages_equal_brute_force(spark, texts):
             seen.add(raw[p : p + 100])
         left = bytes(c for c, g in zip(raw, gone, strict=True) if not g)
         want[i] = (len(raw), sum(gone), sum(1 for run in bytes(gone).split(b"\0") if run), hashlib.sha256(left).hexdigest())
-    got = repeats.without_repeats(_documents(spark, texts)).collect()
+    got = repeats.without_repeats(_documents(spark, texts), **options).collect()
     assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in got} == want
 
 

@@ -14,6 +14,10 @@ A passage counts as repeated where a string of 100 bytes also starts earlier.
    a round adds are the common prefixes of that length; suffixes without a
    boundary between them after the last round are a repeated interval.
 
+4. An anchor in a very common line can have more text than one task should
+   merge.  Such text is reduced in parts of bounded size, wherever it lies, and
+   only the strings that are first in their part are compared by hash.
+
 Texts are whole and matches never cross documents.
 """
 
@@ -92,7 +96,7 @@ def segments(data: np.ndarray, fine: bool = False) -> tuple[np.ndarray, ...]:
         first = start + (within[start] == low).argmax(axis=1)
         last = end - 1 + LENGTH - PIECE - (within[end - 1, ::-1] == low).argmax(axis=1)
         parts.append((start + at, end - start, anchor[start], digest, (last > first).astype(np.int64)))
-    return tuple(np.concatenate(x) for x in zip(*parts, strict=True)) if parts else (np.zeros(0, np.int64),) * 5
+    return tuple(np.concatenate(x) for x in zip(*parts, strict=True)) if parts else tuple(np.zeros(0, t) for t in (np.int64, np.int64, U64, U64, np.int64))
 
 
 _SEGMENT = "doc long, text_hash long, start long, strings long, anchor long, digest long, loops long"
@@ -169,6 +173,15 @@ def merge(shards: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return source, group
 
 
+def runs(doc: np.ndarray, text_hash: np.ndarray, at: np.ndarray) -> list[pa.Array]:
+    """Spans (doc, text_hash, start, end) of the 100-byte strings at these places, which are in order."""
+    new = np.ones(len(at), bool)
+    new[1:] = (doc[1:] != doc[:-1]) | (text_hash[1:] != text_hash[:-1]) | (at[1:] > at[:-1] + LENGTH)
+    first = np.flatnonzero(new)
+    last = np.append(first[1:], len(at)) - 1 if len(at) else first
+    return [pa.array(x.astype(np.int64)) for x in (doc[first], text_hash[first], at[first], at[last] + LENGTH)]
+
+
 def repeated(pieces: pa.Table) -> pa.RecordBatch:
     """Spans (doc, text_hash, start, end) of the 100-byte strings of ``pieces`` that also start earlier in another piece."""
     texts = pieces["bytes"].to_pylist()
@@ -191,12 +204,7 @@ def repeated(pieces: pa.Table) -> pa.RecordBatch:
     other = (at[order] != at[first]) | (doc[text[order]] != doc[text[first]]) | (text_hash[text[order]] != text_hash[text[first]])
     later = order[other]
     later = later[np.lexsort((at[later], text_hash[text[later]], doc[text[later]]))]
-    own, at = text[later], at[later]
-    new = np.ones(len(own), bool)
-    new[1:] = (doc[own][1:] != doc[own][:-1]) | (text_hash[own][1:] != text_hash[own][:-1]) | (at[1:] > at[:-1] + LENGTH)
-    first = np.flatnonzero(new)
-    last = np.append(first[1:], len(own)) - 1 if len(own) else first
-    return pa.RecordBatch.from_arrays([pa.array(x.astype(np.int64)) for x in (doc[own[first]], text_hash[own[first]], at[first], at[last] + LENGTH)], ["doc", "text_hash", "start", "end"])
+    return pa.RecordBatch.from_arrays(runs(doc[text[later]], text_hash[text[later]], at[later]), ["doc", "text_hash", "start", "end"])
 
 
 def _merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -221,6 +229,43 @@ def _merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield repeated(pa.Table.from_batches(held))
 
 
+_STRING = "key long, string long, doc long, text_hash long, start long, end long"
+_NAMES = [x.split()[0] for x in _STRING.split(", ")]
+
+
+def _firsts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of each part of the pieces: the strings that don't occur earlier in it, and spans (without key and string) of those that do."""
+    for batch in slices(batches, 4):
+        order = np.lexsort([batch.column(k).to_numpy() for k in (3, 2, 1)])
+        batch = batch.take(pa.array(order))
+        key, doc, text_hash, start = (batch.column(k).to_numpy() for k in range(4))
+        data, bounds = buffers(batch.column(4))
+        count = np.diff(bounds) - LENGTH + 1
+        text = np.repeat(np.arange(len(count)), count)
+        offset = np.arange(len(text)) - np.repeat(np.cumsum(count) - count, count)
+        string = strings(data, LENGTH)[bounds[text] + offset]
+        key, doc, text_hash, at = key[text], doc[text], text_hash[text], start[text] + offset
+        _, first, which = np.unique(string, return_index=True, return_inverse=True)
+        origin = first[which]
+        # Rows that repeat a document bring the same place twice.
+        later = (at != at[origin]) | (doc != doc[origin]) | (text_hash != text_hash[origin])
+        spans = runs(doc[later], text_hash[later], at[later])
+        none = pa.nulls(len(spans[0]), pa.int64())
+        yield pa.RecordBatch.from_arrays([none, none, *spans], _NAMES)
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in (key[first], string[first].view(np.int64), doc[first], text_hash[first], at[first], at[first] + LENGTH)], _NAMES)
+
+
+def _crowded(pieces: DataFrame, folder: str) -> DataFrame:
+    """Spans (doc, text_hash, start, end) of repeated strings among pieces whose keys are too large for one task."""
+    pieces.mapInArrow(_firsts, _STRING).write.parquet(f"{folder}/strings")
+    found = pieces.sparkSession.read.parquet(f"{folder}/strings")
+    where = F.struct("doc", "text_hash", "start")
+    known = found.where("string is not null")
+    again = known.groupBy("key", "string").agg(F.min(where).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+    later = known.join(again, ["key", "string"]).where(where != F.col("first"))
+    return found.where("string is null").select("doc", "text_hash", "start", "end").union(later.select("doc", "text_hash", "start", "end"))
+
+
 def _apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """doc_id, n_bytes, n_removed, n_spans, kept_sha256 and the kept text of (doc, text, spans)."""
     for batch in slices(batches, 1):
@@ -242,11 +287,12 @@ def _apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
 
 
-def without_repeats(documents: DataFrame) -> DataFrame:
+def without_repeats(documents: DataFrame, together: int = _MERGED) -> DataFrame:
     """doc_id, n_bytes, n_removed, n_spans, kept_sha256 and kept (the remaining bytes) for each row of ``documents`` (doc_id, text).
 
     Null texts are empty.  Rows that repeat both an id and its text count as
-    one document and lose the same bytes.
+    one document and lose the same bytes.  Anchors with ``together`` bytes or
+    more are spread over tasks.
     """
     spark = documents.sparkSession
     folder = run_folder(spark, "repeats")
@@ -265,10 +311,24 @@ def without_repeats(documents: DataFrame) -> DataFrame:
     again = firsts.where("first <> last").select("anchor", "digest", "first")
     copies = found.join(again, ["anchor", "digest"]).where(where != F.col("first")).select("doc", "text_hash", "start", (F.col("start") + F.col("strings") + LENGTH - 1).alias("end"))
 
-    mixed = firsts.groupBy("anchor").agg(F.count("*").alias("n"), F.max("loops").alias("loops")).where("n > 1 or loops = 1").select("anchor")
-    spans = firsts.join(mixed, "anchor").groupBy("first.doc", "first.text_hash").agg(F.collect_list(F.struct("first.start", "strings")).alias("spans"))
-    known = texts.join(spans, ["doc", "text_hash"]).select("doc", "text_hash", "text", "spans")
-    pieces = known.mapInArrow(_cut, "key long, doc long, text_hash long, start long, bytes binary, loops long")
+    size = F.sum(F.col("strings") + LENGTH - 1).alias("size")
+    mixed = firsts.groupBy("anchor").agg(F.count("*").alias("n"), F.max("loops").alias("loops"), size).where("n > 1 or loops = 1").select("anchor", "size")
+    mixed.write.parquet(f"{folder}/mixed")
+    mixed = spark.read.parquet(f"{folder}/mixed")
+
+    def cut(anchors: DataFrame) -> DataFrame:
+        spans = firsts.join(anchors.select("anchor"), "anchor").groupBy("first.doc", "first.text_hash").agg(F.collect_list(F.struct("first.start", "strings")).alias("spans"))
+        return texts.join(spans, ["doc", "text_hash"]).select("doc", "text_hash", "text", "spans").mapInArrow(_cut, "key long, doc long, text_hash long, start long, bytes binary, loops long")
+
+    pieces, large = cut(mixed.where(F.col("size") < together)), mixed.where(F.col("size") >= together)
+    if not large.isEmpty():
+        # Most large anchors fall apart into small keys; the others are never brought together.
+        cut(large).write.parquet(f"{folder}/pieces")
+        wide = spark.read.parquet(f"{folder}/pieces")
+        wide.groupBy("key").agg(F.sum(F.octet_length("bytes")).alias("size")).where(F.col("size") >= together).select("key").write.parquet(f"{folder}/large")
+        large = spark.read.parquet(f"{folder}/large")
+        pieces = pieces.union(wide.join(large, "key", "left_anti"))
+        copies = copies.union(_crowded(wide.join(large, "key", "left_semi"), folder))
     alone = F.count("*").over(Window.partitionBy("key"))
     merged = pieces.withColumn("n", alone).where("n > 1 or loops = 1").drop("n").sortWithinPartitions("key").mapInArrow(_merged, "doc long, text_hash long, start long, end long")
     merged.union(copies).groupBy("doc", "text_hash").agg(F.collect_list(F.struct("start", "end")).alias("spans")).write.parquet(f"{folder}/spans")

@@ -17,7 +17,7 @@ from traffic_screen.sources.tables import read_table
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops texts that are in no known language: null, empty or without letters."""
+    """Drops texts that are in no language: null, empty or without letters."""
     rejected = language.languages(docs).where(F.col("lang_pred") == "und").select("doc_id").distinct()
     return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
 

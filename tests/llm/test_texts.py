@@ -4,8 +4,11 @@ import hashlib
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
+import corpus_pipeline
 from traffic_screen.llm import decontamination, language, mixing, near_duplicates, repeats, secrets, toxicity
 from traffic_screen.llm.letters import log_probabilities
 from traffic_screen.sources.tables import read_table
@@ -117,3 +120,9 @@ def test_languages_of_held_out_documents(spark, data_dir):
     assert np.mean([r.lang == r.lang_pred for r in rows]) > 0.95
     odd = language.languages(_documents(spark, [None, "", "12 34 — …"]), language.fit(["the and", "der die"], ["en", "de"])).collect()
     assert {r.lang_pred for r in odd} == {"und"}
+
+
+def test_texts_without_any_labels_are_kept(spark):
+    docs = _documents(spark, ["some plain words", "ein paar Worte", "12 34", "", None]).withColumn("lang", F.lit(None).cast("string"))
+    assert {r.doc_id: r.lang_pred for r in language.languages(docs).collect()} == {0: None, 1: None, 2: "und", 3: "und", 4: "und"}
+    assert {r.doc_id for r in corpus_pipeline.identify_language(spark, docs, "").collect()} == {0, 1}

@@ -136,8 +136,8 @@ def fit(texts: list[str], labels: list[str], rounds: int = 12, seed: int = 7) ->
     return Model(languages, weights, moves)
 
 
-def label(column: pa.Array, model: Model) -> tuple[list[str], np.ndarray]:
-    """Language and its share for each text."""
+def label(column: pa.Array, model: Model) -> tuple[list[str | None], np.ndarray]:
+    """Language and its share for each text; None where the model knows no language."""
     data, bounds = buffers(column)
     starts, ends, first = words(data, bounds)
     n, k = len(bounds) - 1, len(model.languages)
@@ -163,9 +163,9 @@ def label(column: pa.Array, model: Model) -> tuple[list[str], np.ndarray]:
     out = []
     for i in range(n):
         # Other scripts' letters and symbols share their bytes' range; only texts without a-z need a closer look.
-        ok = total[i] > 0 and (plain[i] or any(c.isalpha() for c in column[i].as_py()))
-        out.append(model.languages[best[i]] if ok else _UNKNOWN)
-        total[i] = shares[i, best[i]] / total[i] if ok else 0.0
+        ok = (total[i] > 0 or not k) and (plain[i] or any(c.isalpha() for c in column[i].as_py() or ""))
+        out.append((model.languages[best[i]] if k else None) if ok else _UNKNOWN)
+        total[i] = shares[i, best[i]] / total[i] if ok and k else 0.0
     return out, np.clip(total, 0, 1)
 
 
@@ -182,8 +182,8 @@ def learn(documents: DataFrame) -> Model:
 def languages(documents: DataFrame, model: Model | None = None) -> DataFrame:
     """doc_id, held_out, lang_pred and score (0 to 1) for each row of ``documents`` (doc_id, text, and lang to learn from).
 
-    Texts that are null or have no letter are ``und`` with score 0, as is
-    everything when there is nothing to learn from.
+    Texts that are null or have no letter are ``und`` with score 0.  When there
+    is nothing to learn from, all others have a null language and score 0.
     """
     spark = documents.sparkSession
     sent = spark.sparkContext.broadcast(model or learn(documents))  # a table of fixed size

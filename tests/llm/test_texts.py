@@ -126,3 +126,14 @@ def test_texts_without_any_labels_are_kept(spark):
     docs = _documents(spark, ["some plain words", "ein paar Worte", "12 34", "", None]).withColumn("lang", F.lit(None).cast("string"))
     assert {r.doc_id: r.lang_pred for r in language.languages(docs).collect()} == {0: None, 1: None, 2: "und", 3: "und", 4: "und"}
     assert {r.doc_id for r in corpus_pipeline.identify_language(spark, docs, "").collect()} == {0, 1}
+
+
+def test_passwords_and_capital_keys_are_masked(spark):
+    # Made-up credentials and numbers.
+    rng = random.Random(4)
+    capitals = lambda: "AKIA" + "".join(rng.choice("ABCDEFGHJKLMNPQRSTUVWXYZ") for _ in range(16))
+    kinds = [lambda: f"login password=hunter{rng.randrange(100)} now", lambda: f'set "password": "p$s-{rng.randrange(100)}é!x" here', lambda: f"key {capitals()} end", lambda: f"card {rng.randrange(10**15, 10**16)} paid"]
+    rows = [kinds[i % 4]() for i in range(160)]
+    masked = {r.doc_id: r.text for r in secrets.SecretScan(_documents(spark, rows)).redacted(_documents(spark, rows)).collect()}
+    want = ["login password=[secret] now", 'set "password": "[secret]" here', "key [secret] end"]
+    assert all(masked[i] == (want[i % 4] if i % 4 < 3 else rows[i]) for i in range(160))

@@ -1,8 +1,9 @@
 """Secrets in documents: candidate strings judged by a random forest.
 
-A candidate is a run of at least 16 characters of the alphabets that keys use,
-other than an ordinary word.  Most are no secrets: card numbers, identifiers,
-paths.  The forest separates them by length, character transitions, how much
+A candidate is whatever has a well-known key format, whatever is assigned to a
+name such as ``password``, and any other run of at least 16 characters of the
+alphabets that keys use, unless it is an ordinary word.  Most are no secrets:
+card numbers, identifiers, paths.  The forest separates them by length, character transitions, how much
 of the candidate ordinary words explain, the document's path and the
 neighbouring words.  It learns from labelled findings; where none are given,
 findings in well-known key formats serve as labels, and the forest carries
@@ -31,26 +32,52 @@ MASK = "[secret]"
 
 #: Keys whose format tells what they are, and names that secrets are assigned to.
 KNOWN = re.compile(r"(AKIA|ASIA)[A-Z0-9]{16}|gh[pousr]_\w{30,}|sk_(live|test)_\w+|xox[abprs]-[\w-]+|AIza[\w-]{35}|eyJ[\w-]+")
-ASSIGNED = re.compile(r"(pass(word|wd|phrase)?|secret|token|api_?key|auth\w*|credential)s?[\"']?\s*[=:]+\s*[\"']?$", re.I)
+_NAME = r"(?:pass(?:word|wd|phrase)?|secret|token|api_?key|auth(?!or)\w*|credential)s?[\"']?\s*[=:]+\s*"
+ASSIGNED = re.compile(_NAME + r"[\"']?$", re.I)
 PLACEHOLDER = re.compile(r"(.)\1{7}|example|placeholder|changeme|your[_-]", re.I)
 WORD = re.compile(r"[A-Za-z]?[a-z]+([-_/][A-Za-z]?[a-z]*)*|[A-Z]+|[-_/+]+")
+#: An assigned value: between quotes, or up to a blank or the next parameter of an address.
+_VALUE = re.compile((_NAME + r"""(?:"((?:\\.|[^"\\\n])+)"|'((?:\\.|[^'\\\n])+)'|["']?((?:(?!&\w+=)[^\s"'<>])+))""").encode(), re.I)
+_FORMAT = re.compile(rb"(?<![A-Za-z0-9])(?:" + KNOWN.pattern.encode() + rb")(?![A-Za-z0-9])")
 
 _KEY = np.zeros(256, bool)
 _KEY[[ord(c) for c in "+/_-"]] = True
 _KEY[48:58] = _KEY[65:91] = _KEY[97:123] = True
 
 
+def _named(data: np.ndarray, texts: np.ndarray) -> list[tuple[int, int]]:
+    """Where assigned values and well-known keys start and end, in order."""
+    found = []
+    for at, end in zip(texts[:-1], texts[1:], strict=True):
+        raw, taken = data[at:end].tobytes(), []
+        for match in _VALUE.finditer(raw):
+            start, stop = match.span(match.lastindex)
+            if match.lastindex == 3:  # a sentence may go on behind it
+                stop = start + len(raw[start:stop].rstrip(b".,;:)]}"))
+            if stop > start:
+                taken.append((start, stop))
+        for match in _FORMAT.finditer(raw):
+            if all(match.end() <= a or match.start() >= b for a, b in taken):
+                taken.append(match.span())
+        found += [(int(at) + a, int(at) + b) for a, b in sorted(taken)]
+    return found
+
+
 def candidates(column: pa.Array) -> Iterator[tuple[int, int, str, str, str]]:
     """(text, byte offset, value, what stands before, what follows) of each candidate."""
     data, texts = buffers(column)
     key = np.concatenate([[False], _KEY[data], [False]])
+    named = dict(_named(data, texts))
+    for start, end in named.items():
+        key[start + 1 : end + 1] = False
     edges = np.flatnonzero(key[1:] != key[:-1])
-    for start, end in edges.reshape(-1, 2)[np.diff(edges.reshape(-1, 2))[:, 0] >= LEAST]:
+    long = edges.reshape(-1, 2)[np.diff(edges.reshape(-1, 2))[:, 0] >= LEAST]
+    for start, end in sorted([*map(tuple, long.tolist()), *named.items()]):
         first = np.searchsorted(texts, start, "right") - 1
         while start < end:  # a run never crosses from one text into the next
             stop = min(end, texts[first + 1])
             value = data[start:stop].tobytes().decode()
-            if stop - start >= LEAST and not WORD.fullmatch(value):
+            if start in named or stop - start >= LEAST and not WORD.fullmatch(value):
                 before = data[max(texts[first], start - 32) : start].tobytes().decode("utf-8", "ignore")
                 after = data[stop : min(texts[first + 1], stop + 32)].tobytes().decode("utf-8", "ignore")
                 yield int(first), int(start - texts[first]), value, before, after
@@ -92,8 +119,9 @@ def describe(value: str, before: str, after: str, path: str | None, letters: np.
 
 
 def known_format(value: str, before: str) -> bool:
-    """The label that a finding's format gives it."""
-    return not PLACEHOLDER.search(value) and bool(KNOWN.fullmatch(value) or ASSIGNED.search(before))
+    """The label that a finding's format gives it.  An ordinary word after a colon and a blank is prose."""
+    prose = before[-1:].isspace() and WORD.fullmatch(value)
+    return not PLACEHOLDER.search(value) and bool(KNOWN.fullmatch(value) or ASSIGNED.search(before) and not prose)
 
 
 class Forest:
@@ -160,7 +188,7 @@ class SecretScan:
             for batch in slices(batches, 1):
                 ids, rows = batch.column(0), []
                 for text, at, value, score in _scored(batch.column(1), batch.column(2), *sent.value):
-                    rows.append((ids[text].as_py(), at, len(value), hashlib.sha256(value.encode()).hexdigest(), score, score >= THRESHOLD))
+                    rows.append((ids[text].as_py(), at, len(value.encode()), hashlib.sha256(value.encode()).hexdigest(), score, score >= THRESHOLD))
                 columns = list(zip(*rows, strict=True)) or [[]] * 6
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, _TYPES, strict=True)], ["doc_id", "at", "length", "sha256", "score", "secret"])
 
@@ -177,7 +205,7 @@ class SecretScan:
                 found: dict[int, list[tuple[int, int]]] = {}
                 for text, at, value, score in _scored(texts, batch.column(place["source"]), *sent.value):
                     if score >= THRESHOLD:
-                        found.setdefault(text, []).append((at, at + len(value)))
+                        found.setdefault(text, []).append((at, at + len(value.encode())))
                 if found:
                     changed = texts.to_pylist()
                     for text, spans in found.items():

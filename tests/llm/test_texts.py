@@ -137,3 +137,10 @@ def test_passwords_and_capital_keys_are_masked(spark):
     masked = {r.doc_id: r.text for r in secrets.SecretScan(_documents(spark, rows)).redacted(_documents(spark, rows)).collect()}
     want = ["login password=[secret] now", 'set "password": "[secret]" here', "key [secret] end"]
     assert all(masked[i] == (want[i % 4] if i % 4 < 3 else rows[i]) for i in range(160))
+
+
+def test_lookalikes_count_at_any_place(spark):
+    docs = _documents(spark, ["the loser and the idiot were so stupid and the moron too but the pigs sat " * 5])
+    restorer = toxicity.Restorer(log_probabilities(docs.select("text")))
+    column = pa.array(["the l0s3r", "an idi07 is", "the pi95", "1 d 1 0 t", "the moron!", "in 2013 or 455 of 10 3 4"])
+    assert restorer.texts(column).to_pylist() == ["the loser", "an idiot is", "the pigs", "idiot", "the moron!", "in 2013 or 455 of 10 3 4"]

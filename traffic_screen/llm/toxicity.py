@@ -32,9 +32,12 @@ TOXIC = 0.7
 
 #: Letters that digits and symbols stand for.
 LOOKALIKES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g", "@": "a", "$": "s", "!": "il", "|": "il", "+": "t"}
+#: Log weight of a look-alike that stands for itself; these often follow a word.
+KEPT = {"!": 0.0, "|": 0.0, "+": 0.0}
+_ODD = "".join(LOOKALIKES)
 DISGUISED = re.compile(
-    r"[A-Za-z]*[0134578@$!|+]+[A-Za-z][A-Za-z0134578@$!|+]*"  # l0ser, stup1d
-    r"|(?<![^\W_])[A-Za-z](?:[ .\-_*][A-Za-z]){2,}(?![^\W_])"  # i d i o t
+    rf"(?<![A-Za-z{_ODD}])(?=[{_ODD}]*[A-Za-z])[A-Za-z]*[{_ODD}][A-Za-z{_ODD}]*"  # l0ser, stup1d, cra9
+    rf"|(?<![^\W_])(?=(?:[{_ODD}][ .\-_*])*[A-Za-z])[A-Za-z{_ODD}](?:[ .\-_*][A-Za-z{_ODD}]){{2,}}(?![^\W_])"  # i d i o t, 1 d 1 0 t
     r"|[A-Za-z]*([A-Za-z])\1\1[A-Za-z]*"  # stuuupid
 )
 _LOOKALIKE = np.zeros(256, bool)
@@ -52,7 +55,7 @@ class Restorer:
         paths = {(0, 0): (0.0, "")}  # the best restoration for each pair of last letters
         for i, char in enumerate(word.lower()):
             if char in LOOKALIKES:
-                steps = [(c, -1.0) for c in LOOKALIKES[char]]
+                steps = [*((c, -1.0) for c in LOOKALIKES[char]), (char, KEPT.get(char, -4.0))]
             elif char.isalpha():
                 drawn = i > 1 and word[i - 1].lower() == char
                 steps = [(char, -1.5), ("", 0.0)] if drawn else [(char, 0.0)]
@@ -63,11 +66,11 @@ class Restorer:
                 for letter, cost in steps:
                     c = int(CODES[ord(letter)]) if letter else -1
                     at = (a, b) if c < 0 else (b, c)
-                    total = score + cost + (0.0 if c < 0 else float(self._letters[a, b, c]))
+                    total = score + cost + (0.0 if c < 0 or b == c == 0 else float(self._letters[a, b, c]))
                     if at not in after or total > after[at][0]:
                         after[at] = (total, text + letter)
             paths = after
-        return max((score + float(self._letters[a, b, 0]), text) for (a, b), (score, text) in paths.items())[1]
+        return max((score + (float(self._letters[a, b, 0]) if b else 0.0), text) for (a, b), (score, text) in paths.items())[1]
 
     def texts(self, column: pa.Array) -> pa.Array:
         """The texts with disguised words restored."""
@@ -78,9 +81,11 @@ class Restorer:
         letter = (CODES[data] > 0) & (data < 128)
         low = data | 32
         odd = np.zeros(n, bool)  # places where one of the disguises may start
-        odd[:-1] |= _LOOKALIKE[data[:-1]] & letter[1:]
+        look = _LOOKALIKE[data]
+        odd[:-1] |= (look[:-1] & letter[1:]) | (letter[:-1] & look[1:])
         odd[:-2] |= letter[:-2] & (low[:-2] == low[1:-1]) & (low[1:-1] == low[2:])
-        alone = letter & ~np.append(letter[1:], False) & ~np.append(False, letter[:-1])
+        either = letter | look
+        alone = either & ~np.append(either[1:], False) & ~np.append(False, either[:-1])
         odd[:-2] |= alone[:-2] & alone[2:]
         hits = np.concatenate([[0], np.cumsum(odd)])[texts]
         some = np.flatnonzero(np.diff(hits))

@@ -144,3 +144,11 @@ def test_lookalikes_count_at_any_place(spark):
     restorer = toxicity.Restorer(log_probabilities(docs.select("text")))
     column = pa.array(["the l0s3r", "an idi07 is", "the pi95", "1 d 1 0 t", "the moron!", "in 2013 or 455 of 10 3 4"])
     assert restorer.texts(column).to_pylist() == ["the loser", "an idiot is", "the pigs", "idiot", "the moron!", "in 2013 or 455 of 10 3 4"]
+
+
+def test_a_leader_is_found_behind_another_text_of_its_id():
+    texts = ["a b c d e f", "q r s t u v"]
+    one, other = near_duplicates.set_ids(*near_duplicates.shingles(pa.array(texts), near_duplicates.SHINGLE))
+    assert one != other
+    batch = pa.RecordBatch.from_arrays([pa.array([one] * 2), pa.array([one] * 2), pa.array([texts[0]] * 2), pa.array(texts[::-1])], ["a", "b", "text_a", "text_b"])
+    assert [b.num_rows for b in near_duplicates._confirm(iter([batch]))] == [1]

@@ -112,17 +112,17 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Of candidate pairs (a, b, text_a, text_b), those whose full sets are similar enough."""
-    last, leader, leader_id = None, None, None
+    leader, leader_id = None, None
     for batch in slices(batches, 2):
         a, b = batch.column(0).to_pylist(), batch.column(1).to_pylist()
         elements, bounds = shingles(batch.column(2), SHINGLE)
         ids, keep = set_ids(elements, bounds), []
         for i, own in enumerate(ids):
-            if b[i] != last:  # neighbouring pairs mostly share their leader
+            if b[i] != leader_id:  # neighbouring pairs mostly share their leader
                 leader, whole = shingles(batch.column(3).slice(i, 1), SHINGLE)
-                last, leader_id = b[i], set_ids(leader, whole)[0]
+                leader_id = set_ids(leader, whole)[0]
             # Texts were found by document id; where ids repeat, another text can come along.
-            if own != a[i] or leader_id != last:
+            if own != a[i] or leader_id != b[i]:
                 continue
             mine = elements[bounds[i] : bounds[i + 1]]
             common = len(np.intersect1d(mine, leader, assume_unique=True))

@@ -31,6 +31,12 @@ def test_archive_round_trip_with_magic_inside_payloads(spark):
         assert (got[i].record_type, got[i].refers_to) == (("response", None) if original == i else ("revisit", original))
 
 
+def test_pages_without_an_id_keep_their_place_in_the_archive(spark):
+    pages = [(1, "u", "a"), (None, "u", "bc"), (2, "u", "def"), (None, None, None), (3, "u", "a")]
+    rows = archived_pages(spark.createDataFrame(pages, "page_id long, url string, html string").coalesce(1)).collect()
+    assert sorted((r.page_id or 0, r.payload_bytes, r.refers_to or 0) for r in rows) == [(0, 0, 0), (0, 2, 0), (1, 1, 0), (2, 3, 0), (3, 1, 1)]
+
+
 def test_captures_see_the_list_of_their_day(spark):
     day = lambda n: dt.datetime(2026, 1, n)
     entries = [("bad.example", "spam", day(5), True), ("bad.example", "spam", day(10), False), ("ok.example/ads", "ads", day(1), True), (None, "spam", day(1), True)]

@@ -37,7 +37,8 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0) -> None:
 
     Of pages with equal payloads of at least ``least_bytes`` the one with the
     smallest id becomes a response record, the others revisit it.  A null html
-    is an empty payload; a null url is left empty.
+    is an empty payload; a null url is left empty.  Pages without an id are
+    always response records, named ``urn:page:none``.
     """
     spark = pages.sparkSession
     work = run_folder(spark, "archives")
@@ -58,7 +59,7 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0) -> None:
     record = lines(
         MAGIC.decode(),
         "WARC-Type: ", F.when(revisit, "revisit").otherwise("response"),
-        "\r\nWARC-Record-ID: <urn:page:", F.col("page_id").cast("string"),
+        "\r\nWARC-Record-ID: <urn:page:", F.coalesce(F.col("page_id").cast("string"), F.lit("none")),
         ">\r\nWARC-Target-URI: ", F.regexp_replace(F.coalesce("url", F.lit("")), r"[\r\n]+", "%0A"),
         "\r\nWARC-Payload-Digest: sha1:", base32_sha1(F.encode("html", "UTF-8")),
         F.when(revisit, lines("\r\nWARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest\r\nWARC-Refers-To: <urn:page:", F.col("refers_to").cast("string"), ">")).otherwise(""),
@@ -201,7 +202,7 @@ def archived_pages(pages: DataFrame) -> DataFrame:
     """Write ``pages`` to archives and read them back: page_id, payload_bytes, payload_digest, record_type, refers_to."""
     folder = f"{run_folder(pages.sparkSession, 'warc')}/archives"
     write_archives(pages, folder)
-    page = lambda name: F.regexp_extract(name, r"urn:page:(-?\d+)", 1).cast("long")
+    page = lambda name: F.regexp_extract(name, r"urn:page:(-?\d+)", 1).try_cast("long")
     return read_archives(pages.sparkSession, folder).select(
         page("id").alias("page_id"),
         F.col("bytes").alias("payload_bytes"),

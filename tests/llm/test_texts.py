@@ -152,3 +152,10 @@ def test_a_leader_is_found_behind_another_text_of_its_id():
     assert one != other
     batch = pa.RecordBatch.from_arrays([pa.array([one] * 2), pa.array([one] * 2), pa.array([texts[0]] * 2), pa.array(texts[::-1])], ["a", "b", "text_a", "text_b"])
     assert [b.num_rows for b in near_duplicates._confirm(iter([batch]))] == [1]
+
+
+def test_every_byte_of_a_text_without_spaces_counts():
+    rng = random.Random(6)
+    line = lambda letters, n: "".join(rng.choice(letters) for _ in range(n))
+    model = language.fit([line("山川田水", 200) for _ in range(20)] + [line("のはがに", 200) for _ in range(20)], ["a"] * 20 + ["b"] * 20)
+    assert language.label(pa.array(["山川田水" + line("のはがに", 90) + "山川"]), model)[0] == ["b"]

@@ -26,6 +26,8 @@ TRAIN_TEXTS, TRAIN_WORDS = 400, 160
 #: Words of a chain; longer texts are labelled chain by chain.
 CHAIN = 32
 _TABLE, _AFFIX, _GRAMS = 1 << 16, 4, 8
+#: Bytes of a word that its trigrams and affixes reach.
+_COVERED = _GRAMS + 3 + _AFFIX
 _UNKNOWN = "und"
 #: Keeps the features of different kinds apart; all trigrams are of one kind.
 _KINDS = mix(np.arange(1, 2 * _AFFIX + 3, dtype=U64))
@@ -43,6 +45,20 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 3 == 1, F.lit(False))
 
 
+def tokens(data: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Words, as ``words`` gives them; longer ones than features cover, as in scripts without spaces, are cut between characters."""
+    starts, ends, first = words(data, texts)
+    size = ends - starts
+    parts = np.where(size > _COVERED, -(-size // (_COVERED - 3)), 1)
+    word = np.repeat(np.arange(len(starts)), parts)
+    nth = np.arange(len(word)) - np.repeat(np.cumsum(parts) - parts, parts)
+    begin = starts[word] + nth * (_COVERED - 3)
+    for _ in range(3):  # back to the character's first byte
+        begin -= (nth > 0) & ((data[begin] & 0xC0) == 0x80)
+    end = np.where(nth == parts[word] - 1, ends[word], np.roll(begin, -1))
+    return begin, end, np.concatenate([[0], np.cumsum(parts)])[first]
+
+
 def features(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """The rows of the weight table that each word uses."""
     n, size = len(starts), ends - starts
@@ -103,7 +119,7 @@ def fit(texts: list[str], labels: list[str], rounds: int = 12, seed: int = 7) ->
     k = len(languages)
     weights, moves = np.zeros((_TABLE + 1, max(k, 1)), np.float32), np.zeros((k, k), np.float32)
     data, bounds = buffers(pa.array(texts, pa.string()))
-    starts, ends, first = words(data, bounds)
+    starts, ends, first = tokens(data, bounds)
     if k < 2 or not len(starts):
         return Model(languages, weights, moves)
     used = features(data, starts, ends, word_hashes(data, starts, ends))
@@ -139,7 +155,7 @@ def fit(texts: list[str], labels: list[str], rounds: int = 12, seed: int = 7) ->
 def label(column: pa.Array, model: Model) -> tuple[list[str | None], np.ndarray]:
     """Language and its share for each text; None where the model knows no language."""
     data, bounds = buffers(column)
-    starts, ends, first = words(data, bounds)
+    starts, ends, first = tokens(data, bounds)
     n, k = len(bounds) - 1, len(model.languages)
     letter = ((data | 32) >= 97) & ((data | 32) <= 122) | (data >= 128)
     lettered = np.concatenate([[0], np.cumsum(letter)])
@@ -175,7 +191,7 @@ def learn(documents: DataFrame) -> Model:
     known = documents.where("lang is not null and text is not null").where(~held_out(F.col("doc_id")))
     some = known.select("doc_id", "lang", "text").withColumn("rank", rank).where(F.col("rank") <= TRAIN_TEXTS)
     start = F.array_join(F.slice(F.split("text", r"[\x20\x09-\x0D]+"), 1, TRAIN_WORDS), " ")
-    rows = some.select("lang", start.alias("text")).orderBy("lang", "text").collect()
+    rows = some.select("lang", F.substring(start, 1, TRAIN_WORDS * _COVERED).alias("text")).orderBy("lang", "text").collect()
     return fit([r.text for r in rows], [r.lang for r in rows])
 
 

@@ -4,7 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from traffic_screen.llm import decontamination, embeddings, language, mixing, near_duplicates, repeats, secrets, toxicity, warc
+from traffic_screen.llm import (
+    collocations,
+    decontamination,
+    embeddings,
+    language,
+    mixing,
+    near_duplicates,
+    repeats,
+    secrets,
+    toxicity,
+    variants,
+    warc,
+)
 from traffic_screen.sources.tables import read_table
 
 
@@ -52,3 +64,13 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's toxicity."""
     return toxicity.toxicity(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words belong together."""
+    return collocations.collocations(read_table(spark, folder, "documents"))
+
+
+def spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents' words, slips of the pen included, with the usual form of each."""
+    return variants.spelling_variants(variants.words_with_slips(read_table(spark, folder, "documents")))

@@ -16,9 +16,11 @@ up by the phrases themselves.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -40,14 +42,50 @@ _GAPS[[*b" \t"]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
-# at: places in the block, ascending; phrase: what starts there, as an index into hashes and texts.
-_RELATION = "block long, lang string, n_words long, at array<int>, phrase array<int>, hashes array<long>, texts array<string>"
-_ARROW = pa.schema(
-    [("block", pa.int64()), ("lang", pa.string()), ("n_words", pa.int64()), ("at", pa.list_(pa.int32())), ("phrase", pa.list_(pa.int32())), ("hashes", pa.list_(pa.int64())), ("texts", pa.list_(pa.string()))]
-)
+# A block's relation: where phrases start (ascending steps), which phrase starts there (an index), and the phrases' hashes
+# and texts.  Numbers are packed; each text ends in a line end, which no phrase holds.
+_RELATION = "block long, lang string, n_words long, steps binary, phrase binary, hashes binary, texts string"
+_COLUMNS = ("block", "lang", "n_words", "steps", "phrase", "hashes", "texts")
 _COUNTS = pa.schema([("hash", pa.int64()), ("block", pa.int64()), ("n", pa.int64())])
 
 
+@dataclass
+class Occurrences:
+    """Places in ascending order, the phrase that starts at each, and every phrase's hash."""
+
+    at: np.ndarray
+    phrase: np.ndarray
+    hashes: np.ndarray
+
+    def packed(self) -> dict[str, bytes]:
+        steps = np.diff(self.at, prepend=0).astype(np.int32)
+        return {"steps": _pack(steps), "phrase": _pack(self.phrase.astype(np.int32)), "hashes": self.hashes.tobytes()}
+
+    @staticmethod
+    def unpacked(row: dict) -> Occurrences:
+        steps, phrase = (np.frombuffer(zstandard.decompress(row[name]), np.int32) for name in ("steps", "phrase"))
+        return Occurrences(np.cumsum(steps), phrase, np.frombuffer(row["hashes"], U64))
+
+    def extended(self) -> tuple[Occurrences, np.ndarray, np.ndarray]:
+        """The merge-join with itself on neighbouring places; also which two phrases each longer phrase is made of."""
+        first = np.flatnonzero(np.diff(self.at) == 1)
+        pairs, phrase = np.unique(self.phrase[first].astype(np.int64) * len(self.hashes) + self.phrase[first + 1], return_inverse=True)
+        left, right = np.divmod(pairs, max(len(self.hashes), 1))
+        return Occurrences(self.at[first], phrase, mix(self.hashes[left] * U64(0xD6E8FEB86659FD93) + self.hashes[right])), left, right
+
+    def counts(self) -> np.ndarray:
+        return np.bincount(self.phrase, minlength=len(self.hashes))
+
+    def only(self, frequent: np.ndarray) -> Occurrences:
+        """The semi-join with a set of phrases, given as a mask."""
+        stays = frequent[self.phrase]
+        return Occurrences(self.at[stays], (np.cumsum(frequent) - 1)[self.phrase[stays]], self.hashes[frequent])
+
+
+def _pack(numbers: np.ndarray) -> bytes:
+    return zstandard.compress(numbers.tobytes(), 1)
+
+
 def collocations(documents: DataFrame, frequent: int = FREQUENT, longest: int = LONGEST, reported: int = REPORTED, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """The best phrases of each language: lang, rank, phrase, a, l, r, n, score.
 
@@ -66,15 +104,14 @@ def collocations(documents: DataFrame, frequent: int = FREQUENT, longest: int =
     totals = relation.groupBy("lang").agg(F.sum("n_words").alias("n"))
     found = []
     for size in range(1, longest + 1):
-        extended = relation if size == 1 else relation.select("block", "at", "phrase", "hashes")
-        counts = extended.select("block", "at", "phrase", "hashes").mapInArrow(_counts(size > 1), "hash long, block long, n long")
-        everywhere = Window.partitionBy("hash")
-        kept = counts.withColumn("total", F.sum("n").over(everywhere)).where(F.col("total") >= frequent)
-        kept = kept.groupBy("block").agg(F.collect_list("hash").alias("kept"))
-        relation.join(kept, "block").select(*_ARROW.names, "kept").mapInArrow(_semi_joined(size > 1), f"{_RELATION}, counts array<long>").write.parquet(f"{folder}/phrases-{size}")
+        counts = relation.select("block", "steps", "phrase", "hashes").mapInArrow(_counts(size > 1), "hash long, block long, n long")
+        total = F.sum("n").over(Window.partitionBy("hash"))
+        kept = counts.withColumn("total", total).where(F.col("total") >= frequent).groupBy("block").agg(F.collect_list("hash").alias("kept"))
+        remaining = relation.join(kept, "block").select(*_COLUMNS, "kept").mapInArrow(_semi_joined(size > 1), f"{_RELATION}, counts array<long>")
+        remaining.write.parquet(f"{folder}/phrases-{size}")
         relation = spark.read.parquet(f"{folder}/phrases-{size}")
-        found.append(relation.select("lang", F.inline(F.arrays_zip(F.col("texts").alias("phrase"), F.col("counts").alias("n")))).withColumn("words", F.lit(size)))
-        relation = relation.drop("counts")
+        texts = F.filter(F.split("texts", "\n"), lambda t: t != "").alias("phrase")
+        found.append(relation.select("lang", F.inline(F.arrays_zip(texts, F.col("counts").alias("n")))).withColumn("words", F.lit(size)))
     phrases = found[0]
     for longer in found[1:]:
         phrases = phrases.union(longer)
@@ -99,7 +136,9 @@ def _occurrences(block_bytes: int):
                     places, words = _words(texts.slice(at, to - at))
                     data, starts = buffers(words.dictionary)
                     hashes = mix(word_hashes(data, starts[:-1], starts[1:]) ^ seed)
-                    yield _relation(number, lang, len(places), places, np.asarray(words.indices), hashes, words.dictionary)
+                    found = Occurrences(places, np.asarray(words.indices), hashes).packed()
+                    texts_of_words = "".join(f"{w}\n" for w in words.dictionary.to_pylist())
+                    yield pa.RecordBatch.from_pylist([{"block": number, "lang": lang, "n_words": len(places), **found, "texts": texts_of_words}])
                     number, at = number + 1, to
 
     return read
@@ -121,43 +160,15 @@ def _words(texts: pa.Array) -> tuple[np.ndarray, pa.DictionaryArray]:
     return places, words.dictionary_encode()
 
 
-def _relation(block: int, lang: str, n_words: int, at: np.ndarray, phrase: np.ndarray, hashes: np.ndarray, texts: pa.Array, counts: np.ndarray | None = None) -> pa.RecordBatch:
-    columns = [[block], [lang], [n_words], [at.astype(np.int32)], [phrase.astype(np.int32)], [hashes.view(np.int64)]]
-    arrays = [pa.array(c, f.type) for c, f in zip(columns, _ARROW, strict=False)]
-    arrays.append(pa.ListArray.from_arrays(pa.array([0, len(texts)], pa.int32()), texts.cast(pa.string())))
-    if counts is None:
-        return pa.record_batch(arrays, schema=_ARROW)
-    return pa.record_batch([*arrays, pa.array([counts])], schema=_ARROW.append(pa.field("counts", pa.list_(pa.int64()))))
-
-
-def _extended(at: np.ndarray, phrase: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The merge-join of a relation with itself on neighbouring places.
-
-    Returns places, phrases and hashes of the longer phrases, and of which two
-    shorter ones each is made.
-    """
-    first = np.flatnonzero(np.diff(at) == 1)
-    pairs, made = np.unique(phrase[first].astype(np.int64) * len(hashes) + phrase[first + 1], return_inverse=True)
-    left, right = np.divmod(pairs, max(len(hashes), 1))
-    return at[first], made, mix(hashes[left] * U64(0xD6E8FEB86659FD93) + hashes[right]), left, right
-
-
-def _columns(batch: pa.RecordBatch, row: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    at, phrase, hashes = (np.asarray(batch.column(name)[row].values) for name in ("at", "phrase", "hashes"))
-    return at, phrase, hashes.view(U64)
-
-
 def _counts(extend: bool):
     """How often each phrase starts in each block."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in range(batch.num_rows):
-                at, phrase, hashes = _columns(batch, row)
-                if extend:
-                    at, phrase, hashes, _, _ = _extended(at, phrase, hashes)
-                n = np.bincount(phrase, minlength=len(hashes))
-                yield pa.record_batch([hashes.view(np.int64), np.full(len(hashes), batch.column("block")[row].as_py()), n], schema=_COUNTS)
+        for row in _rows(batches):
+            found = Occurrences.unpacked(row)
+            if extend:
+                found, _, _ = found.extended()
+            yield pa.record_batch([found.hashes.view(np.int64), np.full(len(found.hashes), row["block"]), found.counts()], schema=_COUNTS)
 
     return count
 
@@ -166,29 +177,25 @@ def _semi_joined(extend: bool):
     """Relations without the phrases that are rare everywhere."""
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in range(batch.num_rows):
-                at, phrase, hashes = _columns(batch, row)
-                texts = batch.column("texts")[row].values
-                if extend:
-                    at, phrase, hashes, left, right = _extended(at, phrase, hashes)
-                frequent = np.isin(hashes, np.asarray(batch.column("kept")[row].values).view(U64))
-                if extend:
-                    texts = _joined(texts, left[frequent], right[frequent])
-                else:
-                    texts = texts.filter(pa.array(frequent))
-                stays = frequent[phrase]
-                phrase = (np.cumsum(frequent) - 1)[phrase[stays]]
-                block, lang, n_words = (batch.column(name)[row].as_py() for name in ("block", "lang", "n_words"))
-                yield _relation(block, lang, n_words, at[stays], phrase, hashes[frequent], texts, np.bincount(phrase, minlength=int(frequent.sum())))
+        for row in _rows(batches):
+            found, texts = Occurrences.unpacked(row), row["texts"].split("\n")
+            left = right = np.arange(len(found.hashes))
+            if extend:
+                found, left, right = found.extended()
+            frequent = np.isin(found.hashes, np.array(row.pop("kept"), np.int64).view(U64))
+            # A longer phrase is its left part and the last word of its right part.
+            parts = zip(left[frequent], right[frequent], strict=True)
+            joined = [f"{texts[a]} {texts[b].rpartition(' ')[2]}\n" if extend else f"{texts[a]}\n" for a, b in parts]
+            found = found.only(frequent)
+            yield pa.RecordBatch.from_pylist([row | found.packed() | {"texts": "".join(joined), "counts": found.counts().tolist()}])
 
     return keep
 
 
-def _joined(texts: pa.Array, left: np.ndarray, right: np.ndarray) -> pa.Array:
-    """The longer phrases' texts: the left phrase and the last word of the right one."""
-    texts = texts.to_pylist()
-    return pa.array([f"{texts[a]} {texts[b].rpartition(' ')[2]}" for a, b in zip(left, right, strict=True)], pa.string())
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    for batch in batches:
+        for i in range(batch.num_rows):
+            yield batch.slice(i, 1).to_pylist()[0]
 
 
 def _ranked(frequent: DataFrame, reported: int) -> DataFrame:

@@ -143,14 +143,14 @@ def _collocations(documents, frequent, longest):
     return want
 
 
-@pytest.mark.parametrize("block", [1 << 24, 60])
-def test_collocations_equal_brute_force(spark, block):
+@pytest.mark.parametrize("sizes", [{}, {"block_bytes": 60, "slice_words": 10_000}])
+def test_collocations_equal_brute_force(spark, sizes):
     rng = random.Random(7)
     words = ["New", "york", "city", "hall", "the", "é é", "of", "$x"]
     line = lambda: "".join(rng.choice(words) + rng.choice([" ", " ", "  ", "\t", ". ", "\n", ";"]) for _ in range(rng.randint(0, 40)))
     documents = [(rng.choice(["en", "de", None]), line() + rng.choice(["New York City hall", ""])) for _ in range(120)]
     documents += [("en", None), ("en", ""), ("", "a b a b a b a b a b"), ("fr", "x" * 1000 + " " + "ab " * 50_000), ("en", " . ")]
     table = spark.createDataFrame([(*d, 1) for d in documents], "lang string, text string, n int")
-    got = {tuple(r) for r in collocations.collocations(table, frequent=4, block_bytes=block).collect()}
+    got = {tuple(r) for r in collocations.collocations(table, frequent=4, **sizes).collect()}
     assert got == _collocations(documents, 4, 4)
     assert collocations.collocations(table.limit(0)).count() == 0

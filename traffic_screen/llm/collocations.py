@@ -7,10 +7,9 @@ so a merge-join of the relation with itself by place gives all phrases of k + 1
 words whose parts are frequent.  The blocks' counts are added up by phrase, and a
 semi-join keeps the occurrences of frequent phrases for the next length.
 
-Relations stay in blocks; only one number per distinct phrase and block is
-shuffled, and no list of phrases is collected or broadcast.  Phrases travel as
-64-bit hashes, which can only let too many through: the final counts are added
-up by the phrases themselves.
+Relations stay in blocks, and no list of phrases is collected or broadcast.  A
+block sends one number per distinct phrase, dealt by 64-bit hash, and gets back
+which of its phrases are frequent.
 """
 
 from __future__ import annotations
@@ -46,7 +45,12 @@ _LOWER[65:91] += 32
 # and texts.  Numbers are packed; each text ends in a line end, which no phrase holds.
 _RELATION = "block long, lang string, n_words long, steps binary, phrase binary, hashes binary, texts string"
 _COLUMNS = ("block", "lang", "n_words", "steps", "phrase", "hashes", "texts")
-_COUNTS = pa.schema([("hash", pa.int64()), ("block", pa.int64()), ("n", pa.int64())])
+_REMAINING = pa.schema(
+    [("block", pa.int64()), ("lang", pa.string()), ("n_words", pa.int64()), ("steps", pa.binary()), ("phrase", pa.binary()), ("hashes", pa.binary())]
+    + [("texts", pa.string()), ("named", pa.list_(pa.struct([("phrase", pa.string()), ("f", pa.int64())])))]
+)
+#: Distinct phrases are added up in slices of the hashes' range, as many as there are millions of words.
+SLICE_WORDS = 1_000_000
 
 
 @dataclass
@@ -63,8 +67,7 @@ class Occurrences:
 
     @staticmethod
     def unpacked(row: dict) -> Occurrences:
-        steps, phrase = (np.frombuffer(zstandard.decompress(row[name]), np.int32) for name in ("steps", "phrase"))
-        return Occurrences(np.cumsum(steps), phrase, np.frombuffer(row["hashes"], U64))
+        return Occurrences(np.cumsum(_unpack(row["steps"], np.int32)), _unpack(row["phrase"], np.int32), np.frombuffer(row["hashes"], U64))
 
     def extended(self) -> tuple[Occurrences, np.ndarray, np.ndarray]:
         """The merge-join with itself on neighbouring places; also which two phrases each longer phrase is made of."""
@@ -83,10 +86,16 @@ class Occurrences:
 
 
 def _pack(numbers: np.ndarray) -> bytes:
-    return zstandard.compress(numbers.tobytes(), 1)
+    """Compressed bytes, the lowest of every number first, then the next: small numbers leave long runs of zeros."""
+    return zstandard.compress(numbers.view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes(), 1)
 
 
-def collocations(documents: DataFrame, frequent: int = FREQUENT, longest: int = LONGEST, reported: int = REPORTED, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def _unpack(packed: bytes, kind: type) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(kind).reshape(-1)
+
+
+def collocations(documents: DataFrame, frequent: int = FREQUENT, longest: int = LONGEST, reported: int = REPORTED, block_bytes: int = BLOCK_BYTES, slice_words: int = SLICE_WORDS) -> DataFrame:
     """The best phrases of each language: lang, rank, phrase, a, l, r, n, score.
 
     Texts are lower-cased in A-Z, cut into pieces at ``. , ; : ! ?`` and line ends,
@@ -102,20 +111,20 @@ def collocations(documents: DataFrame, frequent: int = FREQUENT, longest: int =
     texts.mapInArrow(_occurrences(block_bytes), _RELATION).write.parquet(f"{folder}/words")
     relation = spark.read.parquet(f"{folder}/words")
     totals = relation.groupBy("lang").agg(F.sum("n_words").alias("n"))
+    slices = (relation.agg(F.sum("n_words")).first()[0] or 0) // slice_words + 1
     found = []
     for size in range(1, longest + 1):
-        counts = relation.select("block", "steps", "phrase", "hashes").mapInArrow(_counts(size > 1), "hash long, block long, n long")
-        total = F.sum("n").over(Window.partitionBy("hash"))
-        kept = counts.withColumn("total", total).where(F.col("total") >= frequent).groupBy("block").agg(F.collect_list("hash").alias("kept"))
-        remaining = relation.join(kept, "block").select(*_COLUMNS, "kept").mapInArrow(_semi_joined(size > 1), f"{_RELATION}, counts array<long>")
+        counts = relation.select("block", "steps", "phrase", "hashes").mapInArrow(_counts(size > 1, slices), "slice long, block long, steps binary, n binary")
+        kept = counts.groupBy("slice").applyInArrow(_frequent(frequent), "block long, kept binary, totals binary")
+        kept = kept.groupBy("block").agg(F.collect_list(F.struct("kept", "totals")).alias("kept"))
+        remaining = relation.join(kept, "block").select(*_COLUMNS, "kept").mapInArrow(_semi_joined(size > 1), f"{_RELATION}, named array<struct<phrase: string, f: long>>")
         remaining.write.parquet(f"{folder}/phrases-{size}")
         relation = spark.read.parquet(f"{folder}/phrases-{size}")
-        texts = F.filter(F.split("texts", "\n"), lambda t: t != "").alias("phrase")
-        found.append(relation.select("lang", F.inline(F.arrays_zip(texts, F.col("counts").alias("n")))).withColumn("words", F.lit(size)))
+        found.append(relation.select("lang", F.inline("named")).withColumn("words", F.lit(size)))
     phrases = found[0]
     for longer in found[1:]:
         phrases = phrases.union(longer)
-    phrases.groupBy("lang", "phrase", "words").agg(F.sum("n").alias("f")).where(F.col("f") >= frequent).write.parquet(f"{folder}/frequent")
+    phrases.write.parquet(f"{folder}/frequent")
     return _ranked(spark.read.parquet(f"{folder}/frequent"), reported).join(totals, "lang").select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
 
 
@@ -160,21 +169,54 @@ def _words(texts: pa.Array) -> tuple[np.ndarray, pa.DictionaryArray]:
     return places, words.dictionary_encode()
 
 
-def _counts(extend: bool):
-    """How often each phrase starts in each block."""
+def _counts(extend: bool, slices: int):
+    """How often each phrase starts in each block: hashes in ascending steps and their counts, a row for each slice of hashes."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
             found = Occurrences.unpacked(row)
             if extend:
                 found, _, _ = found.extended()
-            yield pa.record_batch([found.hashes.view(np.int64), np.full(len(found.hashes), row["block"]), found.counts()], schema=_COUNTS)
+            order = np.argsort(found.hashes)
+            hashes, n = found.hashes[order], found.counts()[order]
+            ends = [*np.searchsorted(hashes, np.arange(slices, dtype=U64) * U64((2**64 - 1) // slices)), len(hashes)]
+            rows = [
+                {"slice": i, "block": row["block"], "steps": _pack(np.diff(hashes[a:b], prepend=U64(0))), "n": _pack(n[a:b].astype(np.int32))}
+                for i, (a, b) in enumerate(zip(ends[:-1], ends[1:], strict=True))
+                if a < b
+            ]
+            if rows:
+                yield pa.RecordBatch.from_pylist(rows)
 
     return count
 
 
+def _frequent(least: int):
+    """Adds up a slice's counts: each block learns its frequent phrases, and the first block that has one also its total."""
+
+    def total(slice: pa.Table) -> pa.Table:
+        blocks = slice.column("block").to_pylist()
+        parts = [np.cumsum(_unpack(p, U64), dtype=U64) for p in slice.column("steps").to_pylist()]
+        n = np.concatenate([_unpack(p, np.int32) for p in slice.column("n").to_pylist()])
+        hashes, owner = np.concatenate(parts), np.repeat(np.arange(len(parts)), [len(p) for p in parts])
+        order = np.argsort(hashes, kind="stable")
+        first = np.flatnonzero(np.diff(hashes[order], prepend=~hashes[order[:1]]))
+        sums = np.add.reduceat(n[order], first, dtype=np.int64)
+        totals = np.zeros(len(hashes), np.int64)
+        totals[order[first]] = sums
+        stays = np.empty(len(hashes), bool)
+        stays[order] = np.repeat(sums >= least, np.diff(first, append=len(hashes)))
+        ends = np.searchsorted(owner[stays], np.arange(len(parts) + 1))
+        hashes, totals = hashes[stays], totals[stays]
+        rows = [(blocks[i], hashes[a:b].tobytes(), totals[a:b].tobytes()) for i, (a, b) in enumerate(zip(ends[:-1], ends[1:], strict=True)) if a < b]
+        schema = pa.schema([("block", pa.int64()), ("kept", pa.binary()), ("totals", pa.binary())])
+        return pa.Table.from_pylist([dict(zip(schema.names, r, strict=True)) for r in rows], schema)
+
+    return total
+
+
 def _semi_joined(extend: bool):
-    """Relations without the phrases that are rare everywhere."""
+    """Relations without the phrases that are rare everywhere, and the totals of those that this block is the first to have."""
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
@@ -182,12 +224,17 @@ def _semi_joined(extend: bool):
             left = right = np.arange(len(found.hashes))
             if extend:
                 found, left, right = found.extended()
-            frequent = np.isin(found.hashes, np.array(row.pop("kept"), np.int64).view(U64))
+            kept = row.pop("kept")
+            hashes, totals = (np.frombuffer(b"".join(k[name] for k in kept), kind) for name, kind in (("kept", U64), ("totals", np.int64)))
+            order = np.argsort(hashes)
+            at = order[np.minimum(np.searchsorted(hashes[order], found.hashes), len(hashes) - 1)]
+            frequent = hashes[at] == found.hashes
             # A longer phrase is its left part and the last word of its right part.
             parts = zip(left[frequent], right[frequent], strict=True)
-            joined = [f"{texts[a]} {texts[b].rpartition(' ')[2]}\n" if extend else f"{texts[a]}\n" for a, b in parts]
-            found = found.only(frequent)
-            yield pa.RecordBatch.from_pylist([row | found.packed() | {"texts": "".join(joined), "counts": found.counts().tolist()}])
+            joined = [f"{texts[a]} {texts[b].rpartition(' ')[2]}" if extend else texts[a] for a, b in parts]
+            named = [{"phrase": phrase, "f": f} for phrase, f in zip(joined, totals[at[frequent]].tolist(), strict=True) if f]
+            batch = {**row, **found.only(frequent).packed(), "texts": "".join(f"{t}\n" for t in joined), "named": named}
+            yield pa.RecordBatch.from_pylist([batch], _REMAINING)
 
     return keep
 

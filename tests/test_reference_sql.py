@@ -3,7 +3,7 @@
 import pytest
 
 from tests.compare import diff, rows_of_duckdb, rows_of_spark
-from traffic_screen.plans import activity, blocklist, detection, reviews
+from traffic_screen.plans import activity, blocklist, detection, reviews, screening
 
 CASES = {
     "keep_known_actions": (activity.keep_known_actions, activity.KEEP_KNOWN_ACTIONS_SQL),
@@ -45,6 +45,9 @@ CASES = {
     "detection_agreement_by_hour": (blocklist.detection_agreement_by_hour, blocklist.DETECTION_AGREEMENT_BY_HOUR_SQL),
     "latest_review_per_ip": (reviews.latest_review_per_ip, reviews.LATEST_REVIEW_PER_IP_SQL),
     "review_queue": (reviews.review_queue, reviews.REVIEW_QUEUE_SQL),
+    "blocklist_enforcement_job": (screening.blocklist_enforcement_job, screening.BLOCKLIST_ENFORCEMENT_SQL),
+    "blocklist_compaction_job": (screening.blocklist_compaction_job, screening.BLOCKLIST_COMPACTION_SQL),
+    "ip_burst_sessions": (screening.ip_burst_sessions, screening.IP_BURST_SESSIONS_SQL),
 }
 
 

@@ -38,13 +38,14 @@ def single_value(text: Column) -> Column:
     return F.when(F.size(both) == 2, F.get(both, 0))
 
 
-def parse_wire(df: DataFrame, line_col: str = "value") -> DataFrame:
+def parse_wire(df: DataFrame, line_col: str = "value", latest: int = MAX_EPOCH_SECONDS) -> DataFrame:
     """Adds the four wire fields and ``reason``.
 
     Valid lines get the fields and a null reason; any other line gets null
     fields and a non-empty reason.  Input rows are kept one for one.  The
     line is parsed once; the four members are pulled out together and each
-    is type-checked before its value is read.
+    is type-checked before its value is read.  ``latest`` is the largest
+    unixTime accepted.
     """
     line = F.col(line_col)
     members = F.try_variant_get(single_value(line), "$", _MEMBERS)
@@ -65,20 +66,24 @@ def parse_wire(df: DataFrame, line_col: str = "value") -> DataFrame:
         F.when(F.col("__m").isNull(), F.lit("not a valid JSON object")),
         *missing,
         F.when(k["unixTime"] != "BIGINT", F.lit("unixTime is not a JSON integer")),
-        F.when((val["unixTime"] < 0) | (val["unixTime"] > MAX_EPOCH_SECONDS), F.lit("unixTime out of range")),
+        F.when((val["unixTime"] < 0) | (val["unixTime"] > latest), F.lit("unixTime out of range")),
         F.when(k["categoryId"] != "BIGINT", F.lit("categoryId is not a JSON integer")),
         F.when((val["categoryId"] < _INT_MIN) | (val["categoryId"] > _INT_MAX), F.lit("categoryId out of range")),
         F.when(~ip_ok, F.lit("ip is not a string or number")),
         F.when(k["actionType"] != "STRING", F.lit("actionType is not a JSON string")),
     )
     ok = reason.isNull()
+    # Parsing changes how a number is written (7.50, 1e3), so a numeric ip is the text in the line that has its value.
+    numbers = F.regexp_extract_all(line, F.lit(r'"ip"\s*:\s*(-?\d[\d.eE+-]*)'), F.lit(1))
+    same = F.filter(numbers, lambda n: n.cast("double") == F.col("__val.ip").cast("double"))
+    ip = F.when(ip_kind == "STRING", val["ip"]).otherwise(F.coalesce(F.get(same, F.size(same) - 1), val["ip"]))
     # The result leaves through a generator: filters written on the parsed
     # columns then stay above it instead of being pushed down as copies of
     # the whole parse, so each line is parsed exactly once.
     parsed = F.struct(
         F.when(ok, val["unixTime"]).alias("unixTime"),
         F.when(ok, val["categoryId"].cast("int")).alias("categoryId"),
-        F.when(ok, val["ip"]).alias("ip"),
+        F.when(ok, ip).alias("ip"),
         F.when(ok, val["actionType"]).alias("actionType"),
         reason.alias("reason"),
     )

@@ -35,6 +35,21 @@ def last_write(detections: DataFrame) -> Column:
     return detections.select(F.max("date_create")).scalar()
 
 
+def compacted(detections: DataFrame, keep_seconds: int) -> DataFrame:
+    """The log without detections that can't decide any more who is blocked from ``keep_seconds`` before its last write on.
+
+    Newer rows stay.  Of an address's older rows only the latest stays, if it
+    still blocks at that time.  Exact copies become one row.  A second run
+    changes nothing, as the last write stays.
+    """
+    cutoff = detections.select(F.timestamp_micros(F.max(F.unix_micros("date_create")) - keep_seconds * 1_000_000)).scalar()
+    rows = detections.select("ip", "date_create", "source_stream", "expires_at", "batch_id")
+    recent = rows.where(F.col("date_create") > cutoff).distinct()
+    latest = F.max(F.struct("date_create", "source_stream", "expires_at", "batch_id")).alias("m")
+    older = rows.where(F.col("date_create") <= cutoff).groupBy("ip").agg(latest).select("ip", "m.*")
+    return recent.unionByName(older.where(F.col("expires_at") > cutoff))
+
+
 def blocklist_segments(detections: DataFrame) -> DataFrame:
     """One row per (ip, distinct date_create): the effective row from then until the next detection.
 

@@ -7,10 +7,10 @@ category), then take running sums along the batches of each window.  With an
 idle gap, a window's state restarts when it saw no event for longer than the
 gap, as per-key state with an idle timeout does.
 
-After one shuffle on (ip, window_start) every later step is keyed by a
-superset of those columns and runs without moving data again.  A key holds
-one row per (batch, category) of a single window, so even the busiest
-address is spread over as many keys as it has windows.
+Rows from ``windows_in_chunks`` already lie together by address and hour, and
+every later step runs there.  Other rows are shuffled once on (ip,
+window_start).  A key holds one row per (batch, category) of a single window,
+so even the busiest address is spread over as many keys as it has windows.
 """
 
 from __future__ import annotations
@@ -28,12 +28,13 @@ def running_activity(windowed: DataFrame, batch: str, idle_gap_seconds: int | No
     key's current run (the first batch, or the first after an idle gap of
     more than ``idle_gap_seconds``); ``run_start`` names that batch.
     """
-    key = ["ip", "window_start"]
-    parts = (
-        windowed.groupBy("ip", "window_start", "window_end", F.col(batch).alias("batch"), "category_id")
-        .agg(F.sum("is_click").alias("c"), F.sum("is_view").alias("v"))
-        .repartition(*key)
+    together = ["chunk"] if "chunk" in windowed.columns else []
+    key = ["ip", *together, "window_start"]
+    parts = windowed.groupBy(*key, "window_end", F.col(batch).alias("batch"), "category_id").agg(
+        F.sum("is_click").alias("c"), F.sum("is_view").alias("v")
     )
+    if not together:
+        parts = parts.repartition(*key)
     is_time = dict(parts.dtypes)["batch"].startswith("timestamp")
     parts = parts.withColumn("__b", F.unix_micros("batch") if is_time else F.col("batch").cast("long"))
     by_batch = Window.partitionBy(*key).orderBy("__b")

@@ -20,6 +20,7 @@ from traffic_screen.config import (
     SLIDING,
     STATEFUL_TRIGGER_SECONDS,
     DEFAULT_THRESHOLDS,
+    WindowSpec,
 )
 from traffic_screen.functions.rules import is_bot
 from traffic_screen.functions.timecols import floor_ts
@@ -30,7 +31,7 @@ from traffic_screen.operators.ingest import parse_topic_records, typed_events
 from traffic_screen.operators.replay import flagged_over_triggers, windows_against_watermark
 from traffic_screen.operators.running import running_activity
 from traffic_screen.operators.sizing import with_known_size
-from traffic_screen.operators.windows import assign_windows
+from traffic_screen.operators.windows import windows_in_chunks
 from traffic_screen.session import run_folder
 from traffic_screen.sources.tables import feed_lines, topic_records, wire_events
 
@@ -76,10 +77,16 @@ def late_event_drops(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def minutes_in_windows(events: DataFrame, arrived: str, batch_seconds: int, spec: WindowSpec) -> DataFrame:
+    """Events as totals per address, minute, category and batch (``arrival``), in the windows that hold the minute."""
+    keys = ("ip", floor_ts("ts", 60).alias("minute"), floor_ts(arrived, batch_seconds).alias("arrival"), "category_id")
+    totals = action_indicators(events).groupBy(*keys).agg(F.sum("is_click").alias("is_click"), F.sum("is_view").alias("is_view"))
+    return windows_in_chunks(totals, spec, "minute")
+
+
 def _arrival_running(spark: SparkSession, folder: str) -> DataFrame:
     events = keep_known_actions(wire_events(spark, folder), keep=("received_at",))
-    windowed = assign_windows(action_indicators(events), SLIDING).withColumn("arrival", floor_ts("received_at", 60))
-    return running_activity(windowed, "arrival")
+    return running_activity(minutes_in_windows(events, "received_at", 60, SLIDING), "arrival")
 
 
 def running_window_activity(spark: SparkSession, folder: str) -> DataFrame:
@@ -107,9 +114,7 @@ def partial_verdict_retractions(spark: SparkSession, folder: str) -> DataFrame:
 
 def _stateful_running(spark: SparkSession, folder: str) -> DataFrame:
     events = keep_known_actions(wire_events(spark, folder), keep=("received_at",))
-    windowed = assign_windows(action_indicators(events), INCLUSIVE).withColumn(
-        "arrival", floor_ts("received_at", STATEFUL_TRIGGER_SECONDS)
-    )
+    windowed = minutes_in_windows(events, "received_at", STATEFUL_TRIGGER_SECONDS, INCLUSIVE)
     return running_activity(windowed, "arrival", idle_gap_seconds=IDLE_TIMEOUT_SECONDS)
 
 
@@ -144,9 +149,7 @@ def stateful_detection_job(spark: SparkSession, folder: str) -> DataFrame:
     bot.  Records from more than an hour in the future are rejected.
     """
     events = topic_minute_events(spark, folder)
-    windowed = assign_windows(action_indicators(events), INCLUSIVE).withColumn(
-        "arrival", floor_ts("timestamp", STATEFUL_TRIGGER_SECONDS)
-    )
+    windowed = minutes_in_windows(events, "timestamp", STATEFUL_TRIGGER_SECONDS, INCLUSIVE)
     running = running_activity(windowed, "arrival", idle_gap_seconds=IDLE_TIMEOUT_SECONDS)
     return running.where(is_bot()).select("ip", "window_start", "batch", "clicks", "views", "n_categories")
 

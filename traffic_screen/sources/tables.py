@@ -41,3 +41,8 @@ def ip_reviews(spark: SparkSession, folder: str) -> DataFrame:
 def detector_settings(spark: SparkSession, folder: str) -> DataFrame:
     """Detector profiles: thresholds, windows, lateness, TTL and time unit."""
     return read_table(spark, folder, "detector_settings")
+
+
+def detector_triggers(spark: SparkSession, folder: str) -> DataFrame:
+    """When each trigger of a live detector began and when its detections were stored."""
+    return read_table(spark, folder, "detector_triggers")

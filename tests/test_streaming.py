@@ -1,15 +1,28 @@
 """The live streaming detector on small landing files, against its table form."""
 
+import datetime as dt
 import json
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
-from traffic_screen.plans.replay import file_stream_flagged
+from tests.compare import diff, rows_of_spark
+from traffic_screen.operators.detections import compare_findings
+from traffic_screen.plans.replay import (
+    detector_comparison_job,
+    file_stream_flagged,
+    stateful_detection_job,
+    stateful_detection_stream,
+    stateful_detection_table_form,
+    structured_detection_job,
+)
 from traffic_screen.sources.files import read_event_lines
 from traffic_screen.streaming.blocklist import read_blocklist, write_blocklist_batch
+from traffic_screen.streaming.both import live_findings, start_both_detectors, start_validation
 from traffic_screen.streaming.detector import DetectorOutputs, flagged_windows, start_detector, start_topic_detector
+from traffic_screen.streaming.stateful import start_stateful_detector, start_stateful_events
 
 
 def _line(t, ip, action, category=1):
@@ -159,8 +172,6 @@ def test_replayed_blocklist_batch_changes_nothing(spark):
 
 def test_stateful_detector_keeps_running_totals_across_batches(spark):
     # Three clicks, then three more for the same address and minute: six clicks and no view breaks the ratio rule.
-    from traffic_screen.streaming.stateful import start_stateful_detector
-
     batches = [
         [_line(6000, "10.3.0.1", "click", 1) for _ in range(3)] + [_line(6010, "10.3.0.2", "view", 2)],
         [_line(6020, "10.3.0.1", "click", 1) for _ in range(3)],
@@ -178,3 +189,55 @@ def test_stateful_detector_keeps_running_totals_across_batches(spark):
     assert len(flagged) == 11
     assert {(r.ip, r.clicks, r.views, r.flagged_batch) for r in flagged} == {("10.3.0.1", 6, 0, 1)}
     assert spark.read.parquet(outputs.detections).where(F.col("source_stream") == "DStream").count() == 11
+
+
+@pytest.mark.parametrize("scale", ["sf0.001"])
+def test_stateful_stream_equals_its_table_form(spark, data_dir, scale):
+    folder = f"{data_dir}/{scale}"
+    streamed, table_form = (rows_of_spark(q(spark, folder)) for q in (stateful_detection_stream, stateful_detection_table_form))
+    assert streamed == table_form, diff(streamed, table_form)
+
+
+def test_idle_windows_are_dropped_without_a_further_event(spark):
+    # Made-up arrivals: one address at 6000 s, then only another one, half an hour later.
+    feed, work = tempfile.mkdtemp(prefix="feed-"), tempfile.mkdtemp(prefix="stateful-")
+    schema = "received_at timestamp, ts timestamp, category_id int, ip string, action string"
+    kept = []
+    for arrived, ip in ((6000, "10.4.0.1"), (8000, "10.4.0.2"), (8001, "10.4.0.2")):
+        when = dt.datetime.fromtimestamp(arrived, dt.timezone.utc)
+        spark.createDataFrame([(when, when, 1, ip, "click")], schema).write.mode("append").parquet(feed)
+        events = spark.readStream.schema(schema).parquet(feed)
+        query = start_stateful_events(events, "received_at", DetectorOutputs(f"{work}/out"), f"{work}/checkpoint", trigger={"availableNow": True}, clock="arrival")
+        assert query.awaitTermination(120)
+        kept.append({r.ip for r in spark.read.format("statestore").load(f"{work}/checkpoint").select("key.ip").collect()})
+    assert "10.4.0.1" in kept[0] and kept[-1] == {"10.4.0.2"}
+
+
+def test_both_detectors_read_records_once_and_keep_their_findings_apart(spark):
+    # Made-up traffic: 10.5.0.1 is a bot for both; 10.5.0.2 comes too late for the watermark, so only the stateful one sees it.
+    batches = [
+        [_line(9000, "10.5.0.1", "click", 1)] * 6 + ["not json", _line(9000, "10.5.0.3", "purchase")],
+        [_line(6000, "10.5.0.2", "click", 1)] * 6 + [_line(9000, "10.5.0.1", "click", 1)],
+    ]
+    folder, work = tempfile.mkdtemp(prefix="landing-"), tempfile.mkdtemp(prefix="both-")
+    for i, batch in enumerate(batches):
+        _write_files([batch], folder, i)
+        lines = read_event_lines(spark, folder).select(F.col("value").alias("line"), F.col("file_mtime").alias("arrival"))
+        assert start_validation(lines, "arrival", f"{work}/events", f"{work}/validation", {"availableNow": True}).awaitTermination(120)
+        for query in start_both_detectors(spark, f"{work}/events", "arrival", f"{work}/found", f"{work}/checkpoint", {"availableNow": True}):
+            assert query.awaitTermination(120)
+    stored = spark.read.parquet(f"{work}/events")
+    assert [r.raw for r in stored.where("kind = 'reject'").collect()] == ["not json"] and stored.where("kind = 'event'").count() == 13
+    got = {r.ip: (r.status, r.structured_windows, r.stateful_windows) for r in compare_findings(live_findings(spark, f"{work}/found")).collect()}
+    assert got == {"10.5.0.1": ("both", 10, 11), "10.5.0.2": ("stateful_only", 0, 11)}
+
+
+def test_comparison_counts_what_each_detector_flags(spark, data_dir):
+    folder = f"{data_dir}/sf0.001"
+    got = {r.ip: r for r in detector_comparison_job(spark, folder).collect()}
+    for query, at, found_at, windows in (
+        (structured_detection_job, "flagged_at", "structured_at", "structured_windows"),
+        (stateful_detection_job, "batch", "stateful_at", "stateful_windows"),
+    ):
+        want = query(spark, folder).groupBy("ip").agg(F.min(at).alias("at"), F.count_distinct("window_start").alias("n")).collect()
+        assert {r.ip: (r["at"], r.n) for r in want} == {ip: (r[found_at], r[windows]) for ip, r in got.items() if r[windows]}

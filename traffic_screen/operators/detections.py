@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from traffic_screen.config import SLIDING, STRUCTURED_TAG, TTL_SECONDS, WindowSpec
+from traffic_screen.config import SLIDING, STATEFUL_TAG, STRUCTURED_TAG, TTL_SECONDS, WindowSpec
 from traffic_screen.functions.timecols import add_seconds
 
 
@@ -54,3 +54,20 @@ def flagged_buckets(flagged: DataFrame, spec: WindowSpec = SLIDING) -> DataFrame
         .select("ip", F.timestamp_seconds("__b").alias("bucket"))
         .distinct()
     )
+
+
+def compare_findings(findings: DataFrame) -> DataFrame:
+    """Per address: which detector found it, when first, and in how many windows.
+
+    ``findings`` has ip, window_start, found_at and source_stream, the tag of the
+    watermarked or of the stateful detector; other tags are ignored.
+    """
+    by = lambda tag, column: F.when(F.col("source_stream") == tag, F.col(column))
+    found = findings.where(F.col("source_stream").isin(STRUCTURED_TAG, STATEFUL_TAG)).groupBy("ip").agg(
+        F.min(by(STRUCTURED_TAG, "found_at")).alias("structured_at"),
+        F.min(by(STATEFUL_TAG, "found_at")).alias("stateful_at"),
+        F.count_distinct(by(STRUCTURED_TAG, "window_start")).alias("structured_windows"),
+        F.count_distinct(by(STATEFUL_TAG, "window_start")).alias("stateful_windows"),
+    )
+    status = F.when(F.col("stateful_at").isNull(), "structured_only").when(F.col("structured_at").isNull(), "stateful_only").otherwise("both")
+    return found.select("ip", status.alias("status"), "structured_at", "stateful_at", "structured_windows", "stateful_windows")

@@ -43,9 +43,8 @@ def windows_in_chunks(df: DataFrame, spec: WindowSpec = SLIDING, ts: str = "ts")
     its hours.  ``ts`` must hold whole seconds.
     """
     starts = window_starts(F.unix_seconds(ts), F.lit(spec.span_seconds), F.lit(spec.slide_seconds))
-    chunks = F.sequence(_chunk(F.get(starts, 0)), _chunk(F.element_at(starts, -1)), F.lit(CHUNK_SECONDS))
     return (
-        df.withColumn("chunk", F.explode(chunks))
+        df.withColumn("chunk", F.explode(window_hours(ts, spec)))
         .repartition("ip", "chunk")
         .withColumn("__s", F.explode(starts))
         .where(_chunk(F.col("__s")) == F.col("chunk"))
@@ -55,6 +54,12 @@ def windows_in_chunks(df: DataFrame, spec: WindowSpec = SLIDING, ts: str = "ts")
     )
 
 
+def window_hours(ts: str, spec: WindowSpec = SLIDING) -> Column:
+    """The hours, as epoch seconds, in which the windows that hold ``ts`` start."""
+    starts = window_starts(F.unix_seconds(ts), F.lit(spec.span_seconds), F.lit(spec.slide_seconds))
+    return F.sequence(_chunk(F.get(starts, 0)), _chunk(F.element_at(starts, -1)), F.lit(CHUNK_SECONDS))
+
+
 def _chunk(seconds: Column) -> Column:
     return seconds - F.pmod(seconds, F.lit(CHUNK_SECONDS))
 

@@ -18,7 +18,9 @@ from traffic_screen.config import (
     KNOWN_ACTIONS,
     MAX_CLOCK_SKEW_SECONDS,
     SLIDING,
+    STATEFUL_TAG,
     STATEFUL_TRIGGER_SECONDS,
+    STRUCTURED_TAG,
     DEFAULT_THRESHOLDS,
     WindowSpec,
 )
@@ -26,6 +28,7 @@ from traffic_screen.functions.rules import is_bot
 from traffic_screen.functions.timecols import floor_ts
 from traffic_screen.functions.wire import parse_wire
 from traffic_screen.operators import activity as act
+from traffic_screen.operators.detections import compare_findings
 from traffic_screen.operators.events import action_indicators, keep_known_actions
 from traffic_screen.operators.ingest import parse_topic_records, typed_events
 from traffic_screen.operators.replay import flagged_over_triggers, windows_against_watermark
@@ -34,6 +37,8 @@ from traffic_screen.operators.sizing import with_known_size
 from traffic_screen.operators.windows import windows_in_chunks
 from traffic_screen.session import run_folder
 from traffic_screen.sources.tables import feed_lines, topic_records, wire_events
+from traffic_screen.streaming.detector import DetectorOutputs
+from traffic_screen.streaming.stateful import start_stateful_events
 
 SKEW_US = MAX_CLOCK_SKEW_SECONDS * 1_000_000
 
@@ -127,6 +132,26 @@ def stateful_detection_table_form(spark: SparkSession, folder: str) -> DataFrame
     )
 
 
+def stateful_detection_stream(spark: SparkSession, folder: str, slice_hours: int = 12) -> DataFrame:
+    """The live stateful detector over the archive, fed in order of arrival: the rows of ``stateful_detection_table_form``.
+
+    The feed lands half a day at a time.  After each slice the detector runs
+    until it has read everything, stops, and later resumes from its checkpoint.
+    """
+    work = run_folder(spark, "stateful-stream")
+    outputs, feed = DetectorOutputs(f"{work}/detector"), f"{work}/feed"
+    archive = keep_known_actions(wire_events(spark, folder), keep=("received_at",))
+    first, last = archive.agg(*[F.unix_seconds(f("received_at")) for f in (F.min, F.max)]).first()
+    step = slice_hours * 3600
+    for start in range((first or 0) // step * step, (last or 0) + 1, step):
+        arrived = F.col("received_at")
+        archive.where((arrived >= F.timestamp_seconds(F.lit(start))) & (arrived < F.timestamp_seconds(F.lit(start + step)))).write.mode("append").parquet(feed)
+        events = spark.readStream.schema(archive.schema).parquet(feed)
+        start_stateful_events(events, "received_at", outputs, f"{work}/checkpoint", trigger={"availableNow": True}, clock="arrival").awaitTermination()
+    log = spark.read.parquet(outputs.activity)
+    return log.where("bot").select("ip", "window_start", "batch", "clicks", "views", "n_categories")
+
+
 def idle_split_activity(spark: SparkSession, folder: str) -> DataFrame:
     """Each key's activity split into runs separated by more than ten idle minutes."""
     return (
@@ -148,7 +173,11 @@ def stateful_detection_job(spark: SparkSession, folder: str) -> DataFrame:
     restarted after ten idle minutes and never limited by a watermark, is a
     bot.  Records from more than an hour in the future are rejected.
     """
-    events = topic_minute_events(spark, folder)
+    return stateful_findings(topic_minute_events(spark, folder))
+
+
+def stateful_findings(events: DataFrame) -> DataFrame:
+    """``stateful_detection_job`` on typed events with their broker time."""
     windowed = minutes_in_windows(events, "timestamp", STATEFUL_TRIGGER_SECONDS, INCLUSIVE)
     running = running_activity(windowed, "arrival", idle_gap_seconds=IDLE_TIMEOUT_SECONDS)
     return running.where(is_bot()).select("ip", "window_start", "batch", "clicks", "views", "n_categories")
@@ -156,7 +185,12 @@ def stateful_detection_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def structured_detection_job(spark: SparkSession, folder: str) -> DataFrame:
     """Windows the watermarked detector flags over the topic, one trigger per minute of broker time."""
-    admitted = windows_against_watermark(topic_minute_events(spark, folder)).where("admitted")
+    return structured_findings(topic_minute_events(spark, folder))
+
+
+def structured_findings(events: DataFrame) -> DataFrame:
+    """``structured_detection_job`` on typed events with their trigger."""
+    admitted = windows_against_watermark(events).where("admitted")
     flagged = flagged_over_triggers(admitted, "trigger", DEFAULT_THRESHOLDS).where(F.col("flagged_trigger").isNotNull())
     return flagged.select(
         "ip",
@@ -169,6 +203,19 @@ def structured_detection_job(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def detector_comparison_job(spark: SparkSession, folder: str) -> DataFrame:
+    """What each detector finds on the same topic records, and when: one row per address found by either.
+
+    The topic is read and parsed once; each detector's findings are stored under
+    its own tag.
+    """
+    events, path = with_known_size(topic_minute_events(spark, folder)), run_folder(spark, "findings")
+    found = {STRUCTURED_TAG: structured_findings(events).withColumnRenamed("flagged_at", "found_at"), STATEFUL_TAG: stateful_findings(events).withColumnRenamed("batch", "found_at")}
+    for tag, findings in found.items():
+        findings.select("ip", "window_start", "found_at").write.parquet(f"{path}/source_stream={tag}")
+    return compare_findings(spark.read.parquet(path))
+
+
 def file_stream_flagged(lines: DataFrame) -> DataFrame:
     """Windows the watermarked detector flags when the lines' files are read one per trigger.
 

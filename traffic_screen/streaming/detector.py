@@ -36,11 +36,13 @@ from traffic_screen.config import (
     WindowSpec,
 )
 from traffic_screen.functions.rules import with_rule_flags
+from traffic_screen.functions.timecols import epoch_seconds_to_ts
 from traffic_screen.functions.wire import parse_wire
 from traffic_screen.operators.detections import to_detections
 from traffic_screen.operators.events import action_indicators
 from traffic_screen.operators.ingest import parse_topic_records, rejects as rejected, typed_events
 from traffic_screen.operators.windows import window_column
+from traffic_screen.schemas import EVENT
 from traffic_screen.streaming.blocklist import write_blocklist_batch
 
 
@@ -67,9 +69,12 @@ class DetectorOutputs:
         return f"{self.root}/rejects"
 
 
-def validated_events(lines: DataFrame, arrival: str) -> tuple[DataFrame, DataFrame]:
+def validated_events(lines: DataFrame, arrival: str, together: bool = False) -> tuple[DataFrame, DataFrame] | DataFrame:
     """(click/view events, rejects) from raw ``line`` text with an ``arrival`` time column.
 
+    With ``together`` both come as one table, told apart by ``kind``, ``event``
+    or ``reject``, so that one query can store them after a single parse.
+
     Topic records parsed by ``parse_topic_records`` are taken as they are, and
     their rejects keep their bytes, partition and offset.  Records whose event time lies over an hour after their arrival are
     rejected too, so one sender clock cannot push the watermark ahead.
@@ -80,6 +85,11 @@ def validated_events(lines: DataFrame, arrival: str) -> tuple[DataFrame, DataFra
         & (F.col("unixTime") * F.lit(1_000_000) > F.unix_micros(arrival) + F.lit(MAX_CLOCK_SKEW_SECONDS * 1_000_000))
     )
     parsed = parsed.withColumn("reason", F.when(from_future, F.lit("event time too far ahead of arrival")).otherwise(F.col("reason")))
+    if together:
+        valid = F.col("reason").isNull()
+        typed = {"ts": epoch_seconds_to_ts("unixTime"), "category_id": F.col("categoryId"), "action": F.col("actionType")}
+        kept = parsed.where(~valid | F.col("actionType").isin(*KNOWN_ACTIONS)).withColumns(typed | {"kind": F.when(valid, "event").otherwise("reject")})
+        return kept.select(arrival, *EVENT.names, "reason", F.when(~valid, F.col("line")).alias("raw"), *(c for c in ("partition", "offset") if c in lines.columns), "kind")
     events = typed_events(parsed, keep=(arrival,)).where(F.col("action").isin(*KNOWN_ACTIONS))
     place = tuple(c for c in ("partition", "offset", "value") if c in lines.columns)
     return events, rejected(parsed, "line", place)
@@ -151,20 +161,38 @@ def start_detector(
     """
     trigger = trigger or {"processingTime": f"{STRUCTURED_TRIGGER_SECONDS} seconds"}
     events, rejects = validated_events(lines, arrival)
+    detector = start_events_detector(
+        events, outputs, f"{checkpoint}/detector", trigger, spec, thresholds, watermark_seconds, ttl_seconds, source_tag, clock
+    )
+    return detector, start_quarantine(rejects, outputs, checkpoint, trigger)
+
+
+def start_events_detector(
+    events: DataFrame,
+    outputs: DetectorOutputs,
+    checkpoint: str,
+    trigger: dict,
+    spec: WindowSpec = SLIDING,
+    thresholds: Thresholds = DEFAULT_THRESHOLDS,
+    watermark_seconds: int = WATERMARK_SECONDS,
+    ttl_seconds: int = TTL_SECONDS,
+    source_tag: str = STRUCTURED_TAG,
+    clock: str = "processing",
+) -> StreamingQuery:
+    """Starts the detector on a stream of typed click and view events."""
     changed = windowed_activity(events, spec, watermark_seconds)
     # With a single stateful operator Spark can drop late events by the watermark of the trigger at hand; its default
     # for several operators uses the one before.
-    with started_with(lines.sparkSession, "spark.sql.streaming.statefulOperator.allowMultiple", "false"):
-        detector = (
+    with started_with(events.sparkSession, "spark.sql.streaming.statefulOperator.allowMultiple", "false"):
+        return (
             changed.writeStream.outputMode("update")
             .foreachBatch(
                 lambda batch, batch_id: write_detector_batch(batch, batch_id, outputs, thresholds, source_tag, ttl_seconds, clock)
             )
-            .option("checkpointLocation", f"{checkpoint}/detector")
+            .option("checkpointLocation", checkpoint)
             .trigger(**trigger)
             .start()
         )
-    return detector, start_quarantine(rejects, outputs, checkpoint, trigger)
 
 
 def start_topic_detector(records: DataFrame, outputs: DetectorOutputs, checkpoint: str, **settings) -> tuple[StreamingQuery, StreamingQuery]:

@@ -1,16 +1,19 @@
-"""The stateful streaming detector: inclusive windows, running per-key state, idle expiry, no watermark.
-
-Each event goes to the eleven one-minute-aligned windows of eleven minutes
-that hold it.  State per (ip, window_start) keeps the running click and view
-counts and the category set; it is forgotten after ``idle_timeout_seconds``
-of processing time without events, emitting its totals one last time with
-``timed_out = true``.  An event arriving after that starts the key afresh.
-Late events always count: there is no watermark.
-
-The per-key update is a small pandas function run by
-``applyInPandasWithState``; Spark partitions the keys, keeps the state in its
-state store and checkpoints it.  Verdicts are judged and saved per
-micro-batch by the same idempotent sink as the watermarked detector.
+"""The stateful streaming detector: inclusive windows, running state, idle expiry, no limit to lateness.
+
+Each event counts in the eleven one-minute-aligned windows of eleven minutes
+that hold it.  A window's totals run on until nothing was added for longer than
+the idle timeout; then they are dropped, and a later event starts afresh.
+
+State is kept per address and hour of window starts, so an event reaches one or
+two keys rather than eleven and a busy address is spread over its hours.  Idle
+time is measured by one of two clocks:
+
+* ``processing``: the time of the trigger, for a live feed;
+* ``arrival``: the arrival time that events carry, for a feed that is replayed
+  at another speed.  Events then fall into batches of five seconds of arrival,
+  and the result is the same however many batches a trigger takes.
+
+With both, timers drop idle windows that get no further event.
 """
 
 from __future__ import annotations
@@ -33,66 +36,109 @@ from traffic_screen.config import (
     Thresholds,
     WindowSpec,
 )
+from traffic_screen.functions.timecols import floor_ts
 from traffic_screen.operators.events import action_indicators
-from traffic_screen.operators.windows import assign_windows
+from traffic_screen.operators.windows import window_hours
 from traffic_screen.streaming.detector import DetectorOutputs, start_quarantine, started_with, validated_events, write_detector_batch
 
-STATE_SCHEMA = "clicks long, views long, categories array<int>, window_end timestamp"
-OUTPUT_SCHEMA = (
-    "ip string, window_start timestamp, window_end timestamp, clicks long, views long, "
-    "n_categories int, last_event_ts timestamp, timed_out boolean"
-)
+# Times are epoch seconds, batches epoch milliseconds: plain numbers hold every valid event time.
+STATE_SCHEMA = "windows array<struct<start: long, batch: long, clicks: long, views: long, categories: array<int>>>"
+OUTPUT_SCHEMA = "ip string, start long, batch long, clicks long, views long, n_categories int, latest long, timed_out boolean"
+_COLUMNS = ["ip", "start", "batch", "clicks", "views", "n_categories", "latest", "timed_out"]
 
 
-def _update_key(idle_ms: int):
-    def update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        ip, window_start = key
+def _update_hour(spec: WindowSpec, idle_ms: int, by_arrival: bool):
+    """The update of one address and hour: adds a trigger's events batch by batch, or drops idle windows."""
+
+    def update(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        ip, hour = key
+        windows = {w[0]: [w[1], w[2], w[3], set(w[4])] for w in (state.get[0] if state.exists else [])}
+        rows = []
         if state.hasTimedOut:
-            clicks, views, categories, window_end = state.get
+            now = state.getCurrentWatermarkMs() if by_arrival else state.getCurrentProcessingTimeMs()
+            for start, (batch, clicks, views, categories) in list(windows.items()):
+                if now - batch > idle_ms:
+                    del windows[start]
+                    rows.append((ip, start, batch, clicks, views, len(categories), None, True))
+        else:
+            now = None if by_arrival else state.getCurrentProcessingTimeMs()
+            for batch, minutes in sorted(_by_batch(frames, now).items()):
+                touched: dict[int, int] = {}
+                for minute, (clicks, views, categories, latest) in minutes.items():
+                    for start in range(max(hour, minute - spec.span_seconds + spec.slide_seconds), min(hour + 3600, minute + 1), spec.slide_seconds):
+                        totals = windows.get(start)
+                        if totals is None or batch - totals[0] > idle_ms:
+                            totals = windows[start] = [batch, 0, 0, set()]
+                        totals[0] = max(totals[0], batch)
+                        totals[1] += clicks
+                        totals[2] += views
+                        totals[3] |= categories
+                        touched[start] = max(latest, touched.get(start, latest))
+                rows += [(ip, s, batch, windows[s][1], windows[s][2], len(windows[s][3]), latest, False) for s, latest in touched.items()]
+        if windows:
+            state.update(([(s, b, c, v, sorted(n)) for s, (b, c, v, n) in windows.items()],))
+            idle_from = min(w[0] for w in windows.values()) + idle_ms + 1
+            if by_arrival:
+                state.setTimeoutTimestamp(max(idle_from, state.getCurrentWatermarkMs() + 1))
+            else:
+                state.setTimeoutDuration(max(idle_from - state.getCurrentProcessingTimeMs(), 1))
+        else:
             state.remove()
-            yield pd.DataFrame(
-                [(ip, window_start, window_end, clicks, views, len(categories), None, True)],
-                columns=["ip", "window_start", "window_end", "clicks", "views", "n_categories", "last_event_ts", "timed_out"],
-            )
-            return
-        clicks, views, categories, window_end = state.get if state.exists else (0, 0, [], None)
-        seen = set(categories)
-        last = None
-        for pdf in batches:
-            clicks += int(pdf["is_click"].sum())
-            views += int(pdf["is_view"].sum())
-            seen.update(int(c) for c in pdf["category_id"])
-            window_end = pdf["window_end"].iloc[0]
-            batch_last = pdf["ts"].max()
-            last = batch_last if last is None or batch_last > last else last
-        state.update((clicks, views, sorted(seen), window_end))
-        state.setTimeoutDuration(idle_ms)
-        yield pd.DataFrame(
-            [(ip, window_start, window_end, clicks, views, len(seen), last, False)],
-            columns=["ip", "window_start", "window_end", "clicks", "views", "n_categories", "last_event_ts", "timed_out"],
-        )
+        yield pd.DataFrame(rows, columns=_COLUMNS)
 
     return update
 
 
+def _by_batch(frames: Iterator[pd.DataFrame], now: int | None) -> dict[int, dict[int, list]]:
+    """Totals per batch and minute: clicks, views, categories and the latest event time."""
+    batches: dict[int, dict[int, list]] = {}
+    for frame in frames:
+        for batch, second, category, click, view in zip(*(frame[c].tolist() for c in ("batch", "second", "category_id", "is_click", "is_view")), strict=True):
+            totals = batches.setdefault(batch if now is None else now, {}).setdefault(second - second % 60, [0, 0, set(), second])
+            totals[0] += click
+            totals[1] += view
+            totals[2].add(category)
+            totals[3] = max(totals[3], second)
+    return batches
+
+
 def running_key_state(
-    events: DataFrame, spec: WindowSpec = INCLUSIVE, idle_timeout_seconds: int = IDLE_TIMEOUT_SECONDS
+    events: DataFrame, arrival: str, clock: str = "processing", spec: WindowSpec = INCLUSIVE, idle_timeout_seconds: int = IDLE_TIMEOUT_SECONDS
 ) -> DataFrame:
-    """Streaming per-(ip, window_start) running totals, one row per key touched or timed out per batch."""
-    windowed = assign_windows(action_indicators(events), spec).select(
-        "ip", "window_start", "window_end", "ts", "category_id", "is_click", "is_view"
-    )
-    return windowed.groupBy("ip", "window_start").applyInPandasWithState(
-        _update_key(idle_timeout_seconds * 1000),
+    """Running totals per (ip, window_start, batch): one row for each window a batch adds to, and one when a window is dropped.
+
+    By the arrival clock events may come up to the idle timeout out of order.
+    """
+    if clock not in ("processing", "arrival"):
+        raise ValueError(f"unknown clock {clock!r}")
+    by_arrival = clock == "arrival"
+    if by_arrival:
+        events = events.withWatermark(arrival, f"{idle_timeout_seconds} seconds")
+    batch = F.unix_millis(floor_ts(arrival, STATEFUL_TRIGGER_SECONDS)).alias("batch")
+    hours = F.explode(window_hours("ts", spec)).alias("hour")
+    keyed = action_indicators(events).select("ip", hours, F.unix_seconds("ts").alias("second"), "category_id", "is_click", "is_view", arrival, batch)
+    running = keyed.groupBy("ip", "hour").applyInPandasWithState(
+        _update_hour(spec, idle_timeout_seconds * 1000, by_arrival),
         OUTPUT_SCHEMA,
         STATE_SCHEMA,
         "update",
-        GroupStateTimeout.ProcessingTimeTimeout,
+        GroupStateTimeout.EventTimeTimeout if by_arrival else GroupStateTimeout.ProcessingTimeTimeout,
+    )
+    return running.select(
+        "ip",
+        F.timestamp_seconds("start").alias("window_start"),
+        F.timestamp_seconds(F.col("start") + spec.span_seconds).alias("window_end"),
+        F.timestamp_millis("batch").alias("batch"),
+        "clicks",
+        "views",
+        "n_categories",
+        F.timestamp_seconds("latest").alias("last_event_ts"),
+        "timed_out",
     )
 
 
-def start_stateful_detector(
-    lines: DataFrame,
+def start_stateful_events(
+    events: DataFrame,
     arrival: str,
     outputs: DetectorOutputs,
     checkpoint: str,
@@ -101,28 +147,31 @@ def start_stateful_detector(
     trigger: dict | None = None,
     ttl_seconds: int = TTL_SECONDS,
     renew_on_timeout: bool = False,
-) -> tuple[StreamingQuery, StreamingQuery]:
-    """Starts the stateful detector and its reject quarantine; returns (detector, rejects) queries.
-
-    A timed-out key renews a block only with ``renew_on_timeout``.  Triggers
-    without new events expire idle keys; a run with ``availableNow`` makes no
-    such triggers, as it would never end, and leaves idle keys to the next run.
+    clock: str = "processing",
+) -> StreamingQuery:
+    """Starts the stateful detector on a stream of typed click and view events.
+
+    A timed-out window renews a block only with ``renew_on_timeout``.  Triggers
+    without new events expire idle windows; by the processing clock, a run with
+    ``availableNow`` makes no such triggers, as it would never end, and leaves
+    idle windows to the next run.
     """
     trigger = trigger or {"processingTime": f"{STATEFUL_TRIGGER_SECONDS} seconds"}
-    events, rejects = validated_events(lines, arrival)
-    state = running_key_state(events, INCLUSIVE, idle_timeout_seconds)
+    state = running_key_state(events, arrival, clock, INCLUSIVE, idle_timeout_seconds)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         judged = batch if renew_on_timeout else batch.where(~F.col("timed_out"))
         judged = judged.withColumn("last_event_ts", F.coalesce("last_event_ts", F.col("window_end")))
         write_detector_batch(judged.drop("timed_out"), batch_id, outputs, thresholds, STATEFUL_TAG, ttl_seconds, "processing")
 
-    with started_with(lines.sparkSession, "spark.sql.streaming.noDataMicroBatches.enabled", str("availableNow" not in trigger).lower()):
-        detector = (
-            state.writeStream.outputMode("update")
-            .foreachBatch(sink)
-            .option("checkpointLocation", f"{checkpoint}/detector")
-            .trigger(**trigger)
-            .start()
-        )
+    empty_triggers = clock == "arrival" or "availableNow" not in trigger
+    with started_with(events.sparkSession, "spark.sql.streaming.noDataMicroBatches.enabled", str(empty_triggers).lower()):
+        return state.writeStream.outputMode("update").foreachBatch(sink).option("checkpointLocation", checkpoint).trigger(**trigger).start()
+
+
+def start_stateful_detector(lines: DataFrame, arrival: str, outputs: DetectorOutputs, checkpoint: str, **settings) -> tuple[StreamingQuery, StreamingQuery]:
+    """The stateful detector on raw lines and its reject quarantine; takes the settings of ``start_stateful_events``."""
+    events, rejects = validated_events(lines, arrival)
+    detector = start_stateful_events(events, arrival, outputs, f"{checkpoint}/detector", **settings)
+    trigger = settings.get("trigger") or {"processingTime": f"{STATEFUL_TRIGGER_SECONDS} seconds"}
     return detector, start_quarantine(rejects, outputs, checkpoint, trigger)

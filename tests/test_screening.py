@@ -13,7 +13,9 @@ from traffic_screen.operators.blocklist import compacted
 from traffic_screen.operators.enforcement import screen_events, write_screened
 from traffic_screen.operators.latency import detection_latency
 from traffic_screen.operators.repair import repair_rejects, repaired_lines
+from traffic_screen.plans.detection import store_detections_of_days, to_detections
 from traffic_screen.sources.versions import current_version, replace_days, replace_version
+from traffic_screen.streaming.blocklist import blocked_at, compact_blocklist, read_blocklist, write_blocklist_batch
 
 T0 = dt.datetime(2026, 11, 2)
 at = lambda seconds: T0 + dt.timedelta(seconds=seconds)
@@ -113,3 +115,28 @@ def test_only_the_unit_of_time_is_repaired(spark, tmp_path):
         repair_rejects(lines, str(tmp_path / "events"), str(tmp_path / "quarantine"))
         assert spark.read.parquet(str(tmp_path / "events")).count() == len(repaired)
         assert spark.read.parquet(str(tmp_path / "quarantine")).where("reason is not null").count() == len(values) - len(repaired) - 1
+
+
+def test_stored_days_equal_the_whole_backfill(spark, data_dir, tmp_path):
+    folder, path = f"{data_dir}/sf0.001", str(tmp_path / "detections")
+    for first, last in (("2026-11-01", "2026-11-02"), ("2026-11-03", "2026-11-05"), ("2026-11-02", "2026-11-03")):
+        store_detections_of_days(spark, folder, path, first, last)
+    stored, whole = spark.read.parquet(path).drop("day", "stored_day"), to_detections(spark, folder)
+    assert rows_of_spark(stored.select(whole.columns)) == rows_of_spark(whole.where("window_start >= '2026-11-01' and window_start < '2026-11-06'"))
+
+
+def test_compacted_blocklist_blocks_the_same_addresses(spark, tmp_path):
+    table = str(tmp_path / "blocklist")
+    row = lambda ip, s: (ip, at(s), "s", at(s + 600))
+    batches = [[row("a", 0), row("b", 0)], [row("a", 500)], [row("c", 5000)], [row("d", 5100), row("c", 5100)]]
+    frame = lambda rows: spark.createDataFrame(rows, "ip string, date_create timestamp, source_stream string, expires_at timestamp")
+    for i, batch in enumerate(batches[:3]):
+        write_blocklist_batch(frame(batch), table, i)
+    compact_blocklist(spark, table, 60)
+    write_blocklist_batch(frame(batches[2]), table, 2)  # a retried batch
+    write_blocklist_batch(frame(batches[3]), table, 3)
+    blocked = lambda: {(r.ip, r.date_create) for r in blocked_at(spark, table, at(5200)).collect()}
+    assert blocked() == {("c", at(5100)), ("d", at(5100))}
+    compact_blocklist(spark, table, 60)
+    assert blocked() == {("c", at(5100)), ("d", at(5100))}
+    assert {r.ip for r in read_blocklist(spark, table).collect()} == {"c", "d"}

@@ -16,12 +16,16 @@ from traffic_screen.config import (
     WindowSpec,
 )
 from traffic_screen.functions.rules import click_ratio
-from traffic_screen.functions.timecols import floor_ts
+from traffic_screen.functions.timecols import floor_ts, utc_date
 from traffic_screen.operators import activity as act
 from traffic_screen.operators.detections import flagged_buckets, to_detections as make_detections
+from traffic_screen.operators.events import keep_known_actions
+from traffic_screen.operators.sizing import with_known_size
 from traffic_screen.operators.windows import window_starts
 from traffic_screen.plans.activity import KNOWN_EVENTS_SQL, known_events
+from traffic_screen.session import run_folder
 from traffic_screen.sources.tables import detector_settings, wire_events
+from traffic_screen.sources.versions import replace_days, replace_version
 
 
 def detect(
@@ -40,6 +44,28 @@ def batch_detection_backfill(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def batch_detection_job(spark: SparkSession, folder: str) -> DataFrame:
+    """``batch_detection_backfill`` with its detections stored; a rerun replaces them."""
+    flagged = with_known_size(batch_detection_backfill(spark, folder))
+    replace_version(make_detections(flagged, keep=("window_start",)), run_folder(spark, "batch-detections"))
+    return flagged
+
+
+def store_detections_of_days(
+    spark: SparkSession, folder: str, path: str, first: str, last: str, spec: WindowSpec = SLIDING, thresholds: Thresholds = DEFAULT_THRESHOLDS
+) -> None:
+    """Stores the detections of windows that start on the days ``first`` to ``last`` (``YYYY-MM-DD``, UTC).
+
+    Only events of these days are read.  What was stored for them before is
+    replaced, so running a day again adds nothing; other days stay as they are.
+    """
+    from_s, days = (F.unix_date(F.lit(d).cast("date")) * F.lit(86_400).cast("long") for d in (first, last))
+    sent = F.col("unixTime")
+    wire = wire_events(spark, folder).where((sent >= from_s) & (sent < days + 86_400 + spec.span_seconds))
+    found = make_detections(act.detect_windows(keep_known_actions(wire), spec, thresholds), keep=("window_start",))
+    replace_days(found.withColumn("day", utc_date("window_start")), path, "day", first, last)
+
+
 def inclusive_window_detection(spark: SparkSession, folder: str) -> DataFrame:
     return detect(spark, folder, INCLUSIVE).select(
         "ip", "window_start", "window_end", "clicks", "views", "n_categories", "r1", "r2", "r3"

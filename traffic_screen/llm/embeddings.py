@@ -50,13 +50,13 @@ def cells(rows: np.ndarray) -> np.ndarray:
 
 
 def _place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """id, node, vector and cells of each vector; node is null for vectors that link with nothing."""
+    """id, node, vector, cells and size of each vector; node is null for vectors that link with nothing."""
     for batch in batches:
         for at in range(0, batch.num_rows, 4096):
             part = batch.slice(at, 4096)
             vectors = [None if v is None or None in v else np.array(v, np.float64) for v in part.column(1).to_pylist()]
             usable = [i for i, v in enumerate(vectors) if v is not None and len(v) and np.isfinite(v).all() and v.any()]
-            node, raw, keys = ([None] * len(vectors) for _ in range(3))
+            node, raw, keys, size = ([None] * len(vectors) for _ in range(4))
             for n in {len(vectors[i]) for i in usable}:
                 same = [i for i in usable if len(vectors[i]) == n]
                 for i, cell in zip(same, cells(unit(np.stack([vectors[i] for i in same]))), strict=True):
@@ -64,8 +64,9 @@ def _place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     raw[i] = (small if (small == vectors[i]).all() else vectors[i]).tobytes()
                     node[i] = hashlib.md5(raw[i] + bytes([len(raw[i]) // n])).digest()
                     raw[i] = bytes([len(raw[i]) // n]) + raw[i]
-                    keys[i] = cell.tobytes()
-            yield pa.RecordBatch.from_arrays([part.column(0), *(pa.array(x, pa.binary()) for x in (node, raw, keys))], ["id", "node", "vector", "cells"])
+                    keys[i], size[i] = cell.tobytes(), n
+            columns = [part.column(0), *(pa.array(x, pa.binary()) for x in (node, raw, keys)), pa.array(size, pa.int32())]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "node", "vector", "cells", "size"])
 
 
 def _read(raw: list[bytes]) -> np.ndarray:
@@ -127,20 +128,20 @@ def near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
     """
     spark = vectors.sparkSession
     folder = run_folder(spark, "near-vectors")
-    vectors.select(F.col(id_col).cast("long"), vector_col).mapInArrow(_place, "id long, node binary, vector binary, cells binary").write.parquet(f"{folder}/placed")
+    vectors.select(F.col(id_col).cast("long"), vector_col).mapInArrow(_place, "id long, node binary, vector binary, cells binary, size int").write.parquet(f"{folder}/placed")
     placed = spark.read.parquet(f"{folder}/placed")
-    nodes = placed.where("node is not null").groupBy("node").agg(F.count("*").alias("copies"), F.min("vector").alias("vector"), F.min("cells").alias("cells"))
+    nodes = placed.where("node is not null").groupBy("node").agg(F.count("*").alias("copies"), F.min("vector").alias("vector"), F.min("cells").alias("cells"), F.min("size").alias("size"))
     nodes.write.parquet(f"{folder}/nodes")
     nodes = spark.read.parquet(f"{folder}/nodes")
 
-    keys = nodes.select("node", F.posexplode(F.expr(f"transform(sequence(0, {TABLES - 1}), t -> substring(cells, 4 * t + 1, 4))")).alias("table", "cell"))
-    busy = keys.groupBy("table", "cell").agg(F.ceil(F.count("*") / SIDE).alias("blocks"), F.count("*").alias("n")).where("n > 1").drop("n")
+    keys = nodes.select("node", "size", F.posexplode(F.expr(f"transform(sequence(0, {TABLES - 1}), t -> substring(cells, 4 * t + 1, 4))")).alias("table", "cell"))
+    busy = keys.groupBy("size", "table", "cell").agg(F.ceil(F.count("*") / SIDE).alias("blocks"), F.count("*").alias("n")).where("n > 1").drop("n")
     # Blocks of a cell meet pairwise; side tells which of a tile's two blocks a row is from, 2 that the tile has one.
     tiles = (
-        keys.join(busy, ["table", "cell"])
+        keys.join(busy, ["size", "table", "cell"])
         .withColumn("own", F.pmod(F.xxhash64("node"), "blocks"))
         .withColumn("other", F.explode(F.expr("sequence(0L, blocks - 1)")))
-        .selectExpr("node", "table", "xxhash64(table, cell, least(own, other), greatest(own, other)) as tile", "case when own = other then 2 when own < other then 0 else 1 end as side")
+        .selectExpr("node", "table", "xxhash64(size, table, cell, least(own, other), greatest(own, other)) as tile", "case when own = other then 2 when own < other then 0 else 1 end as side")
     )
     # The block on the diagonal only meets itself; in other tiles both sides are of different blocks.
     rows = tiles.join(nodes, "node").select("tile", "side", "table", "node", "copies", "vector", "cells")

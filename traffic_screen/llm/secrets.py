@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
@@ -56,8 +57,10 @@ def _named(data: np.ndarray, texts: np.ndarray) -> list[tuple[int, int]]:
                 stop = start + len(raw[start:stop].rstrip(b".,;:)]}"))
             if stop > start:
                 taken.append((start, stop))
+        values = len(taken)
         for match in _FORMAT.finditer(raw):
-            if all(match.end() <= a or match.start() >= b for a, b in taken):
+            after = bisect_left(taken, match.end(), hi=values, key=lambda span: span[0])
+            if not after or taken[after - 1][1] <= match.start():
                 taken.append(match.span())
         found += [(int(at) + a, int(at) + b) for a, b in sorted(taken)]
     return found
@@ -176,7 +179,7 @@ class SecretScan:
         order = F.xxhash64("value", "before", "after", "path")
         some = [findings.where(F.col("label") == k).orderBy(order).limit(TRAIN_FINDINGS).collect() for k in (0, 1)]
         rows = [r for part in some for r in part]
-        described = np.array([describe(r.value, r.before, r.after, r.path, letters) for r in rows], float).reshape(len(rows), -1)
+        described = np.array([describe(r.value, r.before, r.after, r.path, letters) for r in rows], float)
         forest = Forest(described, np.array([r.label for r in rows], float))
         self._sent = documents.sparkSession.sparkContext.broadcast((letters, forest))  # of fixed size
 
@@ -209,10 +212,11 @@ class SecretScan:
                 if found:
                     changed = texts.to_pylist()
                     for text, spans in found.items():
-                        raw = changed[text].encode()
-                        for start, end in reversed(spans):
-                            raw = raw[:start] + MASK.encode() + raw[end:]
-                        changed[text] = raw.decode()
+                        raw, at, pieces = changed[text].encode(), 0, []
+                        for start, end in spans:
+                            pieces += [raw[at:start], MASK.encode()]
+                            at = end
+                        changed[text] = b"".join([*pieces, raw[at:]]).decode()
                     batch = batch.set_column(place["text"], batch.schema.field(place["text"]), pa.array(changed, texts.type))
                 yield batch
 

@@ -37,9 +37,10 @@ KEPT = {"!": 0.0, "|": 0.0, "+": 0.0}
 _ODD = "".join(LOOKALIKES)
 DISGUISED = re.compile(
     rf"(?<![A-Za-z{_ODD}])(?=[{_ODD}]*[A-Za-z])[A-Za-z]*[{_ODD}][A-Za-z{_ODD}]*"  # l0ser, stup1d, cra9
-    rf"|(?<![^\W_])(?=(?:[{_ODD}][ .\-_*])*[A-Za-z])[A-Za-z{_ODD}](?:[ .\-_*][A-Za-z{_ODD}]){{2,}}(?![^\W_])"  # i d i o t, 1 d 1 0 t
-    r"|[A-Za-z]*([A-Za-z])\1\1[A-Za-z]*"  # stuuupid
+    rf"|(?<![^\W_])[A-Za-z{_ODD}](?:[ .\-_*][A-Za-z{_ODD}]){{2,}}(?![^\W_])"  # i d i o t, 1 d 1 0 t
+    r"|(?<![A-Za-z])[A-Za-z]*([A-Za-z])\1\1[A-Za-z]*"  # stuuupid
 )
+_LETTER = re.compile("[A-Za-z]")
 _LOOKALIKE = np.zeros(256, bool)
 _LOOKALIKE[[ord(c) for c in LOOKALIKES]] = True
 
@@ -52,7 +53,9 @@ class Restorer:
         self.word = lru_cache(1 << 16)(self._decode)
 
     def _decode(self, word: str) -> str:
-        paths = {(0, 0): (0.0, "")}  # the best restoration for each pair of last letters
+        if not _LETTER.search(word):  # spaced digits
+            return word
+        paths: dict = {(0, 0): (0.0, None)}  # the best restoration for each pair of last letters, as its last letter and the rest
         for i, char in enumerate(word.lower()):
             if char in LOOKALIKES:
                 steps = [*((c, -1.0) for c in LOOKALIKES[char]), (char, KEPT.get(char, -4.0))]
@@ -61,16 +64,21 @@ class Restorer:
                 steps = [(char, -1.5), ("", 0.0)] if drawn else [(char, 0.0)]
             else:
                 steps = [("", -0.5), (" ", -4.0)]
-            after: dict[tuple[int, int], tuple[float, str]] = {}
-            for (a, b), (score, text) in paths.items():
+            after: dict = {}
+            for (a, b), (score, restored) in paths.items():
                 for letter, cost in steps:
                     c = int(CODES[ord(letter)]) if letter else -1
                     at = (a, b) if c < 0 else (b, c)
                     total = score + cost + (0.0 if c < 0 or b == c == 0 else float(self._letters[a, b, c]))
                     if at not in after or total > after[at][0]:
-                        after[at] = (total, text + letter)
+                        after[at] = (total, (letter, restored) if letter else restored)
             paths = after
-        return max((score + (float(self._letters[a, b, 0]) if b else 0.0), text) for (a, b), (score, text) in paths.items())[1]
+        ends = [(score + (float(self._letters[a, b, 0]) if b else 0.0), restored) for (a, b), (score, restored) in paths.items()]
+        restored, letters = max(ends, key=lambda end: end[0])[1], []
+        while restored:
+            letter, restored = restored
+            letters.append(letter)
+        return "".join(reversed(letters))
 
     def texts(self, column: pa.Array) -> pa.Array:
         """The texts with disguised words restored."""

@@ -108,23 +108,22 @@ def collocations(documents: DataFrame, frequent: int = FREQUENT, longest: int =
     """
     spark, folder = documents.sparkSession, run_folder(documents.sparkSession, "collocations")
     texts = documents.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
-    texts.mapInArrow(_occurrences(block_bytes), _RELATION).write.parquet(f"{folder}/words")
-    relation = spark.read.parquet(f"{folder}/words")
-    totals = relation.groupBy("lang").agg(F.sum("n_words").alias("n"))
-    slices = (relation.agg(F.sum("n_words")).first()[0] or 0) // slice_words + 1
-    found = []
+    texts.mapInArrow(_occurrences(block_bytes), _RELATION).write.parquet(f"{folder}/relation-0")
+    relation = spark.read.parquet(f"{folder}/relation-0")
+    relation.groupBy("lang").agg(F.sum("n_words").alias("n")).write.parquet(f"{folder}/totals")
+    totals = spark.read.parquet(f"{folder}/totals")
+    slices = (totals.agg(F.sum("n")).first()[0] or 0) // slice_words + 1
     for size in range(1, longest + 1):
         counts = relation.select("block", "steps", "phrase", "hashes").mapInArrow(_counts(size > 1, slices), "slice long, block long, steps binary, n binary")
         kept = counts.groupBy("slice").applyInArrow(_frequent(frequent), "block long, kept binary, totals binary")
         kept = kept.groupBy("block").agg(F.collect_list(F.struct("kept", "totals")).alias("kept"))
         remaining = relation.join(kept, "block").select(*_COLUMNS, "kept").mapInArrow(_semi_joined(size > 1), f"{_RELATION}, named array<struct<phrase: string, f: long>>")
-        remaining.write.parquet(f"{folder}/phrases-{size}")
-        relation = spark.read.parquet(f"{folder}/phrases-{size}")
-        found.append(relation.select("lang", F.inline("named")).withColumn("words", F.lit(size)))
-    phrases = found[0]
-    for longer in found[1:]:
-        phrases = phrases.union(longer)
-    phrases.write.parquet(f"{folder}/frequent")
+        if size == longest:
+            remaining = remaining.select("lang", "named")
+        # Each relation takes the place of the one before the last, which nothing reads any more.
+        remaining.write.mode("overwrite").parquet(f"{folder}/relation-{size % 2}")
+        relation = spark.read.parquet(f"{folder}/relation-{size % 2}")
+        relation.select("lang", F.inline("named")).withColumn("words", F.lit(size)).write.mode("append").parquet(f"{folder}/frequent")
     return _ranked(spark.read.parquet(f"{folder}/frequent"), reported).join(totals, "lang").select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
 
 

@@ -55,7 +55,8 @@ class Restorer:
     def _decode(self, word: str) -> str:
         if not _LETTER.search(word):  # spaced digits
             return word
-        paths: dict = {(0, 0): (0.0, None)}  # the best restoration for each pair of last letters, as its last letter and the rest
+        # The best restoration for each pair of last letters: score, end and, for long words, what stands before the end.
+        paths: dict = {(0, 0): (0.0, "", None)}
         for i, char in enumerate(word.lower()):
             if char in LOOKALIKES:
                 steps = [*((c, -1.0) for c in LOOKALIKES[char]), (char, KEPT.get(char, -4.0))]
@@ -65,20 +66,23 @@ class Restorer:
             else:
                 steps = [("", -0.5), (" ", -4.0)]
             after: dict = {}
-            for (a, b), (score, restored) in paths.items():
+            for (a, b), (score, text, before) in paths.items():
+                if len(text) > 64:
+                    text, before = "", (before, text)
                 for letter, cost in steps:
                     c = int(CODES[ord(letter)]) if letter else -1
                     at = (a, b) if c < 0 else (b, c)
                     total = score + cost + (0.0 if c < 0 or b == c == 0 else float(self._letters[a, b, c]))
                     if at not in after or total > after[at][0]:
-                        after[at] = (total, (letter, restored) if letter else restored)
+                        after[at] = (total, text + letter, before)
             paths = after
-        ends = [(score + (float(self._letters[a, b, 0]) if b else 0.0), restored) for (a, b), (score, restored) in paths.items()]
-        restored, letters = max(ends, key=lambda end: end[0])[1], []
-        while restored:
-            letter, restored = restored
-            letters.append(letter)
-        return "".join(reversed(letters))
+        ends = [(score + (float(self._letters[a, b, 0]) if b else 0.0), text, before) for (a, b), (score, text, before) in paths.items()]
+        _, text, before = max(ends, key=lambda end: end[:2])
+        pieces = [text]
+        while before:
+            before, text = before
+            pieces.append(text)
+        return "".join(reversed(pieces))
 
     def texts(self, column: pa.Array) -> pa.Array:
         """The texts with disguised words restored."""

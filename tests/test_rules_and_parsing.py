@@ -174,3 +174,11 @@ def test_relay_keeps_bytes(spark):
     # Made-up bytes that are not valid UTF-8.
     lines = spark.createDataFrame([(bytearray(b"a\xffb"),)], "raw binary").selectExpr("cast(raw as string) as value")
     assert bytes(relay_records(lines).first().value) == b"a\xffb"
+
+
+def test_numeric_addresses_keep_their_spelling(spark):
+    # Made-up addresses that are JSON numbers.
+    written = ["7", "7.50", "1e3", "-0.0", "1234567890" * 5]
+    lines = [(f'{{"unixTime": 1, "other": {{"ip": 3}}, "ip" : {n}, "categoryId": 1, "actionType": "view"}}',) for n in written]
+    parsed = parse_wire(spark.createDataFrame(lines, "value string"), "value")
+    assert [(r.ip, r.reason) for r in parsed.collect()] == [(n, None) for n in written]

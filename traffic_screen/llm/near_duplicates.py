@@ -8,9 +8,11 @@ signature give candidate links, full sets confirm them, and linked documents
 form groups.
 
 Documents with equal sets are one node from the start.  In a bucket of a band
-all nodes are compared with one leader rather than with each other.  Nodes that
-remain apart from the bucket's main group are then compared with whatever
-shares their rare shingles, so that no link between groups is lost.
+all nodes are compared with one leader rather than with each other.  How many
+signature slots each shares with the leader tells which of them can't be
+similar to one another; that parts the bucket, and each part that still holds
+several groups gets a new leader.  What is left after a few rounds is compared
+with whatever shares its rare shingles, so that no link between groups is lost.
 """
 
 from __future__ import annotations
@@ -30,6 +32,10 @@ from traffic_screen.session import run_folder
 SLOTS, BAND = 128, 4
 #: Words of a shingle, and the least similarity of a link in hundredths.
 SHINGLE, SIMILAR = 5, 75
+#: Equal slots without which a pair isn't compared in full: at similarity 0.75 fewer have odds below one in a million.
+ALIKE = 72
+#: Rounds of leaders before the search by rare shingles.
+ROUNDS = 4
 #: Elements whose permutations are laid out at a time.
 _TOGETHER = 1 << 17
 _LEVELS = mix(np.arange(1, SLOTS + 1, dtype=U64))
@@ -94,7 +100,7 @@ def set_ids(elements: np.ndarray, bounds: np.ndarray) -> list[bytes | None]:
     return out
 
 
-_SIGNED = "id long, n_shingles long, node binary, bands array<long>"
+_SIGNED = "id long, n_shingles long, node binary, bands array<long>, sketch binary"
 
 
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -105,11 +111,21 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for k in range(BAND):
             keys = mix(keys ^ slots[:, :, k])
         bands = pa.FixedSizeListArray.from_arrays(pa.array(keys.reshape(-1).view(np.int64)), SLOTS // BAND).cast(pa.list_(pa.int64()))
+        sketches = mix(slots.reshape(-1, SLOTS)).astype(np.uint8)  # a byte of each slot is enough to tell equal ones
         yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array(np.diff(bounds), pa.int64()), pa.array(set_ids(elements, bounds), pa.binary()), bands], ["id", "n_shingles", "node", "bands"]
+            [batch.column(0), pa.array(np.diff(bounds), pa.int64()), pa.array(set_ids(elements, bounds), pa.binary()), bands, pa.array([x.tobytes() for x in sketches], pa.binary())],
+            ["id", "n_shingles", "node", "bands", "sketch"],
         )
 
 
+def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(part, node, sketch, leader, its sketch) with the number of equal slots in place of the leader's sketch."""
+    for batch in batches:
+        one, two = (np.frombuffer(b"".join(batch.column(k).to_pylist()), np.uint8).reshape(-1, SLOTS) for k in (2, 4))
+        equal = pa.array((one == two).sum(axis=1), pa.int32())
+        yield pa.RecordBatch.from_arrays([*(batch.column(k) for k in range(4)), equal], ["part", "node", "sketch", "leader", "equal"])
+
+
 def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Of candidate pairs (a, b, text_a, text_b), those whose full sets are similar enough."""
     leader, leader_id = None, None
@@ -146,26 +162,40 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
     texts.mapInArrow(_sign, _SIGNED).write.parquet(f"{folder}/signed")
     signed = spark.read.parquet(f"{folder}/signed")
 
-    nodes = signed.where("node is not null").groupBy("node").agg(F.min(F.struct("id", "bands")).alias("first"))
-    nodes.select("node", "first.id", F.explode("first.bands").alias("band")).write.parquet(f"{folder}/bands")
-    bands = spark.read.parquet(f"{folder}/bands")
-    leaders = bands.groupBy("band").agg(F.min("node").alias("leader"), F.max("node").alias("other")).where("leader <> other")
-    pairs = bands.join(leaders.select("band", "leader"), "band").where("node <> leader").select(F.col("node").alias("a"), F.col("leader").alias("b")).distinct()
-    links = _confirmed(texts, bands, pairs, f"{folder}/first")
-    groups = connected_components(spark, links, f"{folder}/first")
-
-    # Buckets that still hold several groups: what is outside the largest one may link with any text of the bucket.
-    placed = bands.join(leaders.select("band"), "band").join(groups, "node", "left").select("band", "node", "id", F.coalesce("component", "node").alias("component"))
-    placed.write.parquet(f"{folder}/placed")
-    placed = spark.read.parquet(f"{folder}/placed")
-    main = placed.groupBy("band", "component").count().groupBy("band").agg(F.max(F.struct("count", "component")).alias("m"), F.count("*").alias("groups"))
-    mixed = placed.join(main.where("groups > 1").select("band", F.col("m.component").alias("main")), "band")
-    pool = mixed.groupBy("node", "id").agg(F.xxhash64(F.min("component")).alias("part"), F.max(F.col("component") != F.col("main")).cast("long").alias("apart"))
-    pairs = _rare_in_common(texts.join(pool, "id").select("id", "part", "apart", "text"))
-    known = pool.select("node", "id")
-    pairs = pairs.join(known.toDF("a", "one"), "one").join(known.toDF("b", "two"), "two").select("a", "b")
-    links = links.union(_confirmed(texts, bands, pairs, f"{folder}/second"))
-    groups = connected_components(spark, links, f"{folder}/second")
+    first = signed.where("node is not null").groupBy("node").agg(F.min(F.struct("id", "bands", "sketch")).alias("first"))
+    first.select("node", "first.*").write.parquet(f"{folder}/nodes")
+    nodes = spark.read.parquet(f"{folder}/nodes")
+    bands = nodes.select(F.explode("bands").alias("part"), "node")
+    shared = bands.join(bands.groupBy("part").count().where("count > 1").select("part"), "part")
+    shared.join(nodes.select("node", "sketch"), "node").select("part", "node", "sketch").write.parquet(f"{folder}/parts")
+    parts = spark.read.parquet(f"{folder}/parts")
+    wanted = nodes.select("node", "id").join(parts.select("node").distinct(), "node")
+    wanted.join(texts, "id").select("node", "id", "text").write.parquet(f"{folder}/texts")
+    texts = spark.read.parquet(f"{folder}/texts")
+
+    links = spark.createDataFrame([], "a binary, b binary")
+    groups = spark.createDataFrame([], "node binary, component binary")
+    for number in range(ROUNDS):
+        place = f"{folder}/round-{number}"
+        _meet_leaders(parts, number).write.parquet(f"{place}/met")
+        met = spark.read.parquet(f"{place}/met")
+        pairs = _apart(met.where(F.col("equal") >= ALIKE).select(F.col("node").alias("a"), F.col("leader").alias("b")).distinct(), groups)
+        links = links.union(_confirmed(texts, pairs, place))
+        groups = connected_components(spark, links, place)
+        _still_mixed(_divided(met), groups).write.parquet(f"{place}/parts")
+        parts = spark.read.parquet(f"{place}/parts")
+        if parts.isEmpty():
+            break
+    else:
+        # What is outside a part's largest group may link with any text of the part.
+        sizes = parts.groupBy("part", "component").count().groupBy("part").agg(F.max(F.struct("count", "component")).alias("m"))
+        mixed = parts.join(sizes.select("part", F.col("m.component").alias("main")), "part")
+        pool = mixed.groupBy("node").agg(F.xxhash64(F.min("component")).alias("part"), F.max(F.col("component") != F.col("main")).cast("long").alias("apart"))
+        known = pool.join(nodes.select("node", "id"), "node")
+        pairs = _rare_in_common(texts.join(pool, "node").select("id", "part", "apart", "text"))
+        pairs = pairs.join(known.select(F.col("node").alias("a"), F.col("id").alias("one")), "one").join(known.select(F.col("node").alias("b"), F.col("id").alias("two")), "two")
+        links = links.union(_confirmed(texts, pairs.select("a", "b"), f"{folder}/rest"))
+        groups = connected_components(spark, links, f"{folder}/rest")
 
     # Every row's group, by node; ids that repeat across nodes join those nodes' rows only by their value.
     member = signed.select("id", "n_shingles", "node").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
@@ -178,6 +208,42 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
     )
 
 
+def _meet_leaders(parts: DataFrame, number: int) -> DataFrame:
+    """Every node of each part (part, node, sketch) but the part's leader, with the slots it shares with that leader."""
+    order = F.struct(F.xxhash64("node", F.lit(number)).alias("order"), "node", "sketch")
+    leaders = parts.groupBy("part").agg(F.min(order).alias("first")).select("part", F.col("first.node").alias("leader"), F.col("first.sketch").alias("its_sketch"))
+    both = parts.join(leaders, "part").where("node <> leader").select("part", "node", "sketch", "leader", "its_sketch")
+    return both.mapInArrow(_compare, "part long, node binary, sketch binary, leader binary, equal int")
+
+
+def _divided(met: DataFrame) -> DataFrame:
+    """Parts (part, node, sketch) in which all nodes that can still be similar meet again, leaders left out.
+
+    Two nodes that differ in at most SLOTS - ALIKE slots share almost equally
+    many with any leader.  So nodes near the leader and nodes far from it go
+    separate ways, and only those between go both.
+    """
+    near, far = SLOTS - ALIKE - 6, SLOTS - 22  # no further apart than SLOTS - ALIKE
+    reach = met.groupBy("part").agg(F.min("equal").alias("least"), F.max("equal").alias("most"))
+    above = F.when((F.col("most") > far) & (F.col("equal") >= near), F.lit(1))
+    below = F.when(((F.col("most") <= far) | (F.col("least") < near)) & (F.col("equal") <= far), F.lit(0))
+    sides = F.explode(F.array_compact(F.array(above, below))).alias("side")
+    return met.join(reach, "part").select("part", "node", "sketch", sides).select(F.xxhash64("part", "side").alias("part"), "node", "sketch")
+
+
+def _still_mixed(parts: DataFrame, groups: DataFrame) -> DataFrame:
+    """The parts that hold nodes of several groups, with each node's group."""
+    placed = parts.join(groups, "node", "left").select("part", "node", "sketch", F.coalesce("component", "node").alias("component"))
+    mixed = placed.groupBy("part").agg(F.min("component").alias("one"), F.max("component").alias("other")).where("one <> other")
+    return placed.join(mixed.select("part"), "part")
+
+
+def _apart(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+    """The pairs whose nodes aren't in one group yet."""
+    one, two = (groups.select(F.col("node").alias(c), F.col("component").alias(f"of_{c}")) for c in "ab")
+    return pairs.join(one, "a", "left").join(two, "b", "left").where("coalesce(of_a, a) <> coalesce(of_b, b)").select("a", "b")
+
+
 def _rare_in_common(texts: DataFrame) -> DataFrame:
     """Pairs (one, two) of texts (id, part, apart, text) in different parts that can be similar, one of them set apart.
 
@@ -206,14 +272,9 @@ def _elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _confirmed(texts: DataFrame, bands: DataFrame, pairs: DataFrame, folder: str) -> DataFrame:
-    """The candidate pairs that are links, saved in ``folder``."""
-    spark = texts.sparkSession
-    pairs.write.parquet(f"{folder}/pairs")
-    pairs = spark.read.parquet(f"{folder}/pairs")
-    asked = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct().join(bands.select("node", "id").distinct(), "node")
-    asked.join(texts, "id").select("node", "text").write.parquet(f"{folder}/texts")
-    known = spark.read.parquet(f"{folder}/texts")
-    both = pairs.join(known.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a").join(known.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b")
-    both.select("a", "b", "text_a", "text_b").mapInArrow(_confirm, "a binary, b binary").write.parquet(f"{folder}/links")
-    return spark.read.parquet(f"{folder}/links")
+def _confirmed(texts: DataFrame, pairs: DataFrame, folder: str) -> DataFrame:
+    """Of candidate pairs (a, b), the links, saved in ``folder``; ``texts`` holds each node's text."""
+    one, two = (texts.select(F.col("node").alias(c), F.col("text").alias(f"text_{c}")) for c in "ab")
+    both = pairs.join(one, "a").join(two, "b").select("a", "b", "text_a", "text_b")
+    both.mapInArrow(_confirm, "a binary, b binary").write.parquet(f"{folder}/links")
+    return texts.sparkSession.read.parquet(f"{folder}/links")

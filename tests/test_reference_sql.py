@@ -3,7 +3,7 @@
 import pytest
 
 from tests.compare import diff, rows_of_duckdb, rows_of_spark
-from traffic_screen.plans import activity, blocklist, detection, reviews, screening
+from traffic_screen.plans import activity, blocklist, detection, followup, reviews, screening
 
 CASES = {
     "keep_known_actions": (activity.keep_known_actions, activity.KEEP_KNOWN_ACTIONS_SQL),
@@ -48,6 +48,8 @@ CASES = {
     "blocklist_enforcement_job": (screening.blocklist_enforcement_job, screening.BLOCKLIST_ENFORCEMENT_SQL),
     "blocklist_compaction_job": (screening.blocklist_compaction_job, screening.BLOCKLIST_COMPACTION_SQL),
     "ip_burst_sessions": (screening.ip_burst_sessions, screening.IP_BURST_SESSIONS_SQL),
+    "detection_correction_job": (followup.detection_correction_job, followup.DETECTION_CORRECTION_SQL),
+    "block_retention_sweep": (followup.block_retention_sweep, followup.BLOCK_RETENTION_SQL),
 }
 
 

@@ -35,7 +35,7 @@ SHINGLE, SIMILAR = 5, 75
 #: Equal slots without which a pair isn't compared in full: at similarity 0.75 fewer have odds below one in a million.
 ALIKE = 72
 #: Rounds of leaders before the search by rare shingles.
-ROUNDS = 4
+ROUNDS = 2
 #: Elements whose permutations are laid out at a time.
 _TOGETHER = 1 << 17
 _LEVELS = mix(np.arange(1, SLOTS + 1, dtype=U64))

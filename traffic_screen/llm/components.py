@@ -1,10 +1,11 @@
 """Connected components of a graph given as a table of edges, at any size.
 
 Each round every vertex hooks onto the lowest of its neighbours and itself in a
-random order that changes by round, and edges are rewritten between what
-remains.  The edges shrink by a constant factor a round, long paths included,
-and no vertex, component or edge list ever passes through one task or the
-driver.
+random order, and edges are rewritten between what remains.  An order serves
+two rounds: the first brings the lowest vertex of a star to its centre, the
+second everything else to that vertex.  The next order is a new one, so that
+long paths shrink by a constant factor too.  No vertex, component or edge list
+ever passes through one task or the driver.
 """
 
 from __future__ import annotations
@@ -24,10 +25,11 @@ def connected_components(spark: SparkSession, edges: DataFrame, folder: str) ->
     hooks: list[DataFrame] = []
     while True:
         number = len(hooks)
-        order = F.xxhash64("b", F.lit(number))
+        seed = F.lit(number // 2)
+        order = F.xxhash64("b", seed)
         both = edges.union(edges.select("b", "a"))
         lowest = both.groupBy("a").agg(F.min(F.struct(order.alias("o"), F.col("b"))).alias("m"))
-        own = F.struct(F.xxhash64("a", F.lit(number)).alias("o"), F.col("a").alias("b"))
+        own = F.struct(F.xxhash64("a", seed).alias("o"), F.col("a").alias("b"))
         lowest.select(F.col("a").alias("node"), F.least(own, "m")["b"].alias("root")).write.parquet(f"{folder}/hooks-{number}")
         hook = spark.read.parquet(f"{folder}/hooks-{number}")
         hooks.append(hook)

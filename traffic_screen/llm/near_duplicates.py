@@ -169,7 +169,9 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
     shared = bands.join(bands.groupBy("part").count().where("count > 1").select("part"), "part")
     shared.join(nodes.select("node", "sketch"), "node").select("part", "node", "sketch").write.parquet(f"{folder}/parts")
     parts = spark.read.parquet(f"{folder}/parts")
-    wanted = nodes.select("node", "id").join(parts.select("node").distinct(), "node")
+    # Written first, so that Spark knows its size and leaves the texts where they are if it is small.
+    nodes.select("node", "id").join(parts.select("node").distinct(), "node").write.parquet(f"{folder}/wanted")
+    wanted = spark.read.parquet(f"{folder}/wanted")
     wanted.join(texts, "id").select("node", "id", "text").write.parquet(f"{folder}/texts")
     texts = spark.read.parquet(f"{folder}/texts")
 

@@ -50,6 +50,8 @@ CASES = {
     "ip_burst_sessions": (screening.ip_burst_sessions, screening.IP_BURST_SESSIONS_SQL),
     "detection_correction_job": (followup.detection_correction_job, followup.DETECTION_CORRECTION_SQL),
     "block_retention_sweep": (followup.block_retention_sweep, followup.BLOCK_RETENTION_SQL),
+    "detection_case_file": (followup.detection_case_file, followup.DETECTION_CASE_FILE_SQL),
+    "click_rate_and_transitions": (followup.click_rate_and_transitions, followup.CLICK_RATE_AND_TRANSITIONS_SQL),
 }
 
 

@@ -1,4 +1,4 @@
-"""Jobs that follow up on detections: correct them, look for spread-out bots, compare block lengths."""
+"""Jobs that follow up on detections: correct and explain them, look for spread-out bots, compare block lengths."""
 
 from __future__ import annotations
 
@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from traffic_screen.operators.correction import corrected, detection_changes, sent_in_milliseconds
 from traffic_screen.operators.events import keep_known_actions
+from traffic_screen.operators.evidence import case_files
 from traffic_screen.operators.networks import spread_bots
 from traffic_screen.operators.retention import retention_sweep
 from traffic_screen.operators.sizing import with_known_size
+from traffic_screen.operators.transitions import category_moves
 from traffic_screen.plans.activity import KNOWN_EVENTS_SQL, known_events
 from traffic_screen.plans.detection import batch_detection_backfill
 from traffic_screen.plans.reviews import LATEST_REVIEW_PER_IP_SQL, latest_review_per_ip
@@ -40,6 +42,16 @@ def block_retention_sweep(spark: SparkSession, folder: str) -> DataFrame:
     return retention_sweep(wire_events(spark, folder), bot_detections(spark, folder), latest_review_per_ip(spark, folder), RETENTION_PERIODS)
 
 
+def detection_case_file(spark: SparkSession, folder: str) -> DataFrame:
+    """For each stored detection, the address's traffic in the ten minutes before it, so that an analyst can judge the block."""
+    return case_files(known_events(spark, folder, keep=("received_at",)), bot_detections(spark, folder))
+
+
+def click_rate_and_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    """Clicks per minute and moves between categories per address and ten-minute window."""
+    return category_moves(known_events(spark, folder, keep=("ingest_id", "received_at")))
+
+
 DETECTION_CORRECTION_SQL = f"""
 WITH traffic AS (
   SELECT ip, t, category_id, action, false AS repaired FROM ({KNOWN_EVENTS_SQL})
@@ -82,3 +94,28 @@ SELECT ttl_seconds, count(*) FILTER (age < ttl_seconds * 1000000::BIGINT) AS sto
        count(*) FILTER (age >= ttl_seconds * 1000000::BIGINT AND verdict = 'bot') AS missed_bot_rows
 FROM periods LEFT JOIN seen ON true GROUP BY ttl_seconds
 """
+
+DETECTION_CASE_FILE_SQL = f"""
+SELECT *, clicks + views > 1000 AS r1, clicks // greatest(views, 1) > 5 AS r2, n_categories > 5 AS r3
+FROM (
+  SELECT d.ip, date_create, source_stream, count(*) FILTER (action = 'click') AS clicks, count(*) FILTER (action = 'view') AS views,
+         count(DISTINCT category_id)::INT AS n_categories, max(ts) AS last_event_ts
+  FROM (SELECT DISTINCT ip, date_create, source_stream FROM bot_detections) d
+  LEFT JOIN ({KNOWN_EVENTS_SQL}) e
+    ON e.ip = d.ip AND received_at <= date_create AND ts <= date_create AND ts > date_create - INTERVAL 600 SECOND
+  GROUP BY ALL
+)
+"""
+
+CLICK_RATE_AND_TRANSITIONS_SQL = f"""
+WITH ordered AS (
+  SELECT ip, t, action, category_id, lag(t) OVER own AS previous_t, lag(category_id) OVER own AS previous
+  FROM ({KNOWN_EVENTS_SQL})
+  WINDOW own AS (PARTITION BY ip ORDER BY t, received_at NULLS FIRST, ingest_id NULLS FIRST, category_id, action)
+),
+windowed AS (SELECT *, (t // 60 - i) * 60 AS s FROM ordered, range(10) r(i))
+SELECT ip, to_timestamp(s) AS window_start, count(*) FILTER (action = 'click') / 10 AS clicks_per_minute,
+       count(*) FILTER (previous <> category_id AND previous_t >= s) AS transitions,
+       count(DISTINCT (previous, category_id)) FILTER (previous <> category_id AND previous_t >= s) AS distinct_transitions
+FROM windowed GROUP BY ip, s
+"""

@@ -7,8 +7,10 @@ import pytest
 from tests.compare import rows_of_spark
 from traffic_screen.operators.activity import detect_windows
 from traffic_screen.operators.correction import corrected, detection_changes
+from traffic_screen.operators.evidence import case_files
 from traffic_screen.operators.networks import placed_address, spread_bots
 from traffic_screen.operators.retention import retention_sweep
+from traffic_screen.operators.transitions import category_moves
 
 T0 = dt.datetime(2026, 11, 2)
 at = lambda seconds: T0 + dt.timedelta(seconds=seconds)
@@ -57,3 +59,26 @@ def test_longer_blocks_stop_more(spark):
     verdicts = spark.createDataFrame([("a", "bot"), ("b", "human")], "ip string, verdict string")
     assert [tuple(r) for r in retention_sweep(events, log, verdicts, (100, 200)).collect()] == [(100, 4, 2, 3, 1, 1), (200, 6, 2, 4, 2, 0)]
     assert [tuple(r) for r in retention_sweep(events, log.limit(0), verdicts, (100,)).collect()] == [(100, 0, 0, 0, 0, 0)]
+
+
+def test_moves_across_an_hour_belong_to_the_windows_that_hold_both_events(spark):
+    schema = "ingest_id long, received_at timestamp, ts timestamp, category_id int, ip string, action string"
+    # 59:50 in category 1, 60:10 in 2 and back in 1 at 68:59; the last event comes more than ten minutes later.
+    events = [(i, at(s), at(s), c, "a", "click") for i, (s, c) in enumerate([(3590, 1), (3610, 2), (4139, 1), (4800, 3)])]
+    got = {(r.window_start - T0).total_seconds(): tuple(r)[2:] for r in category_moves(spark.createDataFrame(events, schema)).collect()}
+    assert got[3540] == (0.3, 2, 2)  # holds the first three events
+    assert got[3600] == (0.2, 1, 1)  # begins between the first two
+    assert got[3000] == (0.1, 0, 0) and got[4800] == (0.1, 0, 0)
+    assert category_moves(spark.createDataFrame([], schema)).count() == 0
+
+
+def test_case_files_hold_only_what_was_known(spark):
+    log = spark.createDataFrame([("a", at(600), "s")] * 2 + [("a", at(600), "t"), ("b", at(600), "s"), (None, at(600), "s")], "ip string, date_create timestamp, source_stream string")
+    # Too old by a hair, the first that counts, the last one, one from the future, and one that arrived too late.
+    times = [(0, 0), (1, 1), (600, 600), (601, 600), (300, 601)]
+    events = [(at(arrived), at(s), s, "a", "click") for s, arrived in times]
+    files = case_files(spark.createDataFrame(events, "received_at timestamp, ts timestamp, category_id int, ip string, action string"), log)
+    none = (0, 0, 0, None, False, False, False)
+    found = (2, 0, 2, at(600), False, False, False)
+    assert {(r.ip, r.source_stream): tuple(r)[3:] for r in files.collect()} == {("a", "s"): found, ("a", "t"): found, ("b", "s"): none, (None, "s"): none}
+    assert files.count() == 4

@@ -172,7 +172,7 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
     # Written first, so that Spark knows its size and leaves the texts where they are if it is small.
     nodes.select("node", "id").join(parts.select("node").distinct(), "node").write.parquet(f"{folder}/wanted")
     wanted = spark.read.parquet(f"{folder}/wanted")
-    wanted.join(texts, "id").select("node", "id", "text").write.parquet(f"{folder}/texts")
+    wanted.join(texts.join(wanted.select("id"), "id", "left_semi"), "id").select("node", "id", "text").write.parquet(f"{folder}/texts")
     texts = spark.read.parquet(f"{folder}/texts")
 
     links = spark.createDataFrame([], "a binary, b binary")

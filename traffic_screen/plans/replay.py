@@ -34,7 +34,6 @@ from traffic_screen.operators.ingest import parse_topic_records, typed_events
 from traffic_screen.operators.replay import flagged_over_triggers, windows_against_watermark
 from traffic_screen.operators.running import running_activity
 from traffic_screen.operators.sizing import with_known_size
-from traffic_screen.operators.windows import windows_in_chunks
 from traffic_screen.session import run_folder
 from traffic_screen.sources.tables import feed_lines, topic_records, wire_events
 from traffic_screen.streaming.detector import DetectorOutputs
@@ -82,16 +81,16 @@ def late_event_drops(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def minutes_in_windows(events: DataFrame, arrived: str, batch_seconds: int, spec: WindowSpec) -> DataFrame:
-    """Events as totals per address, minute, category and batch (``arrival``), in the windows that hold the minute."""
+def running_minutes(events: DataFrame, arrived: str, batch_seconds: int, spec: WindowSpec, idle_gap_seconds: int | None = None) -> DataFrame:
+    """Running totals of each window after each batch of ``batch_seconds`` of arrival that touched it."""
     keys = ("ip", floor_ts("ts", 60).alias("minute"), floor_ts(arrived, batch_seconds).alias("arrival"), "category_id")
     totals = action_indicators(events).groupBy(*keys).agg(F.sum("is_click").alias("is_click"), F.sum("is_view").alias("is_view"))
-    return windows_in_chunks(totals, spec, "minute")
+    return running_activity(totals, "arrival", idle_gap_seconds, spec)
 
 
 def _arrival_running(spark: SparkSession, folder: str) -> DataFrame:
     events = keep_known_actions(wire_events(spark, folder), keep=("received_at",))
-    return running_activity(minutes_in_windows(events, "received_at", 60, SLIDING), "arrival")
+    return running_minutes(events, "received_at", 60, SLIDING)
 
 
 def running_window_activity(spark: SparkSession, folder: str) -> DataFrame:
@@ -119,8 +118,7 @@ def partial_verdict_retractions(spark: SparkSession, folder: str) -> DataFrame:
 
 def _stateful_running(spark: SparkSession, folder: str) -> DataFrame:
     events = keep_known_actions(wire_events(spark, folder), keep=("received_at",))
-    windowed = minutes_in_windows(events, "received_at", STATEFUL_TRIGGER_SECONDS, INCLUSIVE)
-    return running_activity(windowed, "arrival", idle_gap_seconds=IDLE_TIMEOUT_SECONDS)
+    return running_minutes(events, "received_at", STATEFUL_TRIGGER_SECONDS, INCLUSIVE, IDLE_TIMEOUT_SECONDS)
 
 
 def stateful_detection_table_form(spark: SparkSession, folder: str) -> DataFrame:
@@ -178,8 +176,7 @@ def stateful_detection_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def stateful_findings(events: DataFrame) -> DataFrame:
     """``stateful_detection_job`` on typed events with their broker time."""
-    windowed = minutes_in_windows(events, "timestamp", STATEFUL_TRIGGER_SECONDS, INCLUSIVE)
-    running = running_activity(windowed, "arrival", idle_gap_seconds=IDLE_TIMEOUT_SECONDS)
+    running = running_minutes(events, "timestamp", STATEFUL_TRIGGER_SECONDS, INCLUSIVE, IDLE_TIMEOUT_SECONDS)
     return running.where(is_bot()).select("ip", "window_start", "batch", "clicks", "views", "n_categories")
 
 

@@ -13,6 +13,7 @@ from traffic_screen.plans import replay
 
 UNEXPANDED = [
     replay.idle_split_activity,
+    replay.stateful_detection_table_form,
 ]
 
 

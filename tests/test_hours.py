@@ -9,11 +9,12 @@ import pytest
 
 from traffic_screen.config import INCLUSIVE
 from traffic_screen.operators import hours
-from traffic_screen.plans import replay
+from traffic_screen.plans import replay, screening
 
 UNEXPANDED = [
     replay.idle_split_activity,
     replay.stateful_detection_table_form,
+    screening.detection_latency_report,
 ]
 
 

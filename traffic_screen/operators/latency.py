@@ -12,7 +12,7 @@ from traffic_screen.operators.events import action_indicators
 from traffic_screen.operators.running import running_activity
 from traffic_screen.operators.sequence import with_neighbours
 from traffic_screen.operators.sizing import with_known_size
-from traffic_screen.operators.windows import assign_windows, windows_in_chunks
+from traffic_screen.operators.windows import assign_windows
 
 
 def read_by_trigger(events: DataFrame, triggers: DataFrame, arrived: str = "received_at") -> DataFrame:
@@ -46,12 +46,14 @@ def detection_latency(
     """
     read = action_indicators(read_by_trigger(events, triggers))
     minutes = read.groupBy("ip", floor_ts("ts", 60).alias("minute"), "trigger", "category_id").agg(F.sum("is_click").alias("is_click"), F.sum("is_view").alias("is_view"))
-    parts = windows_in_chunks(minutes, spec, "minute")
-    detected = running_activity(parts, "trigger").where(is_bot(thresholds)).groupBy("ip", "window_start").agg(F.min("batch").alias("detected_by"))
+    detected = running_activity(minutes, "trigger", spec=spec).where(is_bot(thresholds)).groupBy("ip", "window_start").agg(F.min("batch").alias("detected_by"))
     detected = with_known_size(detected)
 
     # What the window held before that trigger, one row per category, and then the trigger's own events in order.
-    before = parts.join(detected, ["ip", "window_start"]).where(F.col("trigger") < F.col("detected_by"))
+    # The minutes of detected windows are looked up, rather than the windows of all minutes.
+    offsets = F.sequence(F.lit(0), F.lit(spec.span_seconds - 60), F.lit(60))
+    held = detected.withColumn("minute", F.explode(F.transform(offsets, lambda s: F.timestamp_seconds(F.unix_seconds("window_start") + s))))
+    before = minutes.join(held, ["ip", "minute"]).where(F.col("trigger") < F.col("detected_by"))
     before = before.groupBy("ip", "window_start", "category_id").agg(F.sum("is_click").alias("is_click"), F.sum("is_view").alias("is_view"))
     here = detected.withColumnRenamed("detected_by", "trigger")
     own = assign_windows(read.join(here.select("ip", "trigger").distinct(), ["ip", "trigger"], "left_semi"), spec).join(here, ["ip", "window_start", "trigger"])

@@ -15,6 +15,7 @@ UNEXPANDED = [
     replay.idle_split_activity,
     replay.stateful_detection_table_form,
     screening.detection_latency_report,
+    replay.update_mode_verdicts,
 ]
 
 

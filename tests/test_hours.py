@@ -16,6 +16,7 @@ UNEXPANDED = [
     replay.stateful_detection_table_form,
     screening.detection_latency_report,
     replay.update_mode_verdicts,
+    replay.running_window_activity,
 ]
 
 

@@ -17,6 +17,7 @@ UNEXPANDED = [
     screening.detection_latency_report,
     replay.update_mode_verdicts,
     replay.running_window_activity,
+    replay.partial_verdict_retractions,
 ]
 
 

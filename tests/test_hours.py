@@ -18,6 +18,7 @@ UNEXPANDED = [
     replay.update_mode_verdicts,
     replay.running_window_activity,
     replay.partial_verdict_retractions,
+    replay.stateful_detection_job,
 ]
 
 

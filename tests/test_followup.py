@@ -1,5 +1,6 @@
 """Corrections, spread-out bots and block lengths against small cases worked out by hand."""
 
+import random
 import datetime as dt
 
 import pytest
@@ -82,3 +83,18 @@ def test_case_files_hold_only_what_was_known(spark):
     found = (2, 0, 2, at(600), False, False, False)
     assert {(r.ip, r.source_stream): tuple(r)[3:] for r in files.collect()} == {("a", "s"): found, ("a", "t"): found, ("b", "s"): none, (None, "s"): none}
     assert files.count() == 4
+
+
+def test_case_files_of_a_busy_address_grow_with_its_events(spark, capsys):
+    rng = random.Random(4)
+    sent = [(rng.randrange(3000), rng.choice([0, 1, 30, 700]), rng.randrange(9), rng.choice(["click", "view"])) for _ in range(400)]
+    at = lambda seconds: dt.datetime(2026, 11, 2, tzinfo=dt.UTC) + dt.timedelta(seconds=seconds)
+    events = spark.createDataFrame([(at(t + late), at(t), c, "a", action) for t, late, c, action in sent], "received_at timestamp, ts timestamp, category_id int, ip string, action string")
+    log = spark.createDataFrame([("a", at(d), "s") for d in range(0, 4000, 50)], "ip string, date_create timestamp, source_stream string")
+    files = case_files(events, log)
+    known = lambda d: [x for x in sent if x[0] + x[1] <= d and d - 600 < x[0] <= d]
+    expected = {d: (sum(x[3] == "click" for x in k), sum(x[3] == "view" for x in k), len({x[2] for x in k}), max((x[0] for x in k), default=None)) for d in range(0, 4000, 50) for k in [known(d)]}
+    rows = files.selectExpr("unix_seconds(date_create) - 1793577600 d", "clicks", "views", "n_categories", "unix_seconds(last_event_ts) - 1793577600 latest").collect()
+    assert {r.d: (r.clicks, r.views, r.n_categories, r.latest) for r in rows} == expected
+    files.explain()
+    assert "Inner" not in capsys.readouterr().out  # no event is paired with detections

@@ -9,7 +9,7 @@ import pytest
 
 from traffic_screen.config import INCLUSIVE
 from traffic_screen.operators import hours
-from traffic_screen.plans import replay, screening
+from traffic_screen.plans import followup, replay, screening
 
 UNEXPANDED = [
     replay.idle_split_activity,
@@ -19,6 +19,7 @@ UNEXPANDED = [
     replay.running_window_activity,
     replay.partial_verdict_retractions,
     replay.stateful_detection_job,
+    followup.click_rate_and_transitions,
 ]
 
 

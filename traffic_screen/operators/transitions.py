@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from traffic_screen.config import SLIDING, WindowSpec
 from traffic_screen.functions.timecols import floor_ts
-from traffic_screen.operators.windows import CHUNK_SECONDS, windows_in_chunks
+from traffic_screen.operators.hours import by_hour, changes, in_windows, whole_hours
+from traffic_screen.operators.windows import CHUNK_SECONDS
 
 
 def with_previous_event(events: DataFrame, within_seconds: int) -> DataFrame:
@@ -36,13 +41,31 @@ def category_moves(events: DataFrame, spec: WindowSpec = SLIDING) -> DataFrame:
     to be whole minutes.
     """
     moved = F.col("previous_category") != F.col("category_id")
-    move = F.when(moved, F.struct(F.col("previous_category").alias("left"), F.col("category_id").alias("entered"), floor_ts("previous_ts", 60).alias("since")))
+    left, entered = F.col("previous_category").cast("long"), F.col("category_id").cast("long")
+    pair = F.when(moved, F.shiftleft(left, 32).bitwiseOR(entered.bitwiseAND(F.lit(0xFFFFFFFF))))
+    since = F.when(moved, F.unix_seconds(floor_ts("previous_ts", 60)))
     counted = [F.count("*").alias("n"), F.count_if(F.col("action") == "click").alias("clicks")]
-    minutes = with_previous_event(events, spec.span_seconds).groupBy("ip", floor_ts("ts", 60).alias("bucket"), move.alias("move")).agg(*counted)
-    held = F.col("move.since") >= F.col("window_start")
-    totals = windows_in_chunks(minutes, spec, "bucket").groupBy("ip", "chunk", "window_start").agg(
-        (F.sum("clicks") / (spec.span_seconds / 60)).alias("clicks_per_minute"),
-        F.coalesce(F.sum(F.when(held, F.col("n"))), F.lit(0)).alias("transitions"),
-        F.count_distinct(F.when(held, F.struct("move.left", "move.entered"))).alias("distinct_transitions"),
+    minutes = with_previous_event(events, spec.span_seconds).groupBy("ip", floor_ts("ts", 60).alias("bucket"), pair.alias("pair"), since.alias("since")).agg(*counted)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table, hour in whole_hours(batches):
+            for windows in in_windows(table, hour, spec):
+                yield _moves(table, *windows)
+
+    totals = by_hour(minutes, spec, "bucket", "pair", "pair", "since", "n", "clicks").mapInArrow(run, "ip string, start long, clicks long, transitions long, distinct_transitions long")
+    return totals.select(
+        "ip", F.timestamp_seconds("start").alias("window_start"), (F.col("clicks") / (spec.span_seconds / 60)).alias("clicks_per_minute"), "transitions", "distinct_transitions"
     )
-    return totals.drop("chunk")
+
+
+def _moves(table: pa.Table, row: np.ndarray, start: np.ndarray, window: np.ndarray) -> pa.RecordBatch:
+    """Clicks and moves of windows whose rows stand together in the order of their moves."""
+    new = changes(window)
+    first, own = np.flatnonzero(new), np.cumsum(new) - 1
+    since = table["since"].fill_null(np.iinfo(np.int64).min).to_numpy()[row]
+    held = since >= start
+    pair = table["pair"].fill_null(0).to_numpy()[row][held]
+    distinct = np.bincount(own[held][changes(own[held], pair)], minlength=len(first))
+    sums = [np.add.reduceat(table["clicks"].to_numpy()[row], first), np.add.reduceat(table["n"].to_numpy()[row] * held, first)]
+    ip = table["ip"].combine_chunks().take(pa.array(row[first]))
+    return pa.RecordBatch.from_arrays([ip, *map(pa.array, (start[first], *sums, distinct))], ["ip", "start", "clicks", "transitions", "distinct_transitions"])

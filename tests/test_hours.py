@@ -9,7 +9,7 @@ import pytest
 
 from traffic_screen.config import INCLUSIVE
 from traffic_screen.operators import hours
-from traffic_screen.plans import followup, replay, screening
+from traffic_screen.plans import detection, followup, replay, screening
 
 UNEXPANDED = [
     replay.idle_split_activity,
@@ -20,6 +20,7 @@ UNEXPANDED = [
     replay.partial_verdict_retractions,
     replay.stateful_detection_job,
     followup.click_rate_and_transitions,
+    detection.batch_detection_backfill,
 ]
 
 

@@ -1,14 +1,17 @@
 """Activity aggregates per address: over the whole input, per bucket, per window.
 
-Every aggregate here is a single hash aggregation whose partial step runs
-before the shuffle, so a very busy address is reduced to one partial row per
-key and map task before anything moves.
+Every aggregate here has a partial step that runs before the shuffle, so a very
+busy address is reduced to one partial row per key and map task before anything
+moves.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +19,7 @@ from traffic_screen.config import DEFAULT_THRESHOLDS, SLIDING, Thresholds, Windo
 from traffic_screen.functions.rules import flag_bots, is_bot
 from traffic_screen.functions.timecols import floor_ts
 from traffic_screen.operators.events import action_indicators
+from traffic_screen.operators.hours import by_hour, changes, in_windows, whole_hours
 from traffic_screen.operators.windows import windows_in_chunks
 
 
@@ -56,18 +60,56 @@ def window_activity(
     """Totals per (ip, window): clicks, views, categories and the latest event time.
 
     ``categories="list"`` gives the ascending distinct list; ``"count"``
-    gives n_categories through a distinct aggregate, which keeps the whole
-    aggregation in code-generated hash aggregates.
+    gives n_categories.
 
     Events are first reduced to buckets that lie in the same windows, so what
     is expanded to windows is one row per address, bucket and category.
     """
     bucket = floor_ts("ts", math.gcd(spec.span_seconds, spec.slide_seconds)).alias("bucket")
     sums = [F.sum(c).alias(c) for c in ("is_click", "is_view")]
-    latest = [F.max("ts").alias("ts")] if last_event_ts else []
-    buckets = _counters(events).groupBy("ip", bucket, "category_id").agg(*sums, *latest)
-    windowed = windows_in_chunks(buckets, spec, "bucket").groupBy("ip", "chunk", "window_start", "window_end")
-    return windowed.agg(*activity_aggs(categories, last_event_ts)).drop("chunk")
+    buckets = _counters(events).groupBy("ip", bucket, "category_id").agg(*sums, F.max(F.unix_micros("ts")).alias("latest"))
+    return bucket_windows(buckets, spec, categories, last_event_ts)
+
+
+def bucket_windows(buckets: DataFrame, spec: WindowSpec = SLIDING, categories: str = "list", last_event_ts: bool = True) -> DataFrame:
+    """``window_activity`` from totals per ip, ``bucket`` and category_id; ``latest`` is their latest event time in microseconds."""
+    rows = by_hour(buckets, spec, "bucket", "category_id", "category_id", "is_click", "is_view", "latest")
+    kinds = {"list": f"categories array<{dict(buckets.dtypes)['category_id']}>", "count": "n_categories int"}
+    schema = ", ".join(["ip string, start long, clicks long, views long, latest long", *[k for c, k in kinds.items() if c == categories]])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table, hour in whole_hours(batches):
+            for windows in in_windows(table, hour, spec):
+                yield _totals(table, *windows, categories)
+
+    start = F.col("start")
+    return rows.mapInArrow(run, schema).select(
+        "ip",
+        F.timestamp_seconds(start).alias("window_start"),
+        F.timestamp_seconds(start + spec.span_seconds).alias("window_end"),
+        "clicks",
+        "views",
+        *[k.split()[0] for c, k in kinds.items() if c == categories],
+        *[F.timestamp_micros("latest").alias("last_event_ts")] * last_event_ts,
+    )
+
+
+def _totals(table: pa.Table, row: np.ndarray, start: np.ndarray, window: np.ndarray, categories: str) -> pa.RecordBatch:
+    """Totals of windows whose rows stand together in the order of their categories."""
+    first = np.flatnonzero(changes(window))
+    at = pa.array(row[first])
+    over = lambda f, c: pa.array(f.reduceat(table[c].fill_null(0).to_numpy()[row], first))
+    columns = {"ip": table["ip"].combine_chunks().take(at), "start": pa.array(start[first]), "clicks": over(np.add, "is_click"), "views": over(np.add, "is_view"), "latest": over(np.maximum, "latest")}
+    category = table["category_id"].combine_chunks()
+    new = changes(window, category.dictionary_encode(null_encoding="encode").indices.to_numpy(zero_copy_only=False)[row])
+    new &= category.is_valid().to_numpy(zero_copy_only=False)[row]
+    count = np.add.reduceat(new.astype(np.int32), first, dtype=np.int32)
+    if categories == "list":
+        ends = pa.array(np.concatenate([[0], np.cumsum(count)]).astype(np.int32))
+        columns["categories"] = pa.ListArray.from_arrays(ends, category.take(pa.array(row[new])))
+    elif categories == "count":
+        columns["n_categories"] = pa.array(count)
+    return pa.RecordBatch.from_pydict(columns)
 
 
 def bucket_activity(events: DataFrame, seconds: int = 60) -> DataFrame:

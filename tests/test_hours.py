@@ -21,6 +21,7 @@ UNEXPANDED = [
     replay.stateful_detection_job,
     followup.click_rate_and_transitions,
     detection.batch_detection_backfill,
+    followup.network_spread_detection,
 ]
 
 

@@ -22,6 +22,7 @@ UNEXPANDED = [
     followup.click_rate_and_transitions,
     detection.batch_detection_backfill,
     followup.network_spread_detection,
+    detection.compare_window_variants,
 ]
 
 

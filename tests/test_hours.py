@@ -9,7 +9,7 @@ import pytest
 
 from traffic_screen.config import INCLUSIVE
 from traffic_screen.operators import hours
-from traffic_screen.plans import detection, followup, replay, screening
+from traffic_screen.plans import activity, detection, followup, replay, screening
 
 UNEXPANDED = [
     replay.idle_split_activity,
@@ -23,6 +23,7 @@ UNEXPANDED = [
     detection.batch_detection_backfill,
     followup.network_spread_detection,
     detection.compare_window_variants,
+    activity.rule_metric_histograms,
 ]
 
 

@@ -24,6 +24,7 @@ UNEXPANDED = [
     followup.network_spread_detection,
     detection.compare_window_variants,
     activity.rule_metric_histograms,
+    screening.ip_burst_sessions,
 ]
 
 

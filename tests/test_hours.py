@@ -25,6 +25,7 @@ UNEXPANDED = [
     detection.compare_window_variants,
     activity.rule_metric_histograms,
     screening.ip_burst_sessions,
+    detection.to_detections,
 ]
 
 

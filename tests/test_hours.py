@@ -26,6 +26,7 @@ UNEXPANDED = [
     activity.rule_metric_histograms,
     screening.ip_burst_sessions,
     detection.to_detections,
+    detection.bot_traffic_share_by_hour,
 ]
 
 

@@ -27,6 +27,7 @@ UNEXPANDED = [
     screening.ip_burst_sessions,
     detection.to_detections,
     detection.bot_traffic_share_by_hour,
+    detection.profile_whatif_detection,
 ]
 
 

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import math
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from traffic_screen.config import (
     INCLUSIVE,
-    KNOWN_ACTIONS,
     MAX_EPOCH_SECONDS,
     SLIDING,
     TUMBLING,
@@ -15,13 +17,12 @@ from traffic_screen.config import (
     Thresholds,
     WindowSpec,
 )
-from traffic_screen.functions.rules import click_ratio
+from traffic_screen.functions.rules import is_bot
 from traffic_screen.functions.timecols import floor_ts, utc_date
 from traffic_screen.operators import activity as act
 from traffic_screen.operators.detections import flagged_buckets, to_detections as make_detections
-from traffic_screen.operators.events import keep_known_actions
+from traffic_screen.operators.events import action_indicators, keep_known_actions
 from traffic_screen.operators.sizing import with_known_size
-from traffic_screen.operators.windows import window_starts
 from traffic_screen.plans.activity import KNOWN_EVENTS_SQL, known_events
 from traffic_screen.session import run_folder
 from traffic_screen.sources.tables import detector_settings, wire_events
@@ -145,74 +146,28 @@ def category_bot_pressure(spark: SparkSession, folder: str) -> DataFrame:
 def profile_whatif_detection(spark: SparkSession, folder: str) -> DataFrame:
     """Windows and addresses each stored detector profile would flag over the archive.
 
-    The profile table is configuration.  Its rows travel as one value, and
-    every event is fanned out to them.
+    The profile table is configuration: a few rows, read here to build one
+    detection for each.  Profiles that read times alike share one table of
+    totals per address, category and stretch of time.
     """
     settings = detector_settings(spark, folder)
-    per_s = F.when(F.col("time_unit") == "s", 1_000_000).otherwise(1_000).cast("long")
-    span = F.col("window_seconds") + F.when(F.col("inclusive_end"), F.col("slide_seconds")).otherwise(0)
-    profile = F.struct(
-        "profile",
-        per_s.alias("per_unit_us"),
-        F.floor(F.lit(MAX_EPOCH_SECONDS * 1_000_000) / per_s).alias("upper"),
-        (span * F.lit(1_000_000).cast("long")).alias("span_us"),
-        (F.col("slide_seconds") * F.lit(1_000_000).cast("long")).alias("slide_us"),
-        "max_events",
-        "max_click_ratio",
-        "max_categories",
-    )
-    profiles = settings.agg(F.collect_list(profile).alias("profiles"))  # one row
-
-    wire = wire_events(spark, folder).where(
-        F.col("unixTime").isNotNull()
-        & F.col("categoryId").isNotNull()
-        & F.col("ip").isNotNull()
-        & F.col("actionType").isin(*KNOWN_ACTIONS)
-        & (F.col("unixTime") >= 0)
-    )
-    fanned = (
-        wire.join(F.broadcast(profiles))
-        .select("unixTime", "categoryId", "ip", "actionType", F.explode("profiles").alias("p"))
-        .where(F.col("unixTime") <= F.col("p.upper"))
-        .select(
-            "p",
-            "ip",
-            "categoryId",
-            (F.col("actionType") == "click").cast("long").alias("is_click"),
-            (F.col("actionType") == "view").cast("long").alias("is_view"),
-            (F.col("unixTime") * F.col("p.per_unit_us")).alias("t_us"),
-        )
-    )
-    used = fanned.groupBy(F.col("p.profile").alias("profile")).agg(F.count("*").alias("events"))
-    windows = (
-        fanned.select("p", "ip", "categoryId", "is_click", "is_view",
-                      F.explode(window_starts(F.col("t_us"), F.col("p.span_us"), F.col("p.slide_us"))).alias("ws"))
-        .groupBy("p", "ip", "ws")
-        .agg(
-            F.sum("is_click").alias("clicks"),
-            F.sum("is_view").alias("views"),
-            F.count_distinct("categoryId").alias("n_categories"),
-        )
-    )
-    flagged = windows.where(
-        (F.col("clicks") + F.col("views") > F.col("p.max_events"))
-        | (click_ratio() > F.col("p.max_click_ratio"))
-        | (F.col("n_categories") > F.col("p.max_categories"))
-    )
-    per_profile = flagged.groupBy(F.col("p.profile").alias("profile")).agg(
-        F.count("*").alias("flagged_windows"), F.count_distinct("ip").alias("flagged_ips")
-    )
-    return (
-        settings.select("profile")
-        .join(used, "profile", "left")
-        .join(per_profile, "profile", "left")
-        .select(
-            "profile",
-            F.coalesce("events", F.lit(0)).alias("events"),
-            F.coalesce("flagged_windows", F.lit(0)).alias("flagged_windows"),
-            F.coalesce("flagged_ips", F.lit(0)).alias("flagged_ips"),
-        )
-    )
+    profiles = settings.collect()
+    wire, found = wire_events(spark, folder), []
+    for unit in sorted({p.time_unit == "s" for p in profiles}):
+        alike = [p for p in profiles if (p.time_unit == "s") == unit]
+        specs = [WindowSpec(p.window_seconds, p.slide_seconds, p.inclusive_end) for p in alike]
+        events = keep_known_actions(wire.where(F.col("unixTime") <= MAX_EPOCH_SECONDS * (1 if unit else 1_000)), unit="s" if unit else "ms")
+        bucket = floor_ts("ts", math.gcd(*(s.span_seconds for s in specs), *(s.slide_seconds for s in specs))).alias("bucket")
+        totals = [F.sum("is_click").alias("is_click"), F.sum("is_view").alias("is_view"), F.max(F.unix_micros("ts")).alias("latest")]
+        buckets = with_known_size(action_indicators(events).groupBy("ip", bucket, "category_id").agg(*totals))
+        used = buckets.agg(F.coalesce(F.sum(F.col("is_click") + F.col("is_view")), F.lit(0)).alias("events"))
+        for profile, spec in zip(alike, specs, strict=True):
+            limits = Thresholds(profile.max_events, profile.max_click_ratio, profile.max_categories)
+            flagged = act.bucket_windows(buckets, spec, "count", last_event_ts=False).where(is_bot(limits)).groupBy("ip").agg(F.count("*").alias("n"))
+            counts = flagged.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("flagged_windows"), F.count("*").alias("flagged_ips"))
+            found.append(used.crossJoin(counts).select(F.lit(profile.profile).alias("profile"), "events", "flagged_windows", "flagged_ips"))
+    none = settings.limit(0).selectExpr("profile", "0L events", "0L flagged_windows", "0L flagged_ips")
+    return reduce(DataFrame.union, found, none)
 
 
 # DuckDB reference SQL over the same tables, used by the tests as an independent statement of each result.

@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -159,3 +160,9 @@ def test_every_byte_of_a_text_without_spaces_counts():
     line = lambda letters, n: "".join(rng.choice(letters) for _ in range(n))
     model = language.fit([line("山川田水", 200) for _ in range(20)] + [line("のはがに", 200) for _ in range(20)], ["a"] * 20 + ["b"] * 20)
     assert language.label(pa.array(["山川田水" + line("のはがに", 90) + "山川"]), model)[0] == ["b"]
+
+
+def test_repeats_leave_no_table_of_all_segments(spark, texts):
+    repeats.without_repeats(_documents(spark, texts))
+    newest = max(Path(spark.conf.get("spark.checkpoint.dir").removeprefix("file:")).glob("repeats-*"), key=lambda p: p.stat().st_mtime)
+    assert spark.read.parquet(f"{newest}/segments").isEmpty() and not spark.read.parquet(f"{newest}/shared").isEmpty()

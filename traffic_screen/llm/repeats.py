@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from traffic_screen.llm.words import _BASE, _DOWN, _UP, BLOCK, U64, buffers, mix, slices
-from traffic_screen.session import run_folder
+from traffic_screen.session import run_folder, saved
 
 LENGTH, PIECE, SYMBOL = 100, 16, 50
 #: Bytes merged at a time, and bytes of a shard.
@@ -257,8 +257,7 @@ def _firsts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _crowded(pieces: DataFrame, folder: str) -> DataFrame:
     """Spans (doc, text_hash, start, end) of repeated strings among pieces whose keys are too large for one task."""
-    pieces.mapInArrow(_firsts, _STRING).write.parquet(f"{folder}/strings")
-    found = pieces.sparkSession.read.parquet(f"{folder}/strings")
+    found = saved(pieces.mapInArrow(_firsts, _STRING), f"{folder}/strings")
     where = F.struct("doc", "text_hash", "start")
     known = found.where("string is not null")
     again = known.groupBy("key", "string").agg(F.min(where).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
@@ -294,27 +293,24 @@ def without_repeats(documents: DataFrame, together: int = _MERGED) -> DataFrame:
     one document and lose the same bytes.  Anchors with ``together`` bytes or
     more are spread over tasks.
     """
-    spark = documents.sparkSession
-    folder = run_folder(spark, "repeats")
+    folder = run_folder(documents.sparkSession, "repeats")
     texts = documents.select(F.col("doc_id").cast("long").alias("doc"), F.coalesce(F.xxhash64("text"), F.lit(0)).alias("text_hash"), "text")
-    texts.mapInArrow(_segments, _SEGMENT).write.parquet(f"{folder}/segments")
-    found = spark.read.parquet(f"{folder}/segments")
+    every = saved(texts.mapInArrow(_segments, _SEGMENT), f"{folder}/segments")
     # Most anchors occur once; they go before anything wider is shuffled.
-    shared = found.groupBy("anchor").agg(F.count("*").alias("n"), F.max("loops").alias("loops")).where("n > 1 or loops = 1").select("anchor")
-    found.join(shared, "anchor", "left_semi").write.parquet(f"{folder}/shared")
-    found = spark.read.parquet(f"{folder}/shared")
+    shared = every.groupBy("anchor").agg(F.count("*").alias("n"), F.max("loops").alias("loops")).where("n > 1 or loops = 1").select("anchor")
+    found = saved(every.join(shared, "anchor", "left_semi"), f"{folder}/shared")
+    # Nothing reads all segments again, so an empty table takes their place on disk.
+    found.limit(0).write.mode("overwrite").parquet(f"{folder}/segments")
 
     where = F.struct("doc", "text_hash", "start")
     firsts = found.groupBy("anchor", "digest").agg(F.min(where).alias("first"), F.max(where).alias("last"), F.max("strings").alias("strings"), F.max("loops").alias("loops"))
-    firsts.write.parquet(f"{folder}/firsts")
-    firsts = spark.read.parquet(f"{folder}/firsts")
+    firsts = saved(firsts, f"{folder}/firsts")
     again = firsts.where("first <> last").select("anchor", "digest", "first")
     copies = found.join(again, ["anchor", "digest"]).where(where != F.col("first")).select("doc", "text_hash", "start", (F.col("start") + F.col("strings") + LENGTH - 1).alias("end"))
 
     size = F.sum(F.col("strings") + LENGTH - 1).alias("size")
     mixed = firsts.groupBy("anchor").agg(F.count("*").alias("n"), F.max("loops").alias("loops"), size).where("n > 1 or loops = 1").select("anchor", "size")
-    mixed.write.parquet(f"{folder}/mixed")
-    mixed = spark.read.parquet(f"{folder}/mixed")
+    mixed = saved(mixed, f"{folder}/mixed")
 
     def cut(anchors: DataFrame) -> DataFrame:
         spans = firsts.join(anchors.select("anchor"), "anchor").groupBy("first.doc", "first.text_hash").agg(F.collect_list(F.struct("first.start", "strings")).alias("spans"))
@@ -323,16 +319,13 @@ def without_repeats(documents: DataFrame, together: int = _MERGED) -> DataFrame:
     pieces, large = cut(mixed.where(F.col("size") < together)), mixed.where(F.col("size") >= together)
     if not large.isEmpty():
         # Most large anchors fall apart into small keys; the others are never brought together.
-        cut(large).write.parquet(f"{folder}/pieces")
-        wide = spark.read.parquet(f"{folder}/pieces")
-        wide.groupBy("key").agg(F.sum(F.octet_length("bytes")).alias("size")).where(F.col("size") >= together).select("key").write.parquet(f"{folder}/large")
-        large = spark.read.parquet(f"{folder}/large")
+        wide = saved(cut(large), f"{folder}/pieces")
+        large = saved(wide.groupBy("key").agg(F.sum(F.octet_length("bytes")).alias("size")).where(F.col("size") >= together).select("key"), f"{folder}/large")
         pieces = pieces.union(wide.join(large, "key", "left_anti"))
         copies = copies.union(_crowded(wide.join(large, "key", "left_semi"), folder))
     alone = F.count("*").over(Window.partitionBy("key"))
     merged = pieces.withColumn("n", alone).where("n > 1 or loops = 1").drop("n").sortWithinPartitions("key").mapInArrow(_merged, "doc long, text_hash long, start long, end long")
-    merged.union(copies).groupBy("doc", "text_hash").agg(F.collect_list(F.struct("start", "end")).alias("spans")).write.parquet(f"{folder}/spans")
-    removed = spark.read.parquet(f"{folder}/spans")
+    removed = saved(merged.union(copies).groupBy("doc", "text_hash").agg(F.collect_list(F.struct("start", "end")).alias("spans")), f"{folder}/spans")
     return texts.join(removed, ["doc", "text_hash"], "left").select("doc", "text", "spans").mapInArrow(
         _apply, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"
     )

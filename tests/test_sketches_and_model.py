@@ -72,3 +72,8 @@ def test_learned_score_ranks_held_out_verdicts(spark, data_dir):
     pairs = [(r.score, r.label) for r in scores.join(held_out, "ip").collect()]
     assert len(pairs) >= 100
     assert _auc(pairs) >= 0.75
+
+
+def test_training_does_not_sum_up_the_traffic_again(spark, data_dir, capsys):
+    classifier.learned_bot_classifier(spark, f"{data_dir}/sf0.01").explain()
+    assert "wire_events.parquet" not in capsys.readouterr().out

@@ -24,6 +24,7 @@ from traffic_screen.functions.rules import click_ratio, is_bot
 from traffic_screen.functions.timecols import floor_ts
 from traffic_screen.operators import activity as act
 from traffic_screen.operators import events as ev
+from traffic_screen.operators.sizing import with_known_size
 from traffic_screen.plans.reviews import labelled_ips
 from traffic_screen.sources.tables import wire_events
 
@@ -106,7 +107,8 @@ def traffic_features(spark: SparkSession, folder: str) -> DataFrame:
 
 def learned_bot_classifier(spark: SparkSession, folder: str) -> DataFrame:
     """Bot score in [0, 1] per address with traffic, from a model trained on non-held-out verdicts."""
-    features = traffic_features(spark, folder)
+    # Training reads its rows many times; the traffic is summed up only once.
+    features = with_known_size(traffic_features(spark, folder))
     labels = labelled_ips(spark, folder)
     train = features.join(
         labels.where(F.col("review_id") % HOLD_OUT_MODULUS != 0).select("ip", F.col("label").cast("double")),

@@ -9,9 +9,17 @@ import pytest
 
 from traffic_screen.config import INCLUSIVE
 from traffic_screen.operators import hours
+from traffic_screen.operators.correction import detection_changes
 from traffic_screen.plans import activity, detection, followup, replay, screening
 
+
+def corrected_detections(spark, folder):
+    events = activity.known_events(spark, folder)
+    return detection_changes(events, events)
+
+
 UNEXPANDED = [
+    corrected_detections,
     replay.idle_split_activity,
     replay.stateful_detection_table_form,
     screening.detection_latency_report,

@@ -162,7 +162,8 @@ def test_every_byte_of_a_text_without_spaces_counts():
     assert language.label(pa.array(["山川田水" + line("のはがに", 90) + "山川"]), model)[0] == ["b"]
 
 
-def test_repeats_leave_no_table_of_all_segments(spark, texts):
+def test_repeats_leave_no_table_that_was_used(spark, texts):
     repeats.without_repeats(_documents(spark, texts))
     newest = max(Path(spark.conf.get("spark.checkpoint.dir").removeprefix("file:")).glob("repeats-*"), key=lambda p: p.stat().st_mtime)
-    assert spark.read.parquet(f"{newest}/segments").isEmpty() and not spark.read.parquet(f"{newest}/shared").isEmpty()
+    assert all(spark.read.parquet(f"{newest}/{name}").isEmpty() for name in ("segments", "shared", "firsts"))
+    assert not spark.read.parquet(f"{newest}/spans").isEmpty()

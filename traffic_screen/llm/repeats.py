@@ -286,6 +286,11 @@ def _apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
 
 
+def _emptied(table: DataFrame, path: str) -> None:
+    """Puts an empty table in the place of one that this run saved and that nothing reads again."""
+    table.sparkSession.createDataFrame([], table.schema).write.mode("overwrite").parquet(path)
+
+
 def without_repeats(documents: DataFrame, together: int = _MERGED) -> DataFrame:
     """doc_id, n_bytes, n_removed, n_spans, kept_sha256 and kept (the remaining bytes) for each row of ``documents`` (doc_id, text).
 
@@ -299,30 +304,27 @@ def without_repeats(documents: DataFrame, together: int = _MERGED) -> DataFrame:
     # Most anchors occur once; they go before anything wider is shuffled.
     shared = every.groupBy("anchor").agg(F.count("*").alias("n"), F.max("loops").alias("loops")).where("n > 1 or loops = 1").select("anchor")
     found = saved(every.join(shared, "anchor", "left_semi"), f"{folder}/shared")
-    # Nothing reads all segments again, so an empty table takes their place on disk.
-    found.limit(0).write.mode("overwrite").parquet(f"{folder}/segments")
+    _emptied(every, f"{folder}/segments")
 
     where = F.struct("doc", "text_hash", "start")
     firsts = found.groupBy("anchor", "digest").agg(F.min(where).alias("first"), F.max(where).alias("last"), F.max("strings").alias("strings"), F.max("loops").alias("loops"))
     firsts = saved(firsts, f"{folder}/firsts")
     again = firsts.where("first <> last").select("anchor", "digest", "first")
     copies = found.join(again, ["anchor", "digest"]).where(where != F.col("first")).select("doc", "text_hash", "start", (F.col("start") + F.col("strings") + LENGTH - 1).alias("end"))
+    copies = saved(copies, f"{folder}/copies")
+    _emptied(found, f"{folder}/shared")
 
-    size = F.sum(F.col("strings") + LENGTH - 1).alias("size")
-    mixed = firsts.groupBy("anchor").agg(F.count("*").alias("n"), F.max("loops").alias("loops"), size).where("n > 1 or loops = 1").select("anchor", "size")
-    mixed = saved(mixed, f"{folder}/mixed")
-
-    def cut(anchors: DataFrame) -> DataFrame:
-        spans = firsts.join(anchors.select("anchor"), "anchor").groupBy("first.doc", "first.text_hash").agg(F.collect_list(F.struct("first.start", "strings")).alias("spans"))
-        return texts.join(spans, ["doc", "text_hash"]).select("doc", "text_hash", "text", "spans").mapInArrow(_cut, "key long, doc long, text_hash long, start long, bytes binary, loops long")
+    mixed = firsts.groupBy("anchor").agg(F.count("*").alias("n"), F.max("loops").alias("loops")).where("n > 1 or loops = 1").select("anchor")
+    spans = firsts.join(mixed, "anchor").groupBy("first.doc", "first.text_hash").agg(F.collect_list(F.struct("first.start", "strings")).alias("spans"))
+    pieces = texts.join(spans, ["doc", "text_hash"]).select("doc", "text_hash", "text", "spans").mapInArrow(_cut, "key long, doc long, text_hash long, start long, bytes binary, loops long")
+    pieces = saved(pieces, f"{folder}/pieces")
+    _emptied(firsts, f"{folder}/firsts")
 
-    pieces, large = cut(mixed.where(F.col("size") < together)), mixed.where(F.col("size") >= together)
+    # Most large anchors fall apart into small keys; the others are never brought together.
+    large = saved(pieces.groupBy("key").agg(F.sum(F.octet_length("bytes")).alias("size")).where(F.col("size") >= together).select("key"), f"{folder}/large")
     if not large.isEmpty():
-        # Most large anchors fall apart into small keys; the others are never brought together.
-        wide = saved(cut(large), f"{folder}/pieces")
-        large = saved(wide.groupBy("key").agg(F.sum(F.octet_length("bytes")).alias("size")).where(F.col("size") >= together).select("key"), f"{folder}/large")
-        pieces = pieces.union(wide.join(large, "key", "left_anti"))
-        copies = copies.union(_crowded(wide.join(large, "key", "left_semi"), folder))
+        copies = copies.union(_crowded(pieces.join(large, "key", "left_semi"), folder))
+        pieces = pieces.join(large, "key", "left_anti")
     alone = F.count("*").over(Window.partitionBy("key"))
     merged = pieces.withColumn("n", alone).where("n > 1 or loops = 1").drop("n").sortWithinPartitions("key").mapInArrow(_merged, "doc long, text_hash long, start long, end long")
     removed = saved(merged.union(copies).groupBy("doc", "text_hash").agg(F.collect_list(F.struct("start", "end")).alias("spans")), f"{folder}/spans")

@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import zlib
 from pathlib import Path
 
 import numpy as np
@@ -167,3 +168,13 @@ def test_repeats_leave_no_table_that_was_used(spark, texts):
     newest = max(Path(spark.conf.get("spark.checkpoint.dir").removeprefix("file:")).glob("repeats-*"), key=lambda p: p.stat().st_mtime)
     assert all(spark.read.parquet(f"{newest}/{name}").isEmpty() for name in ("segments", "shared", "firsts"))
     assert not spark.read.parquet(f"{newest}/spans").isEmpty()
+
+
+def test_labels_are_dealt_out_by_document_however_few(spark, capsys):
+    documents = spark.createDataFrame([(i, f"text {i}") for i in range(30)], "doc_id long, text string")
+    known = spark.createDataFrame([(i, i % 2) for i in range(0, 30, 3)], "doc_id long, toxic int")
+    rows = toxicity.labelled_texts(documents, known)
+    rows.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+    learned = {i for i in range(0, 30, 3) if zlib.crc32(str(i).encode()) % 3 != 1}
+    assert sorted(map(tuple, rows.collect())) == sorted((f"text {i}", i % 2) for i in learned)

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from traffic_screen.llm.language import held_out
 from traffic_screen.llm.letters import CODES, log_probabilities
 from traffic_screen.llm.words import U64, buffers, slices, word_hashes
-from traffic_screen.session import run_folder
+from traffic_screen.session import run_folder, saved
 
 #: Bytes of the word beginnings that serve as features, besides whole words.
 BEGINNINGS = (4, 5, 6, 8)
@@ -184,6 +184,15 @@ def _telling(counts: DataFrame, share: float, least: float) -> tuple[np.ndarray,
     return features[order], rows["evidence"].to_numpy(float)[order], rows["chance"].to_numpy(float)[order]
 
 
+def labelled_texts(documents: DataFrame, known: DataFrame) -> DataFrame:
+    """text and toxic of the documents to learn from.
+
+    Labels grow with the documents, so both are dealt out by document at every size; no executor gets all labels.
+    """
+    rows = documents.where(~held_out(F.col("doc_id"))).join(known.hint("shuffle_hash"), "doc_id")
+    return rows.select("text", F.col("toxic").cast("int"))
+
+
 def toxicity(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """doc_id, held_out, score and predicted for each row of ``documents`` (doc_id, text).
 
@@ -199,8 +208,7 @@ def toxicity(documents: DataFrame, labels: DataFrame) -> DataFrame:
     share = (totals["toxic"] or 0) / max(totals["n"], 1)
     features, chances = np.zeros(0, U64), np.zeros(0)
     if 0 < share < 1:
-        documents.where(~held_out(F.col("doc_id"))).join(known, "doc_id").select("text", F.col("toxic").cast("int")).write.parquet(f"{folder}/rows")
-        rows = spark.read.parquet(f"{folder}/rows")
+        rows = saved(labelled_texts(documents, known), f"{folder}/rows")
         rows.mapInArrow(_counted(letters), _COUNTED).groupBy("feature").agg(F.sum("toxic").alias("toxic"), F.sum("texts").alias("texts")).where("texts > 1").write.parquet(f"{folder}/counts")
         counts = spark.read.parquet(f"{folder}/counts")
         # The odds that a harmless beginning looks this toxic are below exp(-evidence), and this many were tried.

@@ -213,6 +213,33 @@ def test_idle_windows_are_dropped_without_a_further_event(spark):
     assert "10.4.0.1" in kept[0] and kept[-1] == {"10.4.0.2"}
 
 
+def test_addresses_that_share_states_keep_their_own_totals(spark):
+    # Made-up traffic of forty addresses in two triggers; every fourth one comes back after more than ten idle minutes.
+    schema = "received_at timestamp, ts timestamp, category_id int, ip string, action string"
+    time = lambda s: dt.datetime.fromtimestamp(s, dt.timezone.utc)
+    found = []
+    for settings in ({}, {"shared_states": 3}):
+        feed, work = tempfile.mkdtemp(prefix="feed-"), tempfile.mkdtemp(prefix="stateful-")
+        outputs = DetectorOutputs(f"{work}/out")
+        for arrived in (6000, 6300):
+            rows = [
+                (time(arrived + i + (400 if arrived > 6000 and i % 4 == 0 else 0)), time(6000 + 7 * k), k * i % 5 - 1, f"10.6.0.{i}", "view" if k % 3 else "click")
+                for i in range(40)
+                for k in range(1 + i % 6)
+            ]
+            spark.createDataFrame(rows, schema).write.mode("append").parquet(feed)
+            events = spark.readStream.schema(schema).parquet(feed)
+            query = start_stateful_events(events, "received_at", outputs, f"{work}/checkpoint", trigger={"availableNow": True}, clock="arrival", **settings)
+            assert query.awaitTermination(120)
+        log = spark.read.parquet(outputs.activity).select("ip", "window_start", "batch", "clicks", "views", "n_categories", "last_event_ts")
+        found.append(sorted(map(tuple, log.collect())))
+        states = spark.read.format("statestore").load(f"{work}/checkpoint").count()
+    assert found[0] == found[1] and len(found[0]) == 2 * 40 * 11
+    assert {(r[3], r[4]) for r in found[1] if r[0] == "10.6.0.5"} == {(2, 4), (4, 8)}
+    assert {(r[3], r[4]) for r in found[1] if r[0] == "10.6.0.8"} == {(1, 2)}
+    assert states <= 3
+
+
 def test_both_detectors_read_records_once_and_keep_their_findings_apart(spark):
     # Made-up traffic: 10.5.0.1 is a bot for both; 10.5.0.2 comes too late for the watermark, so only the stateful one sees it.
     batches = [

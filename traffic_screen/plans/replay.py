@@ -130,6 +130,10 @@ def stateful_detection_table_form(spark: SparkSession, folder: str) -> DataFrame
     )
 
 
+#: States that the addresses of an archive share: so few that calls cost little, so many that one trigger's events fit into a task.
+SHARED_STATES = 1024
+
+
 def stateful_detection_stream(spark: SparkSession, folder: str, slice_hours: int = 12) -> DataFrame:
     """The live stateful detector over the archive, fed in order of arrival: the rows of ``stateful_detection_table_form``.
 
@@ -145,7 +149,10 @@ def stateful_detection_stream(spark: SparkSession, folder: str, slice_hours: int
         arrived = F.col("received_at")
         archive.where((arrived >= F.timestamp_seconds(F.lit(start))) & (arrived < F.timestamp_seconds(F.lit(start + step)))).write.mode("append").parquet(feed)
         events = spark.readStream.schema(archive.schema).parquet(feed)
-        start_stateful_events(events, "received_at", outputs, f"{work}/checkpoint", trigger={"availableNow": True}, clock="arrival").awaitTermination()
+        detector = start_stateful_events(
+            events, "received_at", outputs, f"{work}/checkpoint", trigger={"availableNow": True}, clock="arrival", shared_states=SHARED_STATES
+        )
+        detector.awaitTermination()
     log = spark.read.parquet(outputs.activity)
     return log.where("bot").select("ip", "window_start", "batch", "clicks", "views", "n_categories")
 

@@ -125,19 +125,17 @@ def write_detector_batch(
 ) -> None:
     """Writes one trigger's changed windows, its detections and the blocklist upsert, idempotently."""
     judged = with_rule_flags(changed, thresholds).withColumn("bot", F.col("r1") | F.col("r2") | F.col("r3"))
-    judged = judged.withColumn("batch_id", F.lit(batch_id).cast("long")).persist()
+    judged, log = judged.withColumn("batch_id", F.lit(batch_id).cast("long")), f"{outputs.activity}/batch_id={batch_id}"
+    judged.write.mode("overwrite").parquet(log)
+    # Few windows are flagged, so they are read back from the log rather than all windows being kept in memory.
+    flagged = changed.sparkSession.read.schema(judged.schema).parquet(log).where("bot")
+    detections = to_detections(flagged, source_tag, clock, ttl_seconds, keep=("window_start",))
+    detections = detections.withColumn("batch_id", F.lit(batch_id).cast("long")).persist()
     try:
-        judged.write.mode("overwrite").parquet(f"{outputs.activity}/batch_id={batch_id}")
-        flagged = judged.where("bot")
-        detections = to_detections(flagged, source_tag, clock, ttl_seconds, keep=("window_start",))
-        detections = detections.withColumn("batch_id", F.lit(batch_id).cast("long")).persist()
-        try:
-            detections.write.mode("overwrite").parquet(f"{outputs.detections}/batch_id={batch_id}")
-            write_blocklist_batch(detections, outputs.blocklist, batch_id)
-        finally:
-            detections.unpersist()
+        detections.write.mode("overwrite").parquet(f"{outputs.detections}/batch_id={batch_id}")
+        write_blocklist_batch(detections, outputs.blocklist, batch_id)
     finally:
-        judged.unpersist()
+        detections.unpersist()
 
 
 def start_detector(
